@@ -48,9 +48,9 @@ def group_mean_ci(df: DataFrame, by: str | Sequence[str], value: str, *, n_boot:
               .agg(F.count(F.lit(1)).alias("c")))
     ghash = F.xxhash64(*[F.col(k) for k in keys]) if keys else F.lit(0)
     counts = counts.withColumn("g", ghash)
-    sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_distinct"))
-    tagged = counts.join(sizes, _null_safe(counts, sizes, keys)).select(
-        *[counts[k] for k in keys], "v", "c", "g", "n_distinct")
+    sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_distinct")).select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "n_distinct")
+    tagged = counts.join(sizes, _null_safe_renamed(keys)).select(*keys, "v", "c", "g", "n_distinct")
     low_q, high_q = (1 - level) / 2, 1 - (1 - level) / 2
     key_fields = [df.schema[k] for k in keys]
     out_schema = T.StructType(key_fields + [
@@ -87,19 +87,21 @@ def group_mean_ci(df: DataFrame, by: str | Sequence[str], value: str, *, n_boot:
     weighted = big_rows.select(*keys, "v", "c", F.posexplode(
         poisson_weights(F.col("c"), F.col("g"), F.xxhash64("v"))).alias("b", "k"))
     per_rep = (weighted.groupBy(*keys, "b")
-               .agg((F.sum(F.col("k") * F.col("v")) / F.sum("k")).alias("m")))
+               .agg(F.try_divide(F.sum(F.col("k") * F.col("v")), F.sum("k")).alias("m")))
     bounds = per_rep.where(F.col("m").isNotNull()).groupBy(*keys).agg(
         F.percentile("m", F.array(F.lit(low_q), F.lit(high_q))).alias("q"))
     points = big_rows.groupBy(*keys).agg(
         F.sum("c").alias(count_col), (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias(mean_col))
-    big = points.join(bounds, _null_safe(points, bounds, keys)).select(
-        *[points[k] for k in keys], F.col(count_col).cast("bigint").alias(count_col), mean_col,
+    bounds = bounds.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "q")
+    big = points.join(bounds, _null_safe_renamed(keys)).select(
+        *keys, F.col(count_col).cast("bigint").alias(count_col), mean_col,
         F.col("q")[0].alias("ci_low"), F.col("q")[1].alias("ci_high"))
     return small.unionByName(big)
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+def _null_safe_renamed(keys: Sequence[str]):
+    """Join condition of keys with their renamed copies ``_k<i>``; NULL keys match."""
     cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k{i}"))
     return cond

@@ -27,7 +27,7 @@ from pyspark.storagelevel import StorageLevel
 from tidewater.operators.features import (FeatureAssembler, IndicatorEncoder, MostFrequentImputer,
                                           NumericImputer, RangeScaler)
 
-ROWS_PER_TRAINING_PARTITION = 20_000
+ROWS_PER_TRAINING_PARTITION = 8_000
 MAX_TRAINING_PARTITIONS = 20_000
 MAX_DEPTH = 30          # the deepest tree MLlib allows: growth is limited by purity only
 MAX_BINS = 256

@@ -7,11 +7,16 @@ map-side partial count), keeps only the bucket that holds the wanted rank and
 repeats inside it. A bucket holding a single distinct value answers at once,
 so a value repeated on a third of the rows costs nothing extra; a bucket with
 few rows is brought to the driver and sorted.
+
+All wanted ranks of all columns advance together: one scan per level serves
+every (column, rank) target, so the medians of several columns cost a
+statistics pass, usually one bucket pass and one small collect.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,36 +25,79 @@ N_BUCKETS = 4096
 FINAL_BUCKET_LIMIT = 50_000
 
 
-def kth_smallest(values: DataFrame, col: str, k: int, lo: float, hi: float) -> float:
-    """The ``k``-th smallest (1-based) non-NULL value of ``col``.
+@dataclass
+class _Target:
+    col: str
+    k: int            # 1-based rank within the current range
+    lo: float
+    hi: float
+    value: float | None = None
+    collect: bool = False
+
 
-    ``values`` must hold no NULL or NaN in ``col``; ``lo`` and ``hi`` are its
-    least and greatest value.
+def order_statistics(df: DataFrame, wanted: Sequence[tuple[str, int, float, float]]) -> list[float]:
+    """Exact values of ranks: each item is (column, 1-based rank, least, greatest).
+
+    Columns are read as double with NaN and NULL ignored; least and greatest
+    are the column's non-missing extremes.
     """
-    x = F.col(col)
-    scope = values
+    targets = [_Target(c, k, float(lo), float(hi)) for c, k, lo, hi in wanted]
+    for t in targets:
+        if t.lo == t.hi:
+            t.value = t.lo
     while True:
-        if lo == hi:
-            return lo
-        width = hi - lo
-        bucket = F.least(F.floor((x - F.lit(lo)) / F.lit(width) * N_BUCKETS), F.lit(N_BUCKETS - 1))
-        rows = (scope.groupBy(bucket.alias("b"))
-                .agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"))
-                .collect())
-        rows.sort(key=lambda r: r["b"])
-        seen = 0
+        active = [i for i, t in enumerate(targets) if t.value is None and not t.collect]
+        if not active:
+            break
+        entries = []
+        for i in active:
+            t = targets[i]
+            x = _value(t.col)
+            b = F.least(F.floor((x - F.lit(t.lo)) / F.lit(t.hi - t.lo) * N_BUCKETS), F.lit(N_BUCKETS - 1))
+            inside = (x >= F.lit(t.lo)) & (x <= F.lit(t.hi))
+            entries.append(F.when(inside, F.struct(F.lit(i).alias("t"), b.cast("int").alias("b"),
+                                                   x.alias("x"))))
+        long = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
+        rows = (long.groupBy("t", "b").agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"),
+                                          F.max("x").alias("hi")).collect())
+        by_target: dict[int, list] = {}
         for r in rows:
-            if seen + r["n"] >= k:
-                break
-            seen += r["n"]
-        k -= seen
-        lo, hi = r["lo"], r["hi"]
-        scope = scope.where((x >= F.lit(lo)) & (x <= F.lit(hi)))
-        if lo == hi:
-            return lo
-        if r["n"] <= FINAL_BUCKET_LIMIT:
-            got = sorted(v[0] for v in scope.select(x).collect())
-            return got[k - 1]
+            by_target.setdefault(r["t"], []).append(r)
+        for i in active:
+            t = targets[i]
+            seen = 0
+            for r in sorted(by_target.get(i, []), key=lambda r: r["b"]):
+                if seen + r["n"] >= t.k:
+                    break
+                seen += r["n"]
+            t.k -= seen
+            t.lo, t.hi = float(r["lo"]), float(r["hi"])
+            if t.lo == t.hi:
+                t.value = t.lo
+            elif r["n"] <= FINAL_BUCKET_LIMIT:
+                t.collect = True
+    pending = [i for i, t in enumerate(targets) if t.value is None]
+    if pending:
+        entries = []
+        for i in pending:
+            t = targets[i]
+            x = _value(t.col)
+            entries.append(F.when((x >= F.lit(t.lo)) & (x <= F.lit(t.hi)),
+                                  F.struct(F.lit(i).alias("t"), x.alias("x"))))
+        got = (df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
+               .select("e.*").collect())
+        values: dict[int, list[float]] = {}
+        for r in got:
+            values.setdefault(r["t"], []).append(r["x"])
+        for i in pending:
+            t = targets[i]
+            t.value = sorted(values[i])[t.k - 1]
+    return [t.value for t in targets]
+
+
+def kth_smallest(values: DataFrame, col: str, k: int, lo: float, hi: float) -> float:
+    """The ``k``-th smallest (1-based) non-missing value of ``col``."""
+    return order_statistics(values, [(col, k, lo, hi)])[0]
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -59,29 +107,30 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | No
     column without values gets None.
     """
     stats = df.agg(*[
-        expr for c in columns for expr in (
-            F.count(_value(c)).alias(f"n_{c}"),
-            F.min(_value(c)).alias(f"lo_{c}"),
-            F.max(_value(c)).alias(f"hi_{c}"),
+        expr for i, c in enumerate(columns) for expr in (
+            F.count(_value(c)).alias(f"n{i}"),
+            F.min(_value(c)).alias(f"lo{i}"),
+            F.max(_value(c)).alias(f"hi{i}"),
         )
     ]).first()
-    result: dict[str, float | None] = {}
+    wanted, owner = [], []
+    for i, c in enumerate(columns):
+        m = stats[f"n{i}"]
+        if not m:
+            continue
+        ranks = [(m + 1) // 2] if m % 2 else [m // 2, m // 2 + 1]
+        for r in ranks:
+            wanted.append((c, r, stats[f"lo{i}"], stats[f"hi{i}"]))
+            owner.append(c)
+    picked = order_statistics(df, wanted) if wanted else []
+    result: dict[str, float | None] = {c: None for c in columns}
     for c in columns:
-        m, lo, hi = stats[f"n_{c}"], stats[f"lo_{c}"], stats[f"hi_{c}"]
-        result[c] = median_from(df, c, m, lo, hi)
+        vals = [v for o, v in zip(owner, picked) if o == c]
+        if vals:
+            result[c] = sum(vals) / len(vals)
     return result
 
 
-def median_from(df: DataFrame, c: str, m: int, lo, hi) -> float | None:
-    """Median of ``c`` given its count, least and greatest non-missing value."""
-    if not m:
-        return None
-    values = df.select(_value(c).alias(c)).where(F.col(c).isNotNull())
-    ranks = [(m + 1) // 2] if m % 2 else [m // 2, m // 2 + 1]
-    picked = [kth_smallest(values, c, r, float(lo), float(hi)) for r in ranks]
-    return sum(picked) / len(picked)
-
-
 def _value(c: str):
     col = F.col(c).cast("double")
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
