@@ -50,13 +50,18 @@ def headers(once: DataFrame) -> DataFrame:
     return once.where(F.col("line_no") == 1).select("file_name", fields(strip_cr(F.col("line"))).alias("header"))
 
 
-def parsed_records(once: DataFrame) -> DataFrame:
+def parsed_records(once: DataFrame, header_table: DataFrame | None = None) -> DataFrame:
     """Every record line (non-empty, after the header) with its header, its
-    field values, the typed columns and ``reason`` (NULL for a good record)."""
+    field values, the typed columns and ``reason`` (NULL for a good record).
+
+    ``header_table`` (file_name, header) supplies the headers when they are
+    not all among ``once``, as in a stream where a header landed earlier.
+    """
     text = strip_cr(F.col("line"))
     records = (once.where((F.col("line_no") > 1) & (text != ""))
                .withColumn("raw", raw_fields(text)))
-    joined = records.join(headers(once), "file_name", "left").withColumn("vals", F.transform("raw", unquote))
+    hdr = header_table if header_table is not None else headers(once)
+    joined = records.join(hdr, "file_name", "left").withColumn("vals", F.transform("raw", unquote))
     return _typed(joined)
 
 
@@ -88,6 +93,9 @@ def _typed(df: DataFrame) -> DataFrame:
                      reason.alias("reason"), *[typed[c].alias(c) for c in TYPED_ORDER])
 
 
+LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, landed_at TIMESTAMP"
+
+
 def good_records(parsed: DataFrame) -> DataFrame:
     """Typed passenger rows of the records that parse."""
     return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *TYPED_ORDER)
