@@ -44,13 +44,13 @@ def group_mean_ci(df: DataFrame, by: str | Sequence[str], value: str, *, n_boot:
         for k in keys:
             cond = cond & F.col(k).isNotNull()
     counts = (df.where(cond)
-              .groupBy(*keys, F.col(value).cast("double").alias("v"))
-              .agg(F.count(F.lit(1)).alias("c")))
+              .groupBy(*keys, F.col(value).cast("double").alias("_value"))
+              .agg(F.count(F.lit(1)).alias("_count")))
     ghash = F.xxhash64(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    counts = counts.withColumn("g", ghash)
-    sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_distinct")).select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "n_distinct")
-    tagged = counts.join(sizes, _null_safe_renamed(keys)).select(*keys, "v", "c", "g", "n_distinct")
+    counts = counts.withColumn("_group_hash", ghash)
+    sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_distinct")).select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_n_distinct")
+    tagged = counts.join(sizes, _null_safe_renamed(keys)).select(*keys, "_value", "_count", "_group_hash", "_n_distinct")
     low_q, high_q = (1 - level) / 2, 1 - (1 - level) / 2
     key_fields = [df.schema[k] for k in keys]
     out_schema = T.StructType(key_fields + [
@@ -58,12 +58,12 @@ def group_mean_ci(df: DataFrame, by: str | Sequence[str], value: str, *, n_boot:
         T.StructField("ci_low", T.DoubleType()), T.StructField("ci_high", T.DoubleType())])
 
     def exact(pdf: pd.DataFrame) -> pd.DataFrame:
-        values = pdf["v"].to_numpy(dtype=float)
-        weights = pdf["c"].to_numpy(dtype=np.int64)
+        values = pdf["_value"].to_numpy(dtype=float)
+        weights = pdf["_count"].to_numpy(dtype=np.int64)
         order = np.argsort(values, kind="stable")
         values, weights = values[order], weights[order]
         n = int(weights.sum())
-        rng = np.random.default_rng([seed, int(pdf["g"].iloc[0]) & 0x7FFFFFFFFFFFFFFF])
+        rng = np.random.default_rng([seed, int(pdf["_group_hash"].iloc[0]) & 0x7FFFFFFFFFFFFFFF])
         draws = rng.multinomial(n, weights / n, size=n_boot)
         means = draws @ values / n
         lo, hi = np.percentile(means, [100 * low_q, 100 * high_q])
@@ -72,7 +72,7 @@ def group_mean_ci(df: DataFrame, by: str | Sequence[str], value: str, *, n_boot:
                     "ci_low": [float(lo)], "ci_high": [float(hi)]})
         return pd.DataFrame(row)
 
-    small = (tagged.where(F.col("n_distinct") <= max_distinct).groupBy(*keys)
+    small = (tagged.where(F.col("_n_distinct") <= max_distinct).groupBy(*keys)
              .applyInPandas(exact, schema=out_schema))
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
@@ -83,19 +83,19 @@ def group_mean_ci(df: DataFrame, by: str | Sequence[str], value: str, *, n_boot:
             out.append(rng.poisson(float(ci), size=n_boot).astype(np.int64))
         return pd.Series(out)
 
-    big_rows = tagged.where(F.col("n_distinct") > max_distinct)
-    weighted = big_rows.select(*keys, "v", "c", F.posexplode(
-        poisson_weights(F.col("c"), F.col("g"), F.xxhash64("v"))).alias("b", "k"))
-    per_rep = (weighted.groupBy(*keys, "b")
-               .agg(F.try_divide(F.sum(F.col("k") * F.col("v")), F.sum("k")).alias("m")))
-    bounds = per_rep.where(F.col("m").isNotNull()).groupBy(*keys).agg(
-        F.percentile("m", F.array(F.lit(low_q), F.lit(high_q))).alias("q"))
+    big_rows = tagged.where(F.col("_n_distinct") > max_distinct)
+    weighted = big_rows.select(*keys, "_value", "_count", F.posexplode(
+        poisson_weights(F.col("_count"), F.col("_group_hash"), F.xxhash64("_value"))).alias("_rep", "_weight"))
+    per_rep = (weighted.groupBy(*keys, "_rep")
+               .agg(F.try_divide(F.sum(F.col("_weight") * F.col("_value")), F.sum("_weight")).alias("_mean")))
+    bounds = per_rep.where(F.col("_mean").isNotNull()).groupBy(*keys).agg(
+        F.percentile("_mean", F.array(F.lit(low_q), F.lit(high_q))).alias("_q"))
     points = big_rows.groupBy(*keys).agg(
-        F.sum("c").alias(count_col), (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias(mean_col))
-    bounds = bounds.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "q")
+        F.sum("_count").alias(count_col), (F.sum(F.col("_count") * F.col("_value")) / F.sum("_count")).alias(mean_col))
+    bounds = bounds.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_q")
     big = points.join(bounds, _null_safe_renamed(keys)).select(
         *keys, F.col(count_col).cast("bigint").alias(count_col), mean_col,
-        F.col("q")[0].alias("ci_low"), F.col("q")[1].alias("ci_high"))
+        F.col("_q")[0].alias("ci_low"), F.col("_q")[1].alias("ci_high"))
     return small.unionByName(big)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tidewater.functions.csvfields import MISSING_TOKENS
 from tidewater.functions.missing import normalise_missing
 
+NULL_MARKER = "\u0000"
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "", "emptyValue": '""'}
 
 
@@ -39,16 +40,21 @@ def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> N
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType | str,
-                    na_values: Sequence[str] = ()) -> DataFrame:
+                    na_values: Sequence[str] = (), multi_line: bool = True) -> DataFrame:
     """Read a CSV folder with a header into ``schema``.
 
     Fields are read as text first; the missing tokens ``na_values`` (besides
     the empty field) become NULL, then each column is cast to its type with
     ``try_cast`` so a bad value becomes NULL instead of failing the read.
+    ``multi_line`` allows quoted line breaks; it reads each file in one task,
+    so turn it off for large files known to have none.
     """
     schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = (spark.read.options(header="true", escape='"', quote='"', nullValue="", emptyValue="")
+    # An unquoted empty field reads as the NULL marker and a quoted one ("")
+    # as an empty string, so NULL and '' survive a round trip.
+    raw = (spark.read.options(header="true", escape='"', quote='"', nullValue=NULL_MARKER, emptyValue="",
+                              multiLine=str(multi_line).lower())
            .schema(text_schema).csv(path))
     tokens = list(na_values)
     cols = []
