@@ -76,7 +76,9 @@ def parse(rows):
         text = line[:-1] if line.endswith("\r") else line
         if no == 1 or text == "":
             continue
-        vals, unterminated = split_fields(text)
+        vals, _ = split_fields(text)
+        # a quote opened and never closed: quotes toggle, so an odd count
+        unterminated = text.count('"') % 2 == 1
         head = headers.get(f)
         if unterminated:
             bad[(f, no)] = ("unterminated_quote", line, landed)

@@ -36,9 +36,15 @@ def raw_fields(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(_FIELD), 1)
 
 
-def has_unterminated_quote(fields: Column) -> Column:
-    """True when some field opens a quote that never closes."""
-    return F.exists(fields, lambda f: f.startswith('"') & ~f.rlike(_CLOSED))
+def has_unterminated_quote(line: Column) -> Column:
+    """True when a quote opens that never closes before the end of the line.
+
+    Every quote character opens or closes a quoted stretch, and a doubled
+    quote inside one stands for a literal quote (it closes and reopens), so
+    the line ends inside quotes exactly when it holds an odd number of quote
+    characters.
+    """
+    return ((F.length(line) - F.length(F.regexp_replace(line, '"', ""))) % 2) == 1
 
 
 def unquote(field: Column) -> Column:

@@ -373,3 +373,51 @@ SELECT DISTINCT passenger_id, CAST(cabin IS NOT NULL AS INTEGER) AS has_cabin FR
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct names, tickets and cabins by HyperLogLog++ (about 1% error), exact when small."""
     return profile.approx_distinct_counts(passengers(spark, folder), ["name", "ticket", "cabin"])
+
+
+# ------------------------------------------------------------------ family and travel groups
+
+def survival_rate_by_family_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of labelled passengers (one row per passenger) who survived, per
+    family size aboard: siblings or spouses plus parents or children plus one."""
+    once = labelled_once(spark, folder).withColumn(
+        "family_size", (F.col("sibsp") + F.col("parch") + F.lit(1)).cast("int"))
+    return profile.group_mean(once, "family_size", LABEL)
+
+
+SURVIVAL_RATE_BY_FAMILY_SIZE_SQL = """
+SELECT family_size, CAST(count(*) AS BIGINT) AS n_labelled, avg(survived) AS survival_rate
+FROM (SELECT DISTINCT passenger_id, survived, CAST(sibsp + parch + 1 AS INTEGER) AS family_size FROM passengers)
+WHERE survived IS NOT NULL AND family_size IS NOT NULL GROUP BY family_size
+"""
+
+
+def survival_rate_by_ticket_group_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Travel groups: passengers sharing a ticket travel together. Per group
+    size (distinct passengers on the ticket), the number of groups, of
+    labelled passengers and their survival rate. Passengers without a ticket
+    are left out.
+
+    Planned as two aggregations and no join: per ticket first (a ticket
+    holding a tenth of all rows is pre-aggregated on the map side), then per
+    group size over the small per-ticket rows.
+    """
+    once = labelled_once(spark, folder).where(F.col("ticket").isNotNull())
+    per_ticket = once.groupBy("ticket").agg(
+        F.count(F.lit(1)).alias("group_size"), F.count(LABEL).alias("labelled"),
+        F.sum(F.col(LABEL).cast("long")).alias("survivors"))
+    return per_ticket.groupBy(F.col("group_size").cast("int").alias("group_size")).agg(
+        F.count(F.lit(1)).alias("n_groups"), F.sum("labelled").cast("bigint").alias("n_labelled"),
+        F.try_divide(F.sum("survivors").cast("double"), F.sum("labelled")).alias("survival_rate"))
+
+
+SURVIVAL_RATE_BY_TICKET_GROUP_SIZE_SQL = """
+WITH once AS (SELECT DISTINCT passenger_id, survived, ticket FROM passengers WHERE ticket IS NOT NULL),
+t AS (SELECT ticket, count(*) AS group_size, count(survived) AS labelled, sum(survived) AS survivors
+      FROM once GROUP BY ticket)
+SELECT CAST(group_size AS INTEGER) AS group_size, CAST(count(*) AS BIGINT) AS n_groups,
+       CAST(sum(labelled) AS BIGINT) AS n_labelled,
+       CASE WHEN sum(labelled) = 0 THEN NULL ELSE CAST(sum(survivors) AS DOUBLE) / sum(labelled) END
+         AS survival_rate
+FROM t GROUP BY group_size
+"""

@@ -56,41 +56,49 @@ def parsed_records(once: DataFrame, header_table: DataFrame | None = None) -> Da
 
     ``header_table`` (file_name, header) supplies the headers when they are
     not all among ``once``, as in a stream where a header landed earlier.
+
+    All per-field text work (split, unquote, trim, missing tokens, number
+    shapes) runs once per record on the record side of the header join;
+    above the join only positions are looked up. Filters on ``reason`` are
+    pushed down by the optimizer as inlined expressions, so keeping the
+    inlined part to cheap lookups keeps them from repeating the text work.
     """
     text = strip_cr(F.col("line"))
     records = (once.where((F.col("line_no") > 1) & (text != ""))
-               .withColumn("raw", raw_fields(text)))
+               .select("file_name", "line_no", "line", "first_landed_at", raw_fields(text).alias("raw"))
+               .select("*", F.transform("raw", unquote).alias("vals"),
+                       has_unterminated_quote(strip_cr(F.col("line"))).alias("_unterminated"))
+               .select("*", F.transform("vals", numeric_text).alias("_num"),
+                       F.transform("vals", missing_token).alias("_txt"))
+               .select("*", F.transform("_num", is_integer_text).alias("_int"),
+                       F.transform("_num", is_decimal_text).alias("_dec")))
     hdr = header_table if header_table is not None else headers(once)
-    joined = records.join(hdr, "file_name", "left").withColumn("vals", F.transform("raw", unquote))
-    return _typed(joined)
+    return _typed(records.join(hdr, "file_name", "left"))
 
 
-def _field(name: str) -> Column:
+def _at(array_col: str, name: str) -> Column:
     pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.try_element_at(F.col("vals"), pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(F.col(array_col), pos.cast("int")))
 
 
 def _typed(df: DataFrame) -> DataFrame:
+    base = ["file_name", "line_no", "line", "first_landed_at", "header", "vals", "raw"]
     typed: dict[str, Column] = {}
     bad_number = F.lit(False)
-    for header_name, (col, dtype) in INTEGER_FIELDS.items():
-        t = numeric_text(_field(header_name))
-        value = t.try_cast(dtype)
-        bad_number = bad_number | (t.isNotNull() & (~is_integer_text(t) | value.isNull()))
-        typed[col] = F.when(is_integer_text(t), value)
-    for header_name, (col, dtype) in DECIMAL_FIELDS.items():
-        t = numeric_text(_field(header_name))
-        value = t.try_cast(dtype)
-        bad_number = bad_number | (t.isNotNull() & (~is_decimal_text(t) | value.isNull()))
-        typed[col] = F.when(is_decimal_text(t), value)
+    for fields_, shape_col in ((INTEGER_FIELDS, "_int"), (DECIMAL_FIELDS, "_dec")):
+        for header_name, (col, dtype) in fields_.items():
+            t = _at("_num", header_name)
+            ok = _at(shape_col, header_name)
+            value = F.when(ok, t.try_cast(dtype))
+            typed[col] = value
+            bad_number = bad_number | (t.isNotNull() & (~ok | value.isNull()))
     for header_name, col in TEXT_FIELDS.items():
-        typed[col] = missing_token(_field(header_name))
-    reason = (F.when(has_unterminated_quote(F.col("raw")), F.lit("unterminated_quote"))
-              .when(F.col("header").isNull() | (F.array_size("raw") != F.array_size("header")),
-                    F.lit("field_count"))
+        typed[col] = _at("_txt", header_name)
+    miscount = F.col("header").isNull() | (F.array_size("raw") != F.array_size("header"))
+    reason = (F.when(F.col("_unterminated"), F.lit("unterminated_quote"))
+              .when(miscount, F.lit("field_count"))
               .when(bad_number, F.lit("bad_number")))
-    return df.select("file_name", "line_no", "line", "first_landed_at", "header", "vals", "raw",
-                     reason.alias("reason"), *[typed[c].alias(c) for c in TYPED_ORDER])
+    return df.select(*base, reason.alias("reason"), *[typed[c].alias(c) for c in TYPED_ORDER])
 
 
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, landed_at TIMESTAMP"
