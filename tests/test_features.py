@@ -47,7 +47,8 @@ def test_test_rows_never_change_fitted_statistics(edge):
     train = edge.where("passenger_id <= 6")
     a = preparation_pipeline(spec).fit(train)
     b = preparation_pipeline(spec).fit(train.unionByName(edge.where("passenger_id > 6").limit(0)))
-    assert [s.extractParamMap() for s in a.stages[:4]] == [s.extractParamMap() for s in b.stages[:4]]
+    values = lambda m: [{p.name: v for p, v in s.extractParamMap().items()} for s in m.stages[:4]]
+    assert values(a) == values(b)
 
 
 def test_preparation_saves_and_loads(edge, scratch):

@@ -21,7 +21,7 @@ def brute_histogram(values, bins=15):
 
 
 @pytest.mark.parametrize("values", [
-    [0.5, 20, 40, 30, None, 60.5, 10, float("nan")],
+    [0.5, 20.0, 40.0, 30.0, None, 60.5, 10.0, float("nan")],
     [3.0, 3.0, 3.0],
     [None, float("nan")],
     [0.0, 1.5, 3.0, 4.5, 6.0, 7.5, 9.0, 10.5, 12.0, 13.5, 15.0],

@@ -127,16 +127,19 @@ def part_count_distribution(df: DataFrame, splits: Sequence[tuple[str, str]]) ->
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def approx_distinct_counts(df: DataFrame, columns: Sequence[str], rsd: float = 0.01,
+def approx_distinct_counts(df: DataFrame, columns: Sequence[str], lg_k: int = 14,
                            exact_below: int = 1000) -> DataFrame:
-    """(column_name, approx_distinct) with HyperLogLog++ in one scan.
+    """(column_name, approx_distinct) from HyperLogLog sketches in one scan.
 
-    Columns whose estimate is under ``exact_below`` are recounted exactly
-    (cheap: few distinct values survive the map-side partial aggregate), so
+    ``hll_sketch_agg`` with ``lg_k`` 14 has a relative standard error of about
+    0.8%; sketches merge on the map side, so each task sends one small sketch
+    per column. Columns whose estimate is under ``exact_below`` are recounted
+    exactly (cheap: few distinct values survive the partial aggregate), so
     small cardinalities are exact.
     """
-    row = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"a{i}") for i, c in enumerate(columns)]).first()
-    estimates = {c: int(row[f"a{i}"]) for i, c in enumerate(columns)}
+    row = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).alias(f"a{i}")
+                   for i, c in enumerate(columns)]).first()
+    estimates = {c: int(row[f"a{i}"] or 0) for i, c in enumerate(columns)}
     small = [c for c in columns if estimates[c] < exact_below]
     if small:
         exact = df.agg(*[F.count_distinct(c).alias(f"e{i}") for i, c in enumerate(small)]).first()

@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from tidewater.functions.missing import missing
 
 
-def one_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+def one_per_key(df: DataFrame, key: str | Sequence[str], identical_copies: bool = True) -> DataFrame:
     """One row per key, for tables whose rows equal in the key are copies.
 
-    Planned as a hash aggregate with a map-side partial step, so each copy is
-    dropped before the shuffle on the key.
+    When copies are identical in every column (the default) this is a
+    ``distinct``: a key-only hash aggregate with a map-side partial step, so
+    copies are dropped before the shuffle. Otherwise the first row per key is
+    kept (``dropDuplicates``), which needs a sort-based aggregate for text
+    columns.
     """
+    if identical_copies:
+        return df.distinct()
     keys = [key] if isinstance(key, str) else list(key)
     return df.dropDuplicates(keys)
 

@@ -371,7 +371,8 @@ SELECT DISTINCT passenger_id, CAST(cabin IS NOT NULL AS INTEGER) AS has_cabin FR
 
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct names, tickets and cabins by HyperLogLog++ (about 1% error), exact when small."""
+    """Distinct names, tickets and cabins from HyperLogLog sketches (about 0.8%
+    standard error), exact when small."""
     return profile.approx_distinct_counts(passengers(spark, folder), ["name", "ticket", "cabin"])
 
 
