@@ -3,7 +3,7 @@ import datetime as dt
 import pyarrow.parquet as pq
 import pytest
 
-from manifest_reference import parse
+from manifest_scan import parse
 from tidewater.sources import manifest
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0)

@@ -27,7 +27,7 @@ from pyspark.storagelevel import StorageLevel
 from tidewater.operators.features import (FeatureAssembler, IndicatorEncoder, MostFrequentImputer,
                                           NumericImputer, RangeScaler)
 
-ROWS_PER_TRAINING_PARTITION = 8_000
+ROWS_PER_TRAINING_PARTITION = 25_000
 MAX_TRAINING_PARTITIONS = 20_000
 MAX_DEPTH = 30          # the deepest tree MLlib allows: growth is limited by purity only
 MAX_BINS = 256
@@ -83,8 +83,13 @@ def features_per_split(n_features: int) -> str:
 
 def fit_forest_model(train: DataFrame, key: str, label: str, spec: FeatureSpec, *,
                      n_trees: int = 20, max_depth: int = MAX_DEPTH, max_features: str | None = None,
-                     max_bins: int = MAX_BINS, seed: int = 42) -> PipelineModel:
-    """Fit preparation on all of ``train`` and the forest on its labelled rows."""
+                     max_bins: int = MAX_BINS, seed: int = 42, cache_node_ids: bool = False) -> PipelineModel:
+    """Fit preparation on all of ``train`` and the forest on its labelled rows.
+
+    ``cache_node_ids`` keeps each row's tree node between iterations (with
+    checkpoints to the shared checkpoint folder) instead of sending the trees
+    to the executors; it pays off only for very deep trees.
+    """
     cols = [key, label, *spec.numeric, *spec.categorical]
     rows = train.select(*cols)
     n_rows = rows.count()
@@ -98,7 +103,7 @@ def fit_forest_model(train: DataFrame, key: str, label: str, spec: FeatureSpec,
             featuresCol="features", labelCol="label", numTrees=n_trees, maxDepth=max_depth,
             maxBins=max_bins, impurity="gini", bootstrap=True, subsamplingRate=1.0,
             featureSubsetStrategy=max_features or features_per_split(n_features),
-            minInstancesPerNode=1, minInfoGain=0.0, seed=seed, cacheNodeIds=True,
+            minInstancesPerNode=1, minInfoGain=0.0, seed=seed, cacheNodeIds=cache_node_ids,
             checkpointInterval=10,
         ).fit(prepared)
     finally:

@@ -2,7 +2,7 @@
 
 - ``script_validate_train_evaluate``: checks, exact hold-out, train-only
   preparation and forest, both accuracies and the confusion matrix.
-- ``notebook_explore_train_evaluate``: the exploration profiles, the CSV
+- ``notebook_explore_train_evaluate``: the exploration run: profiles, the CSV
   export of both sides, then the same model and metrics.
 - ``train_test_csv_export``: both sides as CSV folders of whole rows.
 

@@ -169,7 +169,7 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def described_feature_set(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature set the notebook describes: mean-filled age and fare,
+    """A simpler feature set: mean-filled age and fare,
     mode-filled embarked and a cabin-presence flag, fitted on the train side."""
     sided = labelled_sides(spark, folder, [KEY, *NUMERIC, "embarked", "cabin"])
     pipe = Pipeline(stages=[NumericImputer(inputCols=NUMERIC, strategy="mean"),
@@ -213,3 +213,29 @@ def stats_frame(spark: SparkSession, model: PipelineModel, spec: FeatureSpec) ->
             slot += 1
     return spark.createDataFrame(
         rows, "column_name STRING, statistic STRING, slot INT, num_value DOUBLE, text_value STRING")
+
+
+FITTED_PREPROCESSING_STATS_SQL = "WITH " + SPLIT_CTE + """,
+train AS (SELECT * FROM sided WHERE side = 'train'),
+med AS (SELECT median(age) FILTER (WHERE age IS NOT NULL AND NOT isnan(age)) AS ma,
+               median(fare) FILTER (WHERE fare IS NOT NULL AND NOT isnan(fare)) AS mf FROM train),
+filled AS (SELECT CASE WHEN age IS NULL OR isnan(age) THEN ma ELSE age END AS age,
+                  CASE WHEN fare IS NULL OR isnan(fare) THEN mf ELSE fare END AS fare FROM train, med),
+emb_mode AS (SELECT embarked AS v FROM train WHERE embarked IS NOT NULL
+             GROUP BY embarked ORDER BY count(*) DESC, embarked LIMIT 1),
+sex_mode AS (SELECT sex AS v FROM train WHERE sex IS NOT NULL GROUP BY sex ORDER BY count(*) DESC, sex LIMIT 1),
+emb_cats AS (SELECT DISTINCT coalesce(embarked, (SELECT v FROM emb_mode)) AS v FROM train),
+sex_cats AS (SELECT DISTINCT coalesce(sex, (SELECT v FROM sex_mode)) AS v FROM train)
+SELECT 'age' AS column_name, 'median' AS statistic, CAST(NULL AS INTEGER) AS slot, ma AS num_value,
+       CAST(NULL AS VARCHAR) AS text_value FROM med
+UNION ALL SELECT 'age', 'min', NULL, min(age), NULL FROM filled
+UNION ALL SELECT 'age', 'max', NULL, max(age), NULL FROM filled
+UNION ALL SELECT 'fare', 'median', NULL, mf, NULL FROM med
+UNION ALL SELECT 'fare', 'min', NULL, min(fare), NULL FROM filled
+UNION ALL SELECT 'fare', 'max', NULL, max(fare), NULL FROM filled
+UNION ALL SELECT 'embarked', 'mode', NULL, NULL, v FROM emb_mode
+UNION ALL SELECT 'embarked', 'category', CAST(1 + row_number() OVER (ORDER BY v) AS INTEGER), NULL, v FROM emb_cats
+UNION ALL SELECT 'sex', 'mode', NULL, NULL, v FROM sex_mode
+UNION ALL SELECT 'sex', 'category',
+       CAST(1 + (SELECT count(*) FROM emb_cats) + row_number() OVER (ORDER BY v) AS INTEGER), NULL, v FROM sex_cats
+"""
