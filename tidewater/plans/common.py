@@ -29,13 +29,19 @@ def unlabelled(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "passengers_test")
 
 
-def labelled_once(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per labelled passenger (repeated rows are identical copies)."""
-    return one_per_key(passengers(spark, folder), KEY)
+def labelled_once(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per labelled passenger (repeated rows are identical copies).
+
+    Naming the needed ``columns`` projects before deduplicating, so only
+    those columns are read and shuffled.
+    """
+    raw = passengers(spark, folder)
+    return one_per_key(raw.select(*columns) if columns else raw, KEY)
 
 
-def unlabelled_once(spark: SparkSession, folder: str) -> DataFrame:
-    return one_per_key(unlabelled(spark, folder), KEY)
+def unlabelled_once(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    raw = unlabelled(spark, folder)
+    return one_per_key(raw.select(*columns) if columns else raw, KEY)
 
 
 def labelled_sides(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:

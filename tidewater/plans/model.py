@@ -144,7 +144,7 @@ def score_unlabelled(spark: SparkSession, folder: str) -> DataFrame:
     """Survival probability and label of every unlabelled passenger, with the
     model fitted on the train side of the labelled passengers."""
     model = fit_survival_model(sided_model_rows(spark, folder))
-    return score(model, unlabelled_once(spark, folder), [KEY])
+    return score(model, unlabelled_once(spark, folder, [KEY, *NUMERIC, *CATEGORICAL]), [KEY])
 
 
 def prediction_file_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -260,7 +260,7 @@ FROM passengers WHERE age IS NULL OR isnan(age)
 
 def filter_malformed_names(spark: SparkSession, folder: str) -> DataFrame:
     """Passengers whose name does not split at literal commas into exactly two pieces."""
-    once = labelled_once(spark, folder)
+    once = labelled_once(spark, folder, [KEY, "name"])
     n = part_count("name", ",")
     return once.select(KEY, "name", n.alias("n_parts")).where(F.col("n_parts").isNotNull() & (F.col("n_parts") != 2))
 
@@ -305,17 +305,18 @@ SELECT DISTINCT passenger_id, 'unlabelled', CAST(NULL AS INTEGER), pclass, name,
 
 def name_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Each name cut at every literal comma, empty pieces kept."""
-    return labelled_once(spark, folder).select(KEY, split_literal("name", ",").alias("name_parts"))
+    return labelled_once(spark, folder, [KEY, "name"]).select(KEY, split_literal("name", ",").alias("name_parts"))
 
 
 def ticket_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticket cut at every literal slash, empty pieces kept."""
-    return labelled_once(spark, folder).select(KEY, split_literal("ticket", "/").alias("ticket_parts"))
+    return labelled_once(spark, folder, [KEY, "ticket"]).select(
+        KEY, split_literal("ticket", "/").alias("ticket_parts"))
 
 
 def part_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Comma-separated parts of the name and slash-separated parts of the ticket."""
-    return labelled_once(spark, folder).select(
+    return labelled_once(spark, folder, [KEY, "name", "ticket"]).select(
         KEY, part_count("name", ",").alias("name_part_count"), part_count("ticket", "/").alias("ticket_part_count"))
 
 
@@ -342,7 +343,7 @@ FROM passengers GROUP BY 2
 
 def extract_title(spark: SparkSession, folder: str) -> DataFrame:
     """The title (Mr, Mrs, Miss, ...) of each passenger's name, case kept."""
-    return labelled_once(spark, folder).select(KEY, title_of("name").alias("title"))
+    return labelled_once(spark, folder, [KEY, "name"]).select(KEY, title_of("name").alias("title"))
 
 
 EXTRACT_TITLE_SQL = f"SELECT DISTINCT passenger_id, {TITLE_SQL_EXPR} AS title FROM passengers"
@@ -362,7 +363,8 @@ GROUP BY title
 
 def cabin_presence_flag(spark: SparkSession, folder: str) -> DataFrame:
     """has_cabin: 1 when a cabin is recorded (any string), else 0."""
-    return labelled_once(spark, folder).select(KEY, F.col("cabin").isNotNull().cast("int").alias("has_cabin"))
+    return labelled_once(spark, folder, [KEY, "cabin"]).select(
+        KEY, F.col("cabin").isNotNull().cast("int").alias("has_cabin"))
 
 
 CABIN_PRESENCE_FLAG_SQL = """
@@ -381,7 +383,7 @@ def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
 def survival_rate_by_family_size(spark: SparkSession, folder: str) -> DataFrame:
     """Share of labelled passengers (one row per passenger) who survived, per
     family size aboard: siblings or spouses plus parents or children plus one."""
-    once = labelled_once(spark, folder).withColumn(
+    once = labelled_once(spark, folder, [KEY, LABEL, "sibsp", "parch"]).withColumn(
         "family_size", (F.col("sibsp") + F.col("parch") + F.lit(1)).cast("int"))
     return profile.group_mean(once, "family_size", LABEL)
 
@@ -403,7 +405,7 @@ def survival_rate_by_ticket_group_size(spark: SparkSession, folder: str) -> Data
     holding a tenth of all rows is pre-aggregated on the map side), then per
     group size over the small per-ticket rows.
     """
-    once = labelled_once(spark, folder).where(F.col("ticket").isNotNull())
+    once = labelled_once(spark, folder, [KEY, LABEL, "ticket"]).where(F.col("ticket").isNotNull())
     per_ticket = once.groupBy("ticket").agg(
         F.count(F.lit(1)).alias("group_size"), F.count(LABEL).alias("labelled"),
         F.sum(F.col(LABEL).cast("long")).alias("survivors"))

@@ -97,7 +97,8 @@ def check_unseen_categories(spark: SparkSession, folder: str) -> DataFrame:
     sided = labelled_sides(spark, folder, ["passenger_id", *CATEGORICAL])
     train = train_of(sided)
     out = []
-    for scope, rows in (("test", test_of(sided)), ("unlabelled", unlabelled_once(spark, folder))):
+    unlabelled_rows = unlabelled_once(spark, folder, ["passenger_id", *CATEGORICAL])
+    for scope, rows in (("test", test_of(sided)), ("unlabelled", unlabelled_rows)):
         res = values_missing_from(rows, train, CATEGORICAL, "unseen")
         out.append(res.select(F.lit(scope).alias("scope"), "column_name",
                               F.col("n_violations").alias("n_unseen"), "passed"))

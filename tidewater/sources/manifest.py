@@ -38,11 +38,12 @@ QUARANTINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, reason STRIN
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no): the line and its earliest landing.
 
-    Repeat deliveries carry identical lines; ``min`` keeps the choice
-    deterministic all the same.
+    Repeat deliveries carry identical lines, so the line is part of the
+    grouping key; that keeps the aggregate hash-based (a text ``min`` would
+    need a sort-based one).
     """
-    return (lines.groupBy("file_name", "line_no")
-            .agg(F.min("line").alias("line"), F.min("landed_at").alias("first_landed_at")))
+    return (lines.groupBy("file_name", "line_no", "line")
+            .agg(F.min("landed_at").alias("first_landed_at")))
 
 
 def headers(once: DataFrame) -> DataFrame:
