@@ -77,29 +77,40 @@ def parsed_records(once: DataFrame, header_table: DataFrame | None = None) -> Da
     return _typed(records.join(hdr, "file_name", "left"))
 
 
-def _at(array_col: str, name: str) -> Column:
-    pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.try_element_at(F.col(array_col), pos.cast("int")))
-
-
 def _typed(df: DataFrame) -> DataFrame:
-    base = ["file_name", "line_no", "line", "first_landed_at", "header", "vals", "raw"]
-    typed: dict[str, Column] = {}
+    """Typed columns and the first failing reason, in small staged projections.
+
+    Header positions are looked up once per record, then each field's text
+    and shape, then its typed value; every stage reads the columns of the one
+    before, so no lookup is repeated inside one large expression.
+    """
+    base = ["file_name", "line_no", "line", "first_landed_at", "header", "vals", "raw", "_unterminated"]
+    numeric = {**INTEGER_FIELDS, **DECIMAL_FIELDS}
+    names = [*numeric, *TEXT_FIELDS]
+    located = df.select(*base, "_num", "_txt", "_int", "_dec", *[
+        F.array_position(F.col("header"), F.lit(h)).cast("int").alias(f"_p_{h}") for h in names])
+
+    def at(array_col: str, h: str) -> Column:
+        pos = F.col(f"_p_{h}")
+        return F.when(pos > 0, F.try_element_at(F.col(array_col), pos))
+
+    picked = located.select(*base, *[
+        c for h in numeric for c in (
+            at("_num", h).alias(f"_t_{h}"),
+            at("_int" if h in INTEGER_FIELDS else "_dec", h).alias(f"_ok_{h}"))
+    ], *[at("_txt", h).alias(col) for h, col in TEXT_FIELDS.items()])
+    valued = picked.select("*", *[
+        F.when(F.col(f"_ok_{h}"), F.col(f"_t_{h}").try_cast(dtype)).alias(col)
+        for h, (col, dtype) in numeric.items()])
     bad_number = F.lit(False)
-    for fields_, shape_col in ((INTEGER_FIELDS, "_int"), (DECIMAL_FIELDS, "_dec")):
-        for header_name, (col, dtype) in fields_.items():
-            t = _at("_num", header_name)
-            ok = _at(shape_col, header_name)
-            value = F.when(ok, t.try_cast(dtype))
-            typed[col] = value
-            bad_number = bad_number | (t.isNotNull() & (~ok | value.isNull()))
-    for header_name, col in TEXT_FIELDS.items():
-        typed[col] = _at("_txt", header_name)
+    for h, (col, _) in numeric.items():
+        bad_number = bad_number | (F.col(f"_t_{h}").isNotNull() & (~F.col(f"_ok_{h}") | F.col(col).isNull()))
     miscount = F.col("header").isNull() | (F.array_size("raw") != F.array_size("header"))
     reason = (F.when(F.col("_unterminated"), F.lit("unterminated_quote"))
               .when(miscount, F.lit("field_count"))
               .when(bad_number, F.lit("bad_number")))
-    return df.select(*base, reason.alias("reason"), *[typed[c].alias(c) for c in TYPED_ORDER])
+    shape_ok = ~F.col("_unterminated") & ~miscount
+    return valued.select(*base[:-1], reason.alias("reason"), shape_ok.alias("shape_ok"), *TYPED_ORDER)
 
 
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, landed_at TIMESTAMP"
@@ -155,7 +166,7 @@ def inferred_types(parsed: DataFrame) -> DataFrame:
     'bigint', or a decimal number for 'double'; a column with no value at
     all is 'double'; anything else is 'string'.
     """
-    shaped = parsed.where(F.col("reason").isNull() | (F.col("reason") == "bad_number"))
+    shaped = parsed.where(F.col("shape_ok"))
     pairs = shaped.select(F.inline(F.arrays_zip(F.col("header").alias("name"), F.col("vals").alias("value"))))
     t = numeric_text(F.col("value"))
     stats = pairs.groupBy("name").agg(
