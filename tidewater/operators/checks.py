@@ -65,12 +65,11 @@ def values_missing_from(scope: DataFrame, reference: DataFrame, columns: Sequenc
     extra = distinct_values(scope, columns).join(
         distinct_values(reference, columns), ["column_name", "value"], "left_anti")
     counts = extra.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name STRING, pos INT")
+    names = spark.createDataFrame([(c,) for c in columns], "column_name STRING")
     return (names.join(F.broadcast(counts), "column_name", "left")
             .select(F.lit(check_name).alias("check_name"), "column_name",
-                    F.coalesce("n", F.lit(0)).cast("bigint").alias("n_violations"), "pos")
-            .withColumn("passed", F.col("n_violations") == 0)
-            .orderBy("pos").drop("pos"))
+                    F.coalesce("n", F.lit(0)).cast("bigint").alias("n_violations"))
+            .withColumn("passed", F.col("n_violations") == 0))
 
 
 def category_coverage(train: DataFrame, test: DataFrame, columns: Sequence[str],
