@@ -91,9 +91,11 @@ def fit_forest_model(train: DataFrame, key: str, label: str, spec: FeatureSpec,
     to the executors; it pays off only for very deep trees.
     """
     cols = [key, label, *spec.numeric, *spec.categorical]
-    rows = train.select(*cols)
+    rows = train.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     n_rows = rows.count()
     laid = training_layout(rows, key, n_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    laid.count()
+    rows.unpersist()
     try:
         prep = preparation_pipeline(spec).fit(laid)
         prepared = (prep.transform(laid).where(F.col(label).isNotNull())
