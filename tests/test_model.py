@@ -53,3 +53,11 @@ def test_save_and_load_scores_identically(fitted, scratch):
     test = common.test_of(sided)
     assert sorted(map(tuple, score(model, test, ["passenger_id"]).collect())) == \
         sorted(map(tuple, score(loaded, test, ["passenger_id"]).collect()))
+
+
+def test_unseen_category_in_scored_rows_names_the_column(spark, fitted):
+    sided, model = fitted
+    # an invented port code that training never saw
+    odd = common.test_of(sided).limit(3).withColumn("embarked", F.lit("X"))
+    with pytest.raises(Exception, match="column embarked"):
+        score(model, odd, ["passenger_id"]).collect()

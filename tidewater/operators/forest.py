@@ -57,7 +57,7 @@ def preparation_pipeline(spec: FeatureSpec, features_col: str = "features",
     cat = list(spec.categorical)
     filled = [f"{c}__filled" for c in num]
     scaled = [f"{c}__scaled" for c in num] if spec.scale else filled
-    cat_filled = [f"{c}__filled" for c in cat]
+    cat_filled = cat          # filled in place, so an unseen category names its own column
     onehot = [f"{c}__onehot" for c in cat]
     stages = [NumericImputer(inputCols=num, outputCols=filled, strategy=spec.numeric_fill)]
     if spec.scale:
