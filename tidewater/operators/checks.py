@@ -72,6 +72,40 @@ def values_missing_from(scope: DataFrame, reference: DataFrame, columns: Sequenc
             .withColumn("passed", F.col("n_violations") == 0))
 
 
+def value_presence(df: DataFrame, tag_col: str, columns: Sequence[str], tags: Sequence[str]) -> DataFrame:
+    """(column_name, value, in_<tag>...) per distinct non-NULL value of each column.
+
+    One scan and one grouped aggregate over all tagged rows: the flags say in
+    which tags (for example sides of a split) a value occurs. Partial
+    aggregation leaves one row per value and tag in each task before the
+    shuffle, so a value held by a third of the rows moves as one row per task.
+    """
+    pairs = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+    long = df.select(F.col(tag_col).alias("_tag"), F.inline(pairs)).where(F.col("value").isNotNull())
+    return long.groupBy("column_name", "value").agg(
+        *[F.max((F.col("_tag") == t).cast("int")).alias(f"in_{t}") for t in tags])
+
+
+def count_uncovered(presence: DataFrame, columns: Sequence[str], scope: str, reference: str,
+                    check_name: str) -> DataFrame:
+    """Per column, distinct values present in ``scope`` and absent from ``reference``."""
+    spark = presence.sparkSession
+    counts = (presence.where((F.col(f"in_{scope}") == 1) & (F.col(f"in_{reference}") == 0))
+              .groupBy("column_name").agg(F.count(F.lit(1)).alias("n")))
+    names = spark.createDataFrame([(c,) for c in columns], "column_name STRING")
+    return (names.join(F.broadcast(counts), "column_name", "left")
+            .select(F.lit(check_name).alias("check_name"), "column_name",
+                    F.coalesce("n", F.lit(0)).cast("bigint").alias("n_violations"))
+            .withColumn("passed", F.col("n_violations") == 0))
+
+
+def split_coverage(sided: DataFrame, columns: Sequence[str], side_col: str = "side") -> DataFrame:
+    """Train values never seen on the test side, from one aggregate over both sides."""
+    presence = value_presence(sided, side_col, columns, ["train", "test"])
+    return count_uncovered(presence, columns, "train", "test", "train_values_in_test")
+
+
 def category_coverage(train: DataFrame, test: DataFrame, columns: Sequence[str],
                       direction: str = "train_in_test") -> DataFrame:
     """Coverage of categories between the two sides of a split.

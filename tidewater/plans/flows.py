@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import profile, table
 from tidewater.operators.bootstrap import group_mean_ci
-from tidewater.operators.checks import category_coverage, run_row_checks
+from tidewater.operators.checks import run_row_checks, split_coverage
 from tidewater.functions.text import part_count
-from tidewater.plans.common import (CATEGORICAL, KEY, LABEL, labelled_sides, passengers, persisted,
-                                    test_of, train_of)
+from tidewater.plans.common import CATEGORICAL, KEY, LABEL, labelled_sides, passengers, persisted
 from tidewater.plans.model import evaluate, fit_survival_model, metrics_frame, MODEL_COLUMNS
 from tidewater.plans.profiles import N_BOOT, PASSENGER_COLUMNS
 from tidewater.plans.quality import data_quality_checks
@@ -41,7 +40,7 @@ def script_validate_train_evaluate(spark: SparkSession, folder: str) -> DataFram
     sided = persisted(labelled_sides(spark, folder, MODEL_COLUMNS))
     try:
         checks = run_row_checks(raw, data_quality_checks(raw)).unionByName(
-            category_coverage(train_of(sided), test_of(sided), CATEGORICAL))
+            split_coverage(sided, CATEGORICAL))
         _save_report(checks, run_dir, "checks")
         model = fit_survival_model(sided)
         rows = evaluate(model, sided)

@@ -12,11 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.checks import (RowCheck, category_coverage, missing_check, part_count_check,
-                                        run_row_checks, values_missing_from)
-from tidewater.plans.common import (CATEGORICAL, labelled_sides, passengers, test_of, train_of,
-                                    unlabelled_once)
-from tidewater.operators.table import values_only_in
+from tidewater.operators.checks import (RowCheck, count_uncovered, missing_check, part_count_check,
+                                        run_row_checks, split_coverage, value_presence)
+from tidewater.plans.common import CATEGORICAL, labelled_sides, passengers, unlabelled_once
 from tidewater.plans.profiles import MISSING_PROFILE_SQL, SPLIT_CTE
 
 COUNT_CHECKS_VIEW = "passengers"
@@ -74,7 +72,7 @@ FROM ({MISSING_PROFILE_SQL})
 def check_category_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Train-side values of embarked and sex that never occur on the test side."""
     sided = labelled_sides(spark, folder, ["passenger_id", *CATEGORICAL])
-    return category_coverage(train_of(sided), test_of(sided), CATEGORICAL)
+    return split_coverage(sided, CATEGORICAL)
 
 
 def _coverage_sql(col: str, check: str, scope: str, reference: str) -> str:
@@ -93,15 +91,16 @@ CHECK_CATEGORY_COVERAGE_SQL = "WITH " + SPLIT_CTE + "\n" + "\nUNION ALL".join(
 def check_unseen_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Categories of embarked and sex on the test side or among unlabelled
     passengers that training never saw: the values a one-hot encoding fitted on
-    training would reject."""
+    training would reject. One aggregate over the labelled and unlabelled rows
+    flags where each value occurs."""
     sided = labelled_sides(spark, folder, ["passenger_id", *CATEGORICAL])
-    train = train_of(sided)
-    out = []
-    unlabelled_rows = unlabelled_once(spark, folder, ["passenger_id", *CATEGORICAL])
-    for scope, rows in (("test", test_of(sided)), ("unlabelled", unlabelled_rows)):
-        res = values_missing_from(rows, train, CATEGORICAL, "unseen")
-        out.append(res.select(F.lit(scope).alias("scope"), "column_name",
-                              F.col("n_violations").alias("n_unseen"), "passed"))
+    unlabelled_rows = unlabelled_once(spark, folder, ["passenger_id", *CATEGORICAL]).withColumn(
+        "side", F.lit("unlabelled"))
+    presence = value_presence(sided.unionByName(unlabelled_rows), "side", CATEGORICAL,
+                              ["train", "test", "unlabelled"])
+    out = [count_uncovered(presence, CATEGORICAL, scope, "train", "unseen").select(
+        F.lit(scope).alias("scope"), "column_name", F.col("n_violations").alias("n_unseen"), "passed")
+        for scope in ("test", "unlabelled")]
     return out[0].unionByName(out[1])
 
 
@@ -125,7 +124,7 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     raw = passengers(spark, folder)
     rows = run_row_checks(raw, data_quality_checks(raw))
     sided = labelled_sides(spark, folder, ["passenger_id", *CATEGORICAL])
-    return rows.unionByName(category_coverage(train_of(sided), test_of(sided), CATEGORICAL))
+    return rows.unionByName(split_coverage(sided, CATEGORICAL))
 
 
 DATA_QUALITY_REPORT_SQL = f"""
@@ -149,8 +148,10 @@ UNION ALL
 def train_only_values(spark: SparkSession, folder: str) -> DataFrame:
     """Values of embarked, sex and cabin on the train side that never occur on
     the test side: the set difference behind the coverage check."""
-    sided = labelled_sides(spark, folder, ["passenger_id", *CATEGORICAL, "cabin"])
-    return values_only_in(train_of(sided), test_of(sided), [*CATEGORICAL, "cabin"])
+    cols = [*CATEGORICAL, "cabin"]
+    presence = value_presence(labelled_sides(spark, folder, ["passenger_id", *cols]), "side", cols,
+                              ["train", "test"])
+    return presence.where((F.col("in_train") == 1) & (F.col("in_test") == 0)).select("column_name", "value")
 
 
 TRAIN_ONLY_VALUES_SQL = "WITH " + SPLIT_CTE + "\n" + "\nUNION ALL\n".join(
