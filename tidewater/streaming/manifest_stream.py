@@ -42,9 +42,11 @@ MISSING_COLUMNS = list(manifest.TYPED_ORDER)
 
 def feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                 files_per_batch: int = 1) -> DataFrame:
-    """The landed line files of ``folder`` as a stream, oldest files first."""
+    """The landed line files of ``folder`` (and its subfolders) as a stream,
+    oldest files first, ``files_per_batch`` files per micro-batch."""
     return (spark.readStream.schema(manifest.LINES_SCHEMA)
-            .option("pathGlobFilter", pattern).option("maxFilesPerTrigger", files_per_batch)
+            .option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", "false").parquet(folder))
 
 
