@@ -20,10 +20,6 @@ NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType
                  T.DoubleType, T.DecimalType)
 
 
-def _unpivot_row(row, names: Sequence[str], prefix: str) -> list[tuple[str, int]]:
-    return [(n, int(row[f"{prefix}{i}"])) for i, n in enumerate(names)]
-
-
 def missing_counts_expr(df: DataFrame, names: Sequence[str], prefix: str = "m") -> list[Column]:
     return [F.count_if(missing(df, n)).alias(f"{prefix}{i}") for i, n in enumerate(names)]
 
