@@ -94,10 +94,9 @@ def fit_forest_model(train: DataFrame, key: str, label: str, spec: FeatureSpec,
     rows = train.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     n_rows = rows.count()
     laid = training_layout(rows, key, n_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    laid.count()
-    rows.unpersist()
     try:
         prep = preparation_pipeline(spec).fit(laid)
+        rows.unpersist()
         prepared = (prep.transform(laid).where(F.col(label).isNotNull())
                     .withColumn("label", F.col(label).cast("double")))
         n_features = len(spec.slot_names(prep))
@@ -110,6 +109,7 @@ def fit_forest_model(train: DataFrame, key: str, label: str, spec: FeatureSpec,
         ).fit(prepared)
     finally:
         laid.unpersist()
+        rows.unpersist()
     return PipelineModel(stages=[*prep.stages, forest])
 
 
