@@ -37,3 +37,15 @@ def test_csv_round_trip_keeps_quotes_nulls_and_empty_strings(spark, scratch):
     assert back[3].name == "line\nbreak" and back[3].cabin is None
     header = open([p for p in __import__("glob").glob(f"{scratch}/out/part-*.csv") if open(p).read()][0]).readline()
     assert header.strip() == "id,name,fare,cabin"
+
+
+def test_preview_once_with_a_hot_smallest_key(spark):
+    from tidewater.operators.table import preview_once, smallest_keys
+    # a third of the rows are copies of the smallest key
+    rows = [(1, "a")] * 300 + [(i, f"r{i}") for i in range(2, 602)] + [(5, "r5")] * 3
+    df = spark.createDataFrame(rows, "k BIGINT, v STRING").repartition(7)
+    assert smallest_keys(df, "k", 5) == [1, 2, 3, 4, 5]
+    assert [tuple(r) for r in preview_once(df, "k", 5).collect()] == \
+        [(1, "a"), (2, "r2"), (3, "r3"), (4, "r4"), (5, "r5")]
+    assert preview_once(df.where("k > 600"), "k", 5).count() == 1
+    assert preview_once(df.where("k < 0"), "k", 5).count() == 0

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,39 @@ def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     return df.orderBy(F.col(key).asc()).limit(n)
 
 
+def smallest_keys(df: DataFrame, key: str, n: int) -> list:
+    """The ``n`` smallest distinct non-NULL keys, exactly, without a shuffle of the table.
+
+    Each task keeps the ``n`` smallest distinct keys of its partition (copies
+    of a key collapse inside the task), so at most ``n`` rows per task reach
+    the final deduplicating, take-ordered merge.
+    """
+    dtype = df.schema[key].dataType.simpleString()
+
+    def keep_smallest(batches):
+        best = None
+        for pdf in batches:
+            vals = pdf[key].dropna().unique()
+            best = vals if best is None else np.union1d(best, vals)
+            best = np.sort(best)[:n]
+        if best is not None and len(best):
+            yield pd.DataFrame({key: best})
+
+    rows = (df.select(key).mapInPandas(keep_smallest, schema=f"`{key}` {dtype}")
+            .distinct().orderBy(key).limit(n).collect())
+    return [r[0] for r in rows]
+
+
+def preview_once(df: DataFrame, key: str, n: int = 5) -> DataFrame:
+    """The rows of the ``n`` smallest distinct keys, one row per key, for
+    tables whose rows equal in the key are identical copies. Only the rows of
+    those keys are deduplicated; the table itself is never shuffled."""
+    keys = smallest_keys(df, key, n)
+    if not keys:
+        return df.limit(0)
+    return df.where(F.col(key) <= F.lit(keys[-1])).distinct().orderBy(key)
+
+
 def stack_by_name(first: DataFrame, second: DataFrame) -> DataFrame:
     """Rows of both inputs, columns matched by name, missing ones padded with NULL."""
     return first.unionByName(second, allowMissingColumns=True)

@@ -28,7 +28,7 @@ N_BOOT = 1000
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The five passengers with the smallest ids, all columns, each once."""
-    return table.preview(labelled_once(spark, folder), KEY, 5)
+    return table.preview_once(passengers(spark, folder), KEY, 5)
 
 
 PREVIEW_ROWS_SQL = """
