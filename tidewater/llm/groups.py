@@ -38,18 +38,28 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
 
 
-def dealt(members: DataFrame, id_col: str, rows: int = BLOCK_ROWS) -> DataFrame:
-    """Members of the buckets in ``key`` with two members or more, laid out for ``whole_groups``.
+def shared_buckets(keys: DataFrame) -> DataFrame:
+    """Rows (id, key) of the buckets with two members or more, with their ``count``.
+
+    Of buckets with the same members, one is left.
+    """
+    buckets = keys.groupBy("key").agg(F.count("*").alias("count"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"))
+    kept = buckets.where("count > 1").groupBy("count", "members").agg(F.min("key").alias("key")).select("key", "count")
+    return keys.join(kept, "key")
+
+
+def dealt(members: DataFrame, payload: DataFrame, rows: int = BLOCK_ROWS) -> DataFrame:
+    """Members (id, key, count, ...) with their payload by id, laid out for ``whole_groups``.
 
     A bucket of more than ``rows`` members is cut into blocks by id, and every
     two blocks meet in a group (``key``, ``left``, ``right``) of their own, so
     no task holds a large bucket. ``own`` is the member's block.
     """
-    sizes = members.groupBy("key").count().where("count > 1").select("key", F.ceil(F.col("count") / rows).cast("int").alias("blocks"))
-    own = members.join(sizes, "key").withColumn("own", F.pmod(F.xxhash64(id_col), F.col("blocks")).cast("int"))
-    met = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
-    groups = met.select("*", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")).drop("other")
-    return groups.repartition("key", "left", "right").sortWithinPartitions("key", "left", "right", id_col)
+    blocks = F.ceil(F.col("count") / rows).cast("int")
+    own = members.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    met = own.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    groups = met.select("*", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")).drop("other", "count")
+    return groups.join(payload, "id").repartition("key", "left", "right").sortWithinPartitions("key", "left", "right", "id")
 
 
 def whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:

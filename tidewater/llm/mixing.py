@@ -10,7 +10,7 @@ from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,11 @@ LANDING_ROWS = 12
 _SURE = 1e-9
 
 
+def word_count(text_col: str) -> Column:
+    """Words of a text; 0 for a null."""
+    return F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def share_targets(sizes: Mapping, weights: Mapping, total: float, least: float, most: float) -> dict:
     """Share ``total`` by weight, each target between ``least`` and ``most`` times its source's size.
 
@@ -113,8 +118,7 @@ def mix_sources(
     the same documents. Rows that repeat an id are drawn on their own. The
     list of sources, one weight each, is the only thing the driver holds.
     """
-    words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = stored(documents.select(F.col(id_col).alias("id"), words.alias("size"), F.col(source_col).cast("string").alias("source")), "sizes")
+    sized = stored(documents.select(F.col(id_col).alias("id"), word_count(text_col).alias("size"), F.col(source_col).cast("string").alias("source")), "sizes")
     found = {r["source"]: (r["words"], r["rows"]) for r in sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("rows")).collect()}
     names = sorted(found, key=lambda s: (s is None, s or ""))
     sizes = {s: found[s][0] for s in names}
@@ -152,3 +156,19 @@ def mix_sources(
         rows = rows.join(F.broadcast(groups), "part")
     copies = (F.col("whole") + F.when(F.col("chance") >= 1 - _SURE, 1).otherwise(0)).cast("int")
     return done.join(F.broadcast(sources), "part").select(F.col("id").alias(id_col), "size", F.col("source").alias(source_col), "source_size", "target", copies.alias("copies"))
+
+
+def repeat_documents(documents: DataFrame, mixed: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every document as often as the mix takes it, with its own columns.
+
+    Documents that repeat an id are told apart by size, then matched one to one.
+    """
+    def numbered(rows: DataFrame, order: Column) -> DataFrame:
+        return rows.withColumn("_turn", F.row_number().over(Window.partitionBy("_id", "_size").orderBy(order)))
+
+    sized = documents.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), word_count(text_col).alias("_size"))
+    taken = mixed.select(F.col(id_col).alias("_id"), F.col("size").alias("_size"), "copies")
+    left, right = numbered(sized, F.xxhash64(f"_row.{text_col}")), numbered(taken, F.col("copies").desc())
+    same = left["_id"].eqNullSafe(right["_id"]) & (left["_size"] == right["_size"]) & (left["_turn"] == right["_turn"])
+    both = left.join(right.where("copies > 0"), same).select("_row", F.explode(F.sequence(F.lit(1), "copies")))
+    return both.select("_row.*")

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.groups import connected, dealt, pairs_within, whole_groups
+from tidewater.llm.groups import connected, dealt, pairs_within, shared_buckets, whole_groups
 from tidewater.llm.storage import stored
 from tidewater.llm.text import mixed, shingle_set, utf8, word_hashes
 
@@ -138,11 +138,10 @@ def near_duplicate_groups(
     smallest = percent // (100 - percent)
     chosen = stored(
         linkable.where(F.col("n_shingles") >= smallest).join(classes, ["set_key", "id"]).dropDuplicates(["id"])
-        .select("id", "n_shingles", "registers", "cells", F.col("bands")), "representatives",
+        .select("id", "n_shingles", "registers", "cells", "bands"), "representatives",
     )
-    keys = chosen.select("id", F.explode("bands").alias("key"))
-    shared = keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key")
-    members = stored(shared.join(chosen.drop("bands"), "id"), "members")
+    members = stored(shared_buckets(chosen.select("id", F.explode("bands").alias("key"))), "buckets")
+    payload = chosen.drop("bands")
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -151,15 +150,15 @@ def near_duplicate_groups(
 
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    wanted = texts.join(members.select("id").distinct(), "id", "left_semi")
+    wanted = texts.join(members.select("id").distinct().hint("merge"), "id", "left_semi")
     sets = stored(wanted.mapInPandas(shingle, f"id {kind}, shingles array<long>").dropDuplicates(["id"]), "sets")
 
-    likeliest = _candidates(dealt(members.withColumn("component", F.col("id")), "id"), percent, all_pairs=False)
+    likeliest = _candidates(dealt(members.withColumn("component", F.col("id")), payload), percent, all_pairs=False)
     links = stored(_confirmed(likeliest, sets, percent), "confirmed")
     groups = connected(links).withColumnRenamed("node", "id")
     joined = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed_keys = joined.groupBy("key").agg((F.min("component") != F.max("component")).alias("open")).where("open").select("key")
-    rest = _candidates(dealt(joined.join(mixed_keys, "key"), "id"), percent, all_pairs=True)
+    open_keys = joined.groupBy("key").agg((F.min("component") != F.max("component")).alias("open")).where("open").select("key")
+    rest = _candidates(dealt(joined.join(open_keys, "key"), payload), percent, all_pairs=True)
     groups = connected(links.union(_confirmed(rest, sets, percent))).withColumnRenamed("node", "id")
 
     named = classes.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))

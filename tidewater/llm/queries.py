@@ -16,8 +16,11 @@ from tidewater.llm.near_duplicates import near_duplicate_groups
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.quality_model import score_quality
 from tidewater.llm.quality_rules import judge_documents
+from tidewater.llm.repeated_bytes import remove_repeated_bytes
+from tidewater.llm.repeated_phrases import remove_repeated_phrases
 from tidewater.llm.tokens import count_tokens
 from tidewater.llm.toxicity import example_index, score_toxicity
+from tidewater.llm.vector_duplicates import link_vectors
 from tidewater.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -54,11 +57,28 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(columns)
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings whose cosine is at least 0.95."""
+    return link_vectors(read_table(spark, folder, "embeddings"), least=0.95)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles, one of each kept."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), percent=85, shingle_words=3)
 
 
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    cut = remove_repeated_bytes(read_table(spark, folder, "documents"), width=200, keep_first=False)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-word passages that an earlier one holds."""
+    cut = remove_repeated_phrases(read_table(spark, folder, "documents"), width=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"), "n_spans")
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than a training sequence."""
     counted = count_tokens(read_table(spark, folder, "documents"), word_tokenizer())

@@ -31,15 +31,16 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate((np.ones(1, np.uint64), np.cumprod(np.full(size, x, np.uint64)))) for x in (_BASE, pow(_BASE, -1, 2**64)))
 
 
-def byte_sums(data: np.ndarray) -> np.ndarray:
-    """Sums from which ``run_hashes`` gets the hash of any stretch of bytes."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers(1 << max(BLOCK_BYTES, len(data)).bit_length())[0][: len(data)], out=sums[1:])
+def stretch_sums(units: np.ndarray) -> np.ndarray:
+    """Sums from which ``run_hashes`` gets the hash of any stretch of bytes or word hashes."""
+    values = _BYTE_VALUES[units] if units.dtype == np.uint8 else units
+    sums = np.zeros(len(units) + 1, np.uint64)
+    np.cumsum(values * _powers(1 << max(BLOCK_BYTES, len(units)).bit_length())[0][: len(units)], out=sums[1:])
     return sums
 
 
 def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the stretches of bytes from ``starts`` to ``ends``; equal bytes hash alike anywhere."""
+    """64-bit hashes of the stretches from ``starts`` to ``ends``; equal ones hash alike anywhere."""
     inverse = _powers(1 << max(BLOCK_BYTES, len(sums) - 1).bit_length())[1]
     return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
@@ -55,7 +56,7 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         raw = np.frombuffer(data, np.uint8, end - at, at)
         edges = np.flatnonzero(np.diff(_SPACES[raw], prepend=True, append=True))
         starts, ends = edges[::2], edges[1::2]
-        hashes.append(run_hashes(byte_sums(raw), starts, ends))
+        hashes.append(run_hashes(stretch_sums(raw), starts, ends))
         lengths.append(ends - starts)
         at = end
     return np.concatenate(hashes), np.concatenate(lengths)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,7 @@ EXAMPLES = 20_000
 #: Terms of the comparison, those that tell most first.
 TERMS = 20_000
 #: Documents a term must occur in before it can tell anything.
-LEAST_DOCUMENTS = 5
+LEAST_DOCUMENTS = 4
 NEIGHBOURS = 25
 BLOCK = 64
 #: Votes at the label's overall rate that are added to every vote.
@@ -142,7 +142,7 @@ def _telling_terms(texts: DataFrame) -> dict[bytes, tuple[int, float]]:
     counts = texts.mapInPandas(count, "term binary, n long, label int").groupBy("term").agg(
         *(F.sum(F.when(F.col("label") == y, F.col("n")).otherwise(0)).alias(f"n{y}") for y in (0, 1))
     )
-    gap = F.abs(odds[1] - odds[0]) - 3 * error
+    gap = F.abs(odds[1] - odds[0]) - 2.5 * error
     telling = counts.where(F.col("n0") + F.col("n1") >= LEAST_DOCUMENTS).withColumn("gap", gap).where(F.col("gap") > 1)
     rows = telling.orderBy(F.desc("gap"), "term").limit(TERMS).collect()
     return {bytes(r["term"]): (i, float(np.log((1 + sum(total)) / (1 + r["n0"] + r["n1"])) + 1)) for i, r in enumerate(rows)}
@@ -165,6 +165,28 @@ def example_index(documents: DataFrame, labels: DataFrame, label_col: str = "tox
     return ExampleIndex.build(examples, idf)
 
 
+def toxicity_of(documents: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """Column of structs (score, evidence, similarity) for the texts of a table; see ``score_toxicity``."""
+    shared = documents.sparkSession.sparkContext.broadcast(index)
+    kind = documents.schema[id_col].dataType.simpleString()
+
+    @F.pandas_udf(f"struct<score: double, evidence: array<{kind}>, similarity: array<double>>")
+    def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        examples = shared.value
+        for batch in texts:
+            known: dict = {}
+            rows = []
+            for text in batch:
+                terms = count_known(text, examples.idf)
+                key = frozenset(terms.items())
+                if key not in known:
+                    known[key] = examples.score(terms)
+                rows.append(known[key])
+            yield pd.DataFrame(rows, columns=["score", "evidence", "similarity"])
+
+    return score(F.col(text_col).cast("binary"))
+
+
 def score_toxicity(documents: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Chance that a text is toxic, as (id, score, evidence, similarity), one row per document.
 
@@ -173,25 +195,5 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex, id_col: str = "doc
     included, gets the rate among examples without one, and no evidence. Whole
     texts are read; rows stay as they are, repeated ids included.
     """
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(index)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        examples, known = shared.value, {}
-        for batch in batches:
-            out = []
-            for text in batch["text"]:
-                terms = count_known(text, examples.idf)
-                key = frozenset(terms.items())
-                if key not in known:
-                    known[key] = examples.score(terms)
-                out.append(known[key])
-            frame = pd.DataFrame(out, columns=["score", "evidence", "similarity"])
-            frame.insert(0, "id", batch["id"].to_numpy())
-            yield frame
-            known.clear()
-
-    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    kind = rows.schema["id"].dataType
-    schema = T.StructType([T.StructField("id", kind), T.StructField("score", T.DoubleType()), T.StructField("evidence", T.ArrayType(kind)), T.StructField("similarity", T.ArrayType(T.DoubleType()))])
-    return rows.mapInPandas(score, schema).withColumnRenamed("id", id_col)
+    scored = documents.select(id_col, toxicity_of(documents, index, id_col, text_col).alias("scored"))
+    return scored.select(id_col, "scored.*")
