@@ -13,7 +13,7 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 # Eight invented passengers with edge cases, made up for the tests: a doubled
 # quote, a name with a second comma, a name without a comma, a trailing comma,
 # a NULL name, NA and empty fields, a fare of 0 and a ticket ending in '/'.
-EDGE_CSV = '''PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked
+EDGE_CSV = '''passenger_id,survived,pclass,name,sex,age,sibsp,parch,ticket,fare,cabin,embarked
 1,0,3,"Arden, Mr. Tom",male,20,1,0,A/5 100,10,,S
 2,1,1,"Brill, Mrs. Ada (""Addie"")",female,40,1,0,PC 200,90,C85,C
 3,1,3,"Corwin, Miss. Eve",female,,0,0,ST/O/2 300,20,,S

@@ -31,7 +31,7 @@ def test_seeded_and_independent_of_partitioning(spark):
 def test_many_distinct_values_use_poisson_resamples(spark):
     data = [("x", float(i % 997)) for i in range(4000)]
     df = spark.createDataFrame(data, "g STRING, y DOUBLE")
-    r = group_mean_ci(df, "g", "y", n_boot=400, max_distinct=10, mean_col="m").collect()[0]
+    r = group_mean_ci(df, "g", "y", n_boot=400, mean_col="m").collect()[0]
     vals = [v for _, v in data]
     mean = sum(vals) / len(vals)
     sd = math.sqrt(sum((v - mean) ** 2 for v in vals) / len(vals) / len(vals))

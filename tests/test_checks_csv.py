@@ -31,7 +31,7 @@ def test_csv_round_trip_keeps_quotes_nulls_and_empty_strings(spark, scratch):
     rows = [(1, 'Brill, Mrs. "Addie"', 1.5, "x"), (2, None, float("nan"), ""), (3, "line\nbreak", None, None)]
     df = spark.createDataFrame(rows, "id BIGINT, name STRING, fare DOUBLE, cabin STRING")
     write_csv_folder(df, f"{scratch}/out")
-    back = {r.id: r for r in read_csv_folder(spark, f"{scratch}/out", df.schema).collect()}
+    back = {r.id: r for r in read_csv_folder(spark, f"{scratch}/out", df.schema, multi_line=True).collect()}
     assert back[1].name == 'Brill, Mrs. "Addie"' and back[1].fare == 1.5
     assert back[2].name is None and back[2].fare is None and back[2].cabin == ""
     assert back[3].name == "line\nbreak" and back[3].cabin is None

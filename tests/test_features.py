@@ -42,22 +42,23 @@ def test_unseen_category_fails_and_names_column(spark):
         enc.transform(bad).collect()
 
 
-def test_test_rows_never_change_fitted_statistics(edge):
+def test_test_rows_never_change_fitted_statistics(spark):
+    from tidewater.plans.common import test_of, train_of
+    from tidewater.operators.split import with_side
+
+    rows = spark.range(200).selectExpr("id AS passenger_id", "id % 90 + 0.5 AS age", "id * 1.0 AS fare",
+                                       "substring('CQS', cast(id % 3 AS int) + 1, 1) AS embarked", "'male' AS sex")
+    sided = with_side(rows, "passenger_id")
+    changed = train_of(sided).unionByName(test_of(sided).selectExpr(
+        "passenger_id", "age + 500 AS age", "-fare AS fare", "'X' AS embarked", "'other' AS sex", "side"))
+    assert test_of(changed).count() == 20
     spec = FeatureSpec(["age", "fare"], ["embarked", "sex"])
-    train = edge.where("passenger_id <= 6")
-    a = preparation_pipeline(spec).fit(train)
-    b = preparation_pipeline(spec).fit(train.unionByName(edge.where("passenger_id > 6").limit(0)))
-    values = lambda m: [{p.name: v for p, v in s.extractParamMap().items()} for s in m.stages[:4]]
-    assert values(a) == values(b)
-
-
-def test_preparation_saves_and_loads(edge, scratch):
-    pipe = Pipeline(stages=[NumericImputer(inputCols=["age"], outputCols=["a"]),
-                            MostFrequentImputer(inputCols=["embarked"], outputCols=["e"]),
-                            IndicatorEncoder(inputCols=["e"], outputCols=["eo"]),
-                            FeatureAssembler(inputCols=["a", "eo"], outputCol="f")])
-    model = pipe.fit(edge)
-    model.write().save(f"{scratch}/prep")
-    loaded = PipelineModel.load(f"{scratch}/prep")
-    key = lambda m: sorted(tuple(r.f.toArray()) for r in m.transform(edge).collect())
-    assert key(model) == key(loaded)
+    values = lambda df: [{p.name: v for p, v in s.extractParamMap().items()}
+                         for s in preparation_pipeline(spec).fit(train_of(df)).stages[:4]]
+    assert values(sided) == values(changed)
+
+
+def test_columns_of_any_number_of_categories(spark):
+    df = spark.range(12_000).selectExpr("'k' || id AS c").union(spark.sql("SELECT 'k7' AS c"))
+    model = MostFrequentImputer(inputCols=["c"]).fit(df)
+    assert model.getOrDefault(model.fillValues) == ["k7"]

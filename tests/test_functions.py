@@ -33,3 +33,13 @@ def test_nan_counts_as_missing(spark):
     assert [tuple(r) for r in got] == [(False, False), (True, True), (True, False)]
     clean = normalise_missing(df).collect()
     assert clean[1]["x"] is None and not math.isnan(clean[0]["x"])
+
+
+def test_csv_fields_with_empty_first_and_very_long_quoted_fields(spark):
+    from tidewater.functions.csvfields import fields
+
+    long = "x" * 50_000
+    lines = {",a,b": ["", "a", "b"], ",,a": ["", "", "a"], "": [""], f'1,"{long}",2': ["1", long, "2"],
+             f'1,"{long},2': ["1", f'"{long},2'], '"a ""b""",c': ['a "b"', "c"]}
+    df = spark.createDataFrame([(k,) for k in lines], "line STRING")
+    assert {r.line: r.f for r in df.select("line", fields(df.line).alias("f")).collect()} == lines

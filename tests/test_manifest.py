@@ -81,8 +81,11 @@ def test_file_report(feed):
 
 
 def test_inferred_types(feed):
-    parsed = manifest.parsed_records(manifest.distinct_lines(feed))
-    got = {r.column_name: r.inferred_type for r in manifest.inferred_types(parsed).collect()}
+    once = manifest.distinct_lines(feed)
+    only_header = once.where("line_no = 1").limit(1).selectExpr("'new.csv' AS file_name", "line_no", "'Deck' AS line", "first_landed_at")
+    names = manifest.headers(once.unionByName(only_header))
+    got = {r.column_name: r.inferred_type for r in manifest.inferred_types(manifest.parsed_records(once), names).collect()}
+    assert got["Deck"] == "double"
     assert got["PassengerId"] == "bigint" and got["Survived"] == "bigint" and got["Age"] == "string"
     assert got["Fare"] == "string" and got["Name"] == "string" and got["Cabin"] == "string"
 

@@ -22,3 +22,14 @@ def test_exact_median_matches_numpy(spark, monkeypatch, limit):
 def test_even_count_averages_middle_pair_and_empty_column(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, None), (3.0, None), (10.0, None)], "x DOUBLE, y DOUBLE")
     assert exact_medians(df, ["x", "y"]) == {"x": 2.5, "y": None}
+
+
+def test_infinite_and_huge_values(spark, monkeypatch):
+    from tidewater.operators import quantile
+
+    monkeypatch.setattr(quantile, "FINAL_BUCKET_LIMIT", 50)
+    inf = float("inf")
+    rows = [(float(i), -inf if i < 2 else inf if i > 150 else float(i), 1.7e308 if i % 2 else -1.7e308 + i) for i in range(201)]
+    df = spark.createDataFrame(rows, "a DOUBLE, b DOUBLE, c DOUBLE")
+    assert quantile.exact_medians(df, ["a", "b", "c"]) == {"a": 100.0, "b": 100.0, "c": sorted(r[2] for r in rows)[100]}
+    assert quantile.exact_medians(spark.createDataFrame([(inf,), (inf,), (1.0,)], "a DOUBLE"), ["a"]) == {"a": inf}

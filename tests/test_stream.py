@@ -61,3 +61,19 @@ def test_stream_survives_a_crash_and_matches_batch(spark, scratch):
     assert unl.n_records == 2 and unl.n_missing_survived is None
     days = [tuple(r) for r in ms.arrivals(spark, out).orderBy("kind").collect()]
     assert [(d[1], d[2], d[3], d[4]) for d in days] == [("labelled", 1, 1, 3), ("unlabelled", 1, 1, 2)]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_arrival_order_does_not_matter(spark, scratch, order):
+    rows = _feed_rows()
+    by_line = sorted(rows, key=lambda r: r[1])
+    parts = [by_line[len(rows) * i // 3: len(rows) * (i + 1) // 3] for i in range(3)]
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    for turn, part in enumerate(order):
+        spark.createDataFrame(parts[part], manifest.LINES_SCHEMA).coalesce(1).write.parquet(f"{landing}/chunk={turn}")
+        ms.run_ingest(ms.feed_stream(spark, landing), out, ckpt, running=["arrivals"])
+    batch = manifest.parsed_records(manifest.distinct_lines(spark.createDataFrame(rows, manifest.LINES_SCHEMA)))
+    key = lambda r: tuple(map(str, r))
+    assert sorted(map(key, ms.typed_rows(spark, out).collect())) == sorted(map(key, manifest.good_records(batch).collect()))
+    assert ms.quarantined(spark, out).count() == manifest.quarantine(batch).count()
+    assert ms.arrivals(spark, out).agg({"n_files": "sum"}).first()[0] == len({r[0] for r in rows})

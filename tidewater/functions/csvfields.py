@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 # Tokens read as a missing value, besides the empty field.
 MISSING_TOKENS = ["NA", "N/A", "NaN", "nan", "NULL", "null", "None", "n/a", "<NA>", "#N/A"]
 
-# One field, preceded by the start of the line or a separating comma:
+# One field behind its separating comma (the first gets one put in front):
 # a closed quoted field (a quote, then non-quotes or doubled quotes, then a
 # closing quote right before a comma or the end), an unterminated quoted field
 # running to the end of the line, or an unquoted run without commas.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|"(?:[^"]|"")*$|[^,]*)'
-_CLOSED = r'^"(?:[^"]|"")*"$'
+# Possessive repeats keep a long quoted field from filling the matcher's stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = f',({_QUOTED}"(?=,|$)|{_QUOTED}$|[^,]*+)'
+_CLOSED = f'^{_QUOTED}"$'
 
 # Numbers as text, surrounding white space already removed.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -33,7 +35,7 @@ def strip_cr(line: Column) -> Column:
 
 def raw_fields(line: Column) -> Column:
     """The fields of a record, still quoted as delivered (ARRAY<STRING>)."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def has_unterminated_quote(line: Column) -> Column:

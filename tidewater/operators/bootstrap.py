@@ -5,14 +5,10 @@ depends on how often each distinct value occurs. The rows are therefore first
 pre-aggregated to ``(group, value, count)`` on the map side; the resampling
 then works on those counts and never on the rows.
 
-- Groups with at most ``max_distinct`` distinct values (a 0/1 label has two)
-  draw exact multinomial resamples of the counts, all ``n_boot`` at once per
-  group in ``applyInPandas``; a group's input is its distinct values, so a
-  group holding a third of all rows costs the same as a small one.
-- Groups with more distinct values use the Poisson bootstrap: each
-  ``(group, value, count)`` row draws ``n_boot`` Poisson(count) weights in a
-  vectorised Pandas UDF, and Spark sums the weighted resamples per
-  ``(group, replicate)``. The work is spread over all tasks.
+Each ``(group, value, count)`` row draws ``n_boot`` Poisson(count) weights in a
+vectorised Pandas UDF, and Spark sums the weighted resamples per ``(group,
+replicate)`` (the Poisson bootstrap). The work is spread over all tasks, and a
+group holding a third of all rows costs no more than its distinct values.
 
 Seeds derive from the seed and a hash of the group (and value), so a fixed
 seed gives the same bounds on every run and every partitioning.
@@ -30,13 +26,10 @@ from pyspark.sql import types as T
 
 from tidewater.functions.missing import missing
 
-MAX_DISTINCT = 1000
-
 
 def group_mean_ci(df: DataFrame, by: str | Sequence[str], value: str, *, n_boot: int = 1000,
                   seed: int = 42, level: float = 0.95, keep_null_keys: bool = False,
-                  count_col: str = "n_labelled", mean_col: str = "survival_rate",
-                  max_distinct: int = MAX_DISTINCT) -> DataFrame:
+                  count_col: str = "n_labelled", mean_col: str = "survival_rate") -> DataFrame:
     """Per group: count, mean of ``value`` and the bootstrap interval ``ci_low``, ``ci_high``."""
     keys = [by] if isinstance(by, str) else list(by)
     cond = ~missing(df, value)
@@ -48,32 +41,7 @@ def group_mean_ci(df: DataFrame, by: str | Sequence[str], value: str, *, n_boot:
               .agg(F.count(F.lit(1)).alias("_count")))
     ghash = F.xxhash64(*[F.col(k) for k in keys]) if keys else F.lit(0)
     counts = counts.withColumn("_group_hash", ghash)
-    sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_distinct")).select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_n_distinct")
-    tagged = counts.join(sizes, _null_safe_renamed(keys)).select(*keys, "_value", "_count", "_group_hash", "_n_distinct")
     low_q, high_q = (1 - level) / 2, 1 - (1 - level) / 2
-    key_fields = [df.schema[k] for k in keys]
-    out_schema = T.StructType(key_fields + [
-        T.StructField(count_col, T.LongType()), T.StructField(mean_col, T.DoubleType()),
-        T.StructField("ci_low", T.DoubleType()), T.StructField("ci_high", T.DoubleType())])
-
-    def exact(pdf: pd.DataFrame) -> pd.DataFrame:
-        values = pdf["_value"].to_numpy(dtype=float)
-        weights = pdf["_count"].to_numpy(dtype=np.int64)
-        order = np.argsort(values, kind="stable")
-        values, weights = values[order], weights[order]
-        n = int(weights.sum())
-        rng = np.random.default_rng([seed, int(pdf["_group_hash"].iloc[0]) & 0x7FFFFFFFFFFFFFFF])
-        draws = rng.multinomial(n, weights / n, size=n_boot)
-        means = draws @ values / n
-        lo, hi = np.percentile(means, [100 * low_q, 100 * high_q])
-        row = {k: [pdf[k].iloc[0]] for k in keys}
-        row.update({count_col: [n], mean_col: [float(weights @ values / n)],
-                    "ci_low": [float(lo)], "ci_high": [float(hi)]})
-        return pd.DataFrame(row)
-
-    small = (tagged.where(F.col("_n_distinct") <= max_distinct).groupBy(*keys)
-             .applyInPandas(exact, schema=out_schema))
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def poisson_weights(c: pd.Series, g: pd.Series, vh: pd.Series) -> pd.Series:
@@ -83,20 +51,18 @@ def group_mean_ci(df: DataFrame, by: str | Sequence[str], value: str, *, n_boot:
             out.append(rng.poisson(float(ci), size=n_boot).astype(np.int64))
         return pd.Series(out)
 
-    big_rows = tagged.where(F.col("_n_distinct") > max_distinct)
-    weighted = big_rows.select(*keys, "_value", "_count", F.posexplode(
+    weighted = counts.select(*keys, "_value", "_count", F.posexplode(
         poisson_weights(F.col("_count"), F.col("_group_hash"), F.xxhash64("_value"))).alias("_rep", "_weight"))
     per_rep = (weighted.groupBy(*keys, "_rep")
                .agg(F.try_divide(F.sum(F.col("_weight") * F.col("_value")), F.sum("_weight")).alias("_mean")))
     bounds = per_rep.where(F.col("_mean").isNotNull()).groupBy(*keys).agg(
         F.percentile("_mean", F.array(F.lit(low_q), F.lit(high_q))).alias("_q"))
-    points = big_rows.groupBy(*keys).agg(
+    points = counts.groupBy(*keys).agg(
         F.sum("_count").alias(count_col), (F.sum(F.col("_count") * F.col("_value")) / F.sum("_count")).alias(mean_col))
     bounds = bounds.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_q")
-    big = points.join(bounds, _null_safe_renamed(keys)).select(
+    return points.join(bounds, _null_safe_renamed(keys)).select(
         *keys, F.col(count_col).cast("bigint").alias(count_col), mean_col,
         F.col("_q")[0].alias("ci_low"), F.col("_q")[1].alias("ci_high"))
-    return small.unionByName(big)
 
 
 def _null_safe_renamed(keys: Sequence[str]):

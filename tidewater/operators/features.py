@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.quantile import exact_medians
 
-MAX_CATEGORIES = 10_000
-
 
 def _double_or_null(c: str):
     x = F.col(c).cast("double")
@@ -108,26 +106,24 @@ class NumericImputerModel(Model, _Cols, DefaultParamsReadable, DefaultParamsWrit
 
 # ---------------------------------------------------------------- category fill
 
-def category_frequencies(df: DataFrame, cols: list[str]) -> dict[str, list[tuple[str, int]]]:
-    """Per column, (value, count) of its non-NULL values, from one grouped scan."""
+def _category_counts(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(c, v, n) per column and non-NULL value, from one grouped scan."""
     pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])
-    rows = (df.select(F.inline(pairs)).where(F.col("v").isNotNull())
-            .groupBy("c", "v").agg(F.count(F.lit(1)).alias("n")))
-    got = rows.limit(MAX_CATEGORIES * len(cols) + 1).collect()
-    if len(got) > MAX_CATEGORIES * len(cols):
-        raise ValueError("too many distinct categories to encode")
-    out: dict[str, list[tuple[str, int]]] = {c: [] for c in cols}
-    for r in got:
-        out[r["c"]].append((r["v"], int(r["n"])))
-    return out
+    return df.select(F.inline(pairs)).where(F.col("v").isNotNull()).groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+
 
+def most_frequent(df: DataFrame, cols: list[str]) -> dict[str, str]:
+    """Most frequent value per column, found on the cluster; a tie goes to the smallest by code point."""
+    best = _category_counts(df, cols).groupBy("c").agg(F.min(F.struct((-F.col("n")).alias("n"), "v")).alias("best"))
+    return {r["c"]: r["best"]["v"] for r in best.collect()}
 
-def most_frequent(freqs: list[tuple[str, int]]) -> str | None:
-    """Most frequent value; a tie goes to the smallest by code point."""
-    if not freqs:
-        return None
-    top = max(n for _, n in freqs)
-    return min(v for v, n in freqs if n == top)
+
+def categories(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    """Sorted distinct non-NULL values per column: the encoder's own state, so they come to the driver."""
+    out: dict[str, list[str]] = {c: [] for c in cols}
+    for r in _category_counts(df, cols).select("c", "v").collect():
+        out[r["c"]].append(r["v"])
+    return {c: sorted(v) for c, v in out.items()}
 
 
 class MostFrequentImputer(Estimator, _Cols, DefaultParamsReadable, DefaultParamsWritable):
@@ -140,9 +136,8 @@ class MostFrequentImputer(Estimator, _Cols, DefaultParamsReadable, DefaultParams
 
     def _fit(self, df: DataFrame) -> "MostFrequentImputerModel":
         cols = self.getInputCols()
-        freqs = category_frequencies(df, cols)
-        fills = {c: most_frequent(freqs[c]) for c in cols}
-        empty = [c for c in cols if fills[c] is None]
+        fills = most_frequent(df, cols)
+        empty = [c for c in cols if c not in fills]
         if empty:
             raise ValueError(f"no value to learn a fill from in column(s): {', '.join(empty)}")
         return MostFrequentImputerModel(inputCols=cols, outputCols=[o for _, o in self._pairs()],
@@ -223,8 +218,8 @@ class IndicatorEncoder(Estimator, _Cols, DefaultParamsReadable, DefaultParamsWri
 
     def _fit(self, df: DataFrame) -> "IndicatorEncoderModel":
         cols = self.getInputCols()
-        freqs = category_frequencies(df, cols)
-        cats = [sorted(v for v, _ in freqs[c]) for c in cols]
+        found = categories(df, cols)
+        cats = [found[c] for c in cols]
         empty = [c for c, k in zip(cols, cats) if not k]
         if empty:
             raise ValueError(f"no category to encode in column(s): {', '.join(empty)}")
@@ -245,9 +240,9 @@ class IndicatorEncoderModel(Model, _Cols, DefaultParamsReadable, DefaultParamsWr
         out = {}
         for (c, o), cats in zip(self._pairs(), self.getOrDefault(self.categories)):
             v = F.col(c).cast("string")
-            known = v.isin(list(cats))
-            encoded = F.array(*[(v == F.lit(k)).cast("int") for k in cats])
-            out[o] = F.when(known, encoded).otherwise(F.raise_error(
+            slot = F.array_position(F.array(*[F.lit(k) for k in cats]), v)
+            encoded = F.transform(F.sequence(F.lit(1), F.lit(len(cats))), lambda i: (i == slot).cast("int"))
+            out[o] = F.when(slot > 0, encoded).otherwise(F.raise_error(
                 F.concat(F.lit(f"column {c}: category never seen in training: "),
                          F.coalesce(v, F.lit("NULL"))))).cast("array<int>")
         return _replace(df, out)

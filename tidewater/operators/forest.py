@@ -28,7 +28,6 @@ from tidewater.operators.features import (FeatureAssembler, IndicatorEncoder, Mo
                                           NumericImputer, RangeScaler)
 
 ROWS_PER_TRAINING_PARTITION = 25_000
-MAX_TRAINING_PARTITIONS = 20_000
 MAX_DEPTH = 30          # the deepest tree MLlib allows: growth is limited by purity only
 MAX_BINS = 256
 
@@ -72,7 +71,7 @@ def preparation_pipeline(spec: FeatureSpec, features_col: str = "features",
 
 def training_layout(df: DataFrame, key: str, n_rows: int) -> DataFrame:
     """Deterministic layout: hash partitions by key, count set by the row count."""
-    n_parts = max(1, min(MAX_TRAINING_PARTITIONS, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION)))
+    n_parts = max(1, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
     return df.repartition(n_parts, key).sortWithinPartitions(key)
 
 

@@ -38,7 +38,7 @@ class _Target:
 def order_statistics(df: DataFrame, wanted: Sequence[tuple[str, int, float, float]]) -> list[float]:
     """Exact values of ranks: each item is (column, 1-based rank, least, greatest).
 
-    Columns are read as double with NaN and NULL ignored; least and greatest
+    Columns are read as double with NaN, infinities and NULL ignored; least and greatest
     are the column's non-missing extremes.
     """
     targets = [_Target(c, k, float(lo), float(hi)) for c, k, lo, hi in wanted]
@@ -53,7 +53,9 @@ def order_statistics(df: DataFrame, wanted: Sequence[tuple[str, int, float, floa
         for i in active:
             t = targets[i]
             x = _value(t.col)
-            b = F.least(F.floor((x - F.lit(t.lo)) / F.lit(t.hi - t.lo) * N_BUCKETS), F.lit(N_BUCKETS - 1))
+            # Halves, so that the width of a range never overflows.
+            share = (x / 2 - F.lit(t.lo / 2)) / F.lit(t.hi / 2 - t.lo / 2)
+            b = F.least(F.floor(share * N_BUCKETS), F.lit(N_BUCKETS - 1))
             inside = (x >= F.lit(t.lo)) & (x <= F.lit(t.hi))
             entries.append(F.when(inside, F.struct(F.lit(i).alias("t"), b.cast("int").alias("b"),
                                                    x.alias("x"))))
@@ -95,42 +97,38 @@ def order_statistics(df: DataFrame, wanted: Sequence[tuple[str, int, float, floa
     return [t.value for t in targets]
 
 
-def kth_smallest(values: DataFrame, col: str, k: int, lo: float, hi: float) -> float:
-    """The ``k``-th smallest (1-based) non-missing value of ``col``."""
-    return order_statistics(values, [(col, k, lo, hi)])[0]
-
-
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Exact median of each column over its non-missing values.
 
     NULL and NaN are ignored; an even count averages the middle pair. A
-    column without values gets None.
+    column without values gets None. Infinities are counted apart, since no
+    bucket can split a range that holds one; a middle pair of both gives NaN.
     """
     stats = df.agg(*[
         expr for i, c in enumerate(columns) for expr in (
             F.count(_value(c)).alias(f"n{i}"),
             F.min(_value(c)).alias(f"lo{i}"),
             F.max(_value(c)).alias(f"hi{i}"),
+            F.count_if(F.col(c).cast("double") == float("-inf")).alias(f"low{i}"),
+            F.count_if(F.col(c).cast("double") == float("inf")).alias(f"high{i}"),
         )
     ]).first()
-    wanted, owner = [], []
+    wanted, places = [], []
+    found: dict[str, list[float]] = {c: [] for c in columns}
     for i, c in enumerate(columns):
-        m = stats[f"n{i}"]
-        if not m:
-            continue
-        ranks = [(m + 1) // 2] if m % 2 else [m // 2, m // 2 + 1]
-        for r in ranks:
-            wanted.append((c, r, stats[f"lo{i}"], stats[f"hi{i}"]))
-            owner.append(c)
-    picked = order_statistics(df, wanted) if wanted else []
-    result: dict[str, float | None] = {c: None for c in columns}
-    for c in columns:
-        vals = [v for o, v in zip(owner, picked) if o == c]
-        if vals:
-            result[c] = sum(vals) / len(vals)
-    return result
+        n, low, high = stats[f"n{i}"], stats[f"low{i}"], stats[f"high{i}"]
+        m = n + low + high
+        for r in sorted({(m + 1) // 2, m // 2 + 1}) if m else []:
+            if low < r <= low + n:
+                wanted.append((c, r - low, stats[f"lo{i}"], stats[f"hi{i}"]))
+                places.append((c, len(found[c])))
+            found[c].append(float("-inf") if r <= low else float("inf"))
+    for (c, at), value in zip(places, order_statistics(df, wanted) if wanted else []):
+        found[c][at] = value
+    return {c: sum(v) / len(v) if v else None for c, v in found.items()}
 
 
 def _value(c: str):
+    """The column as double, without NaN and infinities."""
     col = F.col(c).cast("double")
-    return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
+    return F.when(F.abs(col) < float("inf"), col)

@@ -10,8 +10,6 @@ Finding the cut-off needs no global sort and no single-task window: distinct
 hashes are counted per hash prefix (at most 4,096 groups, pre-aggregated on
 the map side), the prefix holding the cut-off is refined the same way until
 it holds few keys, and only that small bucket is brought to the driver.
-Distinct keys have distinct hashes, so distinct hashes count distinct keys;
-deeper levels filter on the prefix before deduplicating.
 """
 
 from __future__ import annotations
@@ -38,14 +36,14 @@ def test_size(n: int, test_fraction: float) -> int:
 
 def cutoff_hash(df: DataFrame, key: str, test_fraction: float = 0.1, seed: int = 42) -> str | None:
     """The largest hash on the test side, or None when the test side is empty."""
-    base = df.select(F.col(key).alias("k")).where(F.col("k").isNotNull()).withColumn("h", key_hash("k", seed))
+    # Ids are made distinct before hashing: they are shorter than their hashes.
+    base = df.select(F.col(key).alias("k")).where(F.col("k").isNotNull()).distinct().withColumn("h", key_hash("k", seed))
     prefix = ""
     target = None
     while True:
         width = len(prefix) + PREFIX_STEP
         scope = base.where(F.col("h").startswith(prefix)) if prefix else base
-        counts = (scope.select("h").distinct()
-                  .groupBy(F.substring("h", 1, width).alias("p")).count().collect())
+        counts = (scope.groupBy(F.substring("h", 1, width).alias("p")).count().collect())
         counts = sorted((r["p"], r["count"]) for r in counts)
         if target is None:
             total = sum(n for _, n in counts)
@@ -60,7 +58,7 @@ def cutoff_hash(df: DataFrame, key: str, test_fraction: float = 0.1, seed: int =
         target -= seen
         prefix = p
         if n <= FINAL_BUCKET_LIMIT or width >= 32:
-            rows = base.where(F.col("h").startswith(prefix)).select("h").distinct().collect()
+            rows = base.where(F.col("h").startswith(prefix)).select("h").collect()
             return sorted(r["h"] for r in rows)[target - 1]
 
 

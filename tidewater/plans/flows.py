@@ -25,7 +25,7 @@ from tidewater.plans.model import evaluate, fit_survival_model, metrics_frame, M
 from tidewater.plans.profiles import N_BOOT, PASSENGER_COLUMNS
 from tidewater.plans.quality import data_quality_checks
 from tidewater.session import fresh_dir
-from tidewater.sources.csv import write_csv_folder
+from tidewater.sources.csv import read_csv_folder, write_csv_folder
 
 
 def _save_report(df: DataFrame, run_dir: str, name: str) -> None:
@@ -72,6 +72,17 @@ def train_test_csv_export(spark: SparkSession, folder: str) -> DataFrame:
                                  "side STRING, n_rows BIGINT")
 
 
+def csv_split_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported CSV folders read back by their headers, number types inferred, as one table."""
+    out_dir = fresh_dir(spark, "train-test-csv")
+    text = ["name", "sex", "ticket", "cabin", "embarked"]
+    paths = export_sides(labelled_sides(spark, folder), out_dir)
+    types = {f.name: f.dataType for f in passengers(spark, folder).schema}
+    back = [read_csv_folder(spark, path, text_columns=text, multi_line=True).withColumn("side", F.lit(side)) for side, path in paths.items()]
+    rows = back[0].unionByName(back[1])
+    return rows.select(KEY, "side", *[F.col(c).cast(types[c]).alias(c) for c in PASSENGER_COLUMNS if c != KEY])
+
+
 def notebook_explore_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the labelled passengers, export the split as CSV, fit the forest
     on train and score both sides."""

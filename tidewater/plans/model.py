@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.forest import fit_forest_model, score, tree_summary
+from tidewater.operators.forest import FeatureSpec, fit_forest_model, score, tree_summary
 from tidewater.operators.metrics import accuracy, confusion_matrix, metric_rows
 from tidewater.plans.common import (CATEGORICAL, KEY, LABEL, NUMERIC, labelled_sides, persisted,
                                     test_of, train_of, unlabelled_once)
@@ -85,7 +85,7 @@ def forest_model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_survival_model(sided)
     path = save_model(model, fresh_dir(spark, "survival-model"))
     fresh = spark.newSession()
-    loaded = PipelineModel.load(path)
+    loaded = PipelineModel.read().session(fresh).load(path)
     reloaded_scores = fresh_dir(spark, "reloaded-scores")
     score(loaded, test_of(sided_model_rows(fresh, folder)), [KEY]).write.parquet(reloaded_scores)
     before = score(model, test_of(sided), [KEY])
@@ -172,3 +172,35 @@ def evaluate(model: PipelineModel, sided: DataFrame, key: str = KEY,
 
 def metrics_frame(spark: SparkSession, rows: list[tuple[str, float | None]]) -> DataFrame:
     return spark.createDataFrame(rows, "metric STRING, value DOUBLE")
+
+
+def _accuracy_by_features(spark: SparkSession, folder: str, columns: list[str], name: str, spec: FeatureSpec, add) -> DataFrame:
+    """Both accuracies of the base model and of one with other features, on the same split."""
+    sided = persisted(add(labelled_sides(spark, folder, columns)))
+    rows = None
+    for feature_set, features in (("base", PASSENGER_FEATURES), (name, spec)):
+        model = fit_forest_model(train_of(sided), KEY, LABEL, features, n_trees=N_TREES, seed=SEED)
+        scored = score(model, sided, [KEY, LABEL, "side"]).where(F.col(LABEL).isNotNull())
+        hit = (F.col(LABEL) == F.col("prediction")).cast("double")
+        found = scored.groupBy("side").agg(F.count(F.lit(1)).alias("n_labelled"), F.avg(hit).alias("accuracy"))
+        found = found.select(F.lit(feature_set).alias("feature_set"), "side", "n_labelled", "accuracy")
+        rows = found if rows is None else rows.unionByName(found)
+    return rows
+
+
+def described_features_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracies with mean-filled numbers and a cabin flag, next to the base model's."""
+    spec = FeatureSpec([*NUMERIC, "has_cabin"], CATEGORICAL, numeric_fill="mean")
+    return _accuracy_by_features(spark, folder, [*MODEL_COLUMNS, "cabin"], "described", spec,
+                                 lambda rows: rows.withColumn("has_cabin", F.col("cabin").isNotNull().cast("double")))
+
+
+def family_size_feature_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracies with family size and ticket group size added, next to the base model's."""
+    def with_groups(rows: DataFrame) -> DataFrame:
+        groups = rows.where(F.col("ticket").isNotNull()).groupBy("ticket").agg(F.count(F.lit(1)).cast("double").alias("ticket_group"))
+        return rows.join(groups, "ticket", "left").fillna({"ticket_group": 1.0}).withColumn(
+            "family_size", (F.col("sibsp") + F.col("parch") + 1).cast("double"))
+
+    spec = FeatureSpec([*NUMERIC, "family_size", "ticket_group"], CATEGORICAL)
+    return _accuracy_by_features(spark, folder, [*MODEL_COLUMNS, "ticket", "sibsp", "parch"], "family", spec, with_groups)

@@ -119,7 +119,8 @@ MISSING_PROFILE_BY_SIDE_SQL = _by_side_sql()
 
 def missing_mask(spark: SparkSession, folder: str) -> DataFrame:
     """Per passenger, one never-NULL flag per column telling if it is missing."""
-    return table.missing_mask(labelled_once(spark, folder), KEY)
+    # Copies collapse as flags, which are far smaller than the rows they stand for.
+    return table.missing_mask(passengers(spark, folder), KEY).distinct()
 
 
 MISSING_MASK_SQL = "SELECT DISTINCT passenger_id, " + ", ".join(

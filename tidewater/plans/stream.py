@@ -2,7 +2,7 @@
 after the whole feed has been read.
 
 Each job starts a Structured Streaming query over the folder that holds the
-feed table (only the ``manifest_lines`` files), with its own checkpoint and
+feed table, with its own checkpoint and
 output under the shared checkpoint root, runs it until the feed is drained,
 and returns the result read from the durable output.
 """
@@ -16,13 +16,14 @@ from tidewater.plans.model import fit_survival_model, save_model, sided_model_ro
 from tidewater.session import fresh_dir
 from tidewater.streaming import manifest_stream as ms
 
-FEED_FILES = "manifest_lines.parquet"
+# A pattern, so that the table may be one file or a folder of part files.
+FEED_TABLE = "manifest_lines.parque[t]"
 
 
 def _run(spark: SparkSession, folder: str, running=(), model: PipelineModel | None = None) -> str:
     run_dir = fresh_dir(spark, "manifest-stream")
     out = f"{run_dir}/out"
-    ms.run_ingest(ms.feed_stream(spark, folder, FEED_FILES), out, f"{run_dir}/checkpoint",
+    ms.run_ingest(ms.feed_stream(spark, f"{folder.rstrip('/')}/{FEED_TABLE}"), out, f"{run_dir}/checkpoint",
                   running=running, model=model)
     return out
 
@@ -52,6 +53,11 @@ def stream_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return ms.arrivals(spark, _run(spark, folder, ["arrivals"]))
 
 
+def stream_late_file_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day, how many days late the files landing that day were."""
+    return ms.late_file_lag(spark, _run(spark, folder))
+
+
 def stream_score_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Survival scores of unlabelled records as their files land, with the
     model fitted on the labelled table's train side and loaded once before the

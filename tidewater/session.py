@@ -15,21 +15,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system that every executor and the
-    driver can reach. When the session has none (a local session without the
-    setting), a fresh local folder is made and recorded on the session, so
-    later calls in the same session agree.
+    driver can reach, so a session on a cluster without the setting is refused.
+    A local session gets a fresh local folder, recorded on the session so that
+    later calls agree.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidewater-checkpoints-")
         spark.conf.set(CHECKPOINT_KEY, root)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
@@ -43,12 +42,3 @@ def _join(root: str, name: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + name
     return os.path.join(root, name)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used by local file APIs."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path

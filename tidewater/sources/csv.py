@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.csvfields import MISSING_TOKENS
+from tidewater.functions.csvfields import INTEGER_PATTERN
 from tidewater.functions.missing import normalise_missing
 
 NULL_MARKER = "\u0000"
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "", "emptyValue": '""'}
+# Decimal numbers as Spark writes them, with an exponent for very large or small ones.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "", "emptyValue": '""',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv_folder(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -39,33 +42,44 @@ def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     normalise_missing(df).repartition(1).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType | str,
-                    na_values: Sequence[str] = (), multi_line: bool = True) -> DataFrame:
-    """Read a CSV folder with a header into ``schema``.
+def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
+                    na_values: Sequence[str] = (), multi_line: bool = False,
+                    text_columns: Sequence[str] = (), bad_values_col: str | None = None) -> DataFrame:
+    """Read a CSV folder with a header, its columns found by their header names.
 
-    Fields are read as text first; the missing tokens ``na_values`` (besides
-    the empty field) become NULL, then each column is cast to its type with
-    ``try_cast`` so a bad value becomes NULL instead of failing the read.
-    ``multi_line`` allows quoted line breaks; it reads each file in one task,
-    so turn it off for large files known to have none.
+    Fields are read as text; the tokens ``na_values`` (besides the empty field)
+    become NULL, then each column is cast to its type. Without a ``schema``
+    every column of the header is read, as bigint or double if all its values
+    are such numbers and as text otherwise or if named in ``text_columns``. A
+    value that doesn't parse becomes NULL; ``bad_values_col`` names an extra
+    column listing the columns where that happened. ``multi_line`` allows line
+    breaks inside quotes, at the price of one task per file.
     """
-    schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    # An unquoted empty field reads as the NULL marker and a quoted one ("")
-    # as an empty string, so NULL and '' survive a round trip.
     raw = (spark.read.options(header="true", escape='"', quote='"', nullValue=NULL_MARKER, emptyValue="",
-                              multiLine=str(multi_line).lower())
-           .schema(text_schema).csv(path))
+                              ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+                              multiLine=str(multi_line).lower()).csv(path))
     tokens = list(na_values)
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if tokens:
-            c = F.when(c.isin(tokens), F.lit(None).cast("string")).otherwise(c)
-        if not isinstance(f.dataType, T.StringType):
-            c = c.try_cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return raw.select(*cols)
-
-
-DEFAULT_NA_VALUES = MISSING_TOKENS
+    if tokens:
+        raw = raw.select(*[F.when(~F.coalesce(F.col(c).isin(tokens), F.lit(False)), F.col(c)).alias(c) for c in raw.columns])
+    if schema is None:
+        schema = _inferred(raw, text_columns)
+    elif isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    typed = {f.name: F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType)
+             for f in schema.fields}
+    out = [c.alias(name) for name, c in typed.items()]
+    if bad_values_col:
+        failed = [F.when(F.col(n).isNotNull() & c.isNull(), F.lit(n)) for n, c in typed.items()]
+        out.append(F.array_compact(F.array(*failed)).alias(bad_values_col))
+    return raw.select(*out)
+
+
+def _inferred(raw: DataFrame, text_columns: Sequence[str]) -> T.StructType:
+    """Column types from one pass over all values."""
+    free = [c for c in raw.columns if c not in set(text_columns)]
+    counts = raw.agg(F.lit(0).alias("_"), *[
+        F.count_if(F.col(c).isNotNull() & ~F.coalesce(F.col(c).rlike(pattern), F.lit(False))).alias(f"{kind}{i}")
+        for i, c in enumerate(free) for kind, pattern in (("int", INTEGER_PATTERN), ("dec", NUMBER_PATTERN))]).first()
+    kinds = {c: T.LongType() if not counts[f"int{i}"] else T.DoubleType() if not counts[f"dec{i}"] else T.StringType()
+             for i, c in enumerate(free)}
+    return T.StructType([T.StructField(c, kinds.get(c, T.StringType())) for c in raw.columns])

@@ -158,8 +158,8 @@ def file_report(lines: DataFrame) -> DataFrame:
                     F.coalesce("n_bad", F.lit(0)).cast("bigint").alias("n_bad")))
 
 
-def inferred_types(parsed: DataFrame) -> DataFrame:
-    """(column_name, inferred_type) per header name, as a CSV reader infers it.
+def inferred_types(parsed: DataFrame, header_table: DataFrame) -> DataFrame:
+    """(column_name, inferred_type) per name in a header, as a CSV reader infers it.
 
     Only records whose quotes close and whose field count matches the header
     count; every non-missing value of a column must be an integer for
@@ -174,4 +174,6 @@ def inferred_types(parsed: DataFrame) -> DataFrame:
         F.count_if(t.isNotNull() & ~is_decimal_text(t)).alias("non_dec"))
     kind = (F.when(F.col("n") == 0, F.lit("double")).when(F.col("non_int") == 0, F.lit("bigint"))
             .when(F.col("non_dec") == 0, F.lit("double")).otherwise(F.lit("string")))
-    return stats.select(F.col("name").alias("column_name"), kind.alias("inferred_type"))
+    names = header_table.select(F.explode("header").alias("name")).distinct()
+    return names.join(stats.select("name", kind.alias("kind")), "name", "left").select(
+        F.col("name").alias("column_name"), F.coalesce("kind", F.lit("double")).alias("inferred_type"))

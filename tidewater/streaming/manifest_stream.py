@@ -5,19 +5,21 @@ The feed is a folder where delivered line files land (Parquet files of
 ``(file_name, line_no, line, landed_at)``). A streaming query reads them in
 arrival order and hands each micro-batch to :class:`IngestBatch`, which:
 
-1. drops repeat deliveries: a file's lines are kept only from its first
-   landing, looked up in the durable file registry written by earlier batches;
-2. parses the records with the batch parser, taking a header from the
-   registry when the header line landed in an earlier batch;
-3. writes typed rows, quarantined records, newly seen files and any
-   requested running aggregates (as per-batch deltas) to folders keyed by
-   the batch id.
-
-Every write replaces exactly its batch's folder, and the query's checkpoint
-records which batches are committed. A batch that is re-run after a crash or
-a stop therefore replaces its own earlier output: nothing is lost or counted
-twice, whatever the batch boundaries. Running totals are the sum of the
-deltas of committed batches.
+1. drops record lines that an earlier batch already took, so repeat deliveries
+   add nothing;
+2. parses the records whose file's header is known, now or from an earlier
+   batch; the others wait in a table of their own, and are parsed in the batch
+   that brings their header;
+3. writes typed rows, quarantined and waiting records, arrivals of files and any
+   requested running aggregates (as per-batch deltas) to folders keyed by the
+   batch id, and last a mark that the batch is complete.
+
+Nothing depends on the order in which lines arrive: a file's first landing is
+the least over all its deliveries, taken when results are read. Every write
+replaces exactly its batch's folder, and the query's checkpoint records which
+batches are committed. A batch that is re-run after a crash or a stop therefore
+replaces its own earlier output, and results leave out batches without a mark:
+nothing is lost or counted twice, whatever the batch boundaries.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ TYPED = "passengers"
 QUARANTINE = "quarantine"
 FILES = "files"
 SCORES = "scores"
+WAITING = "waiting"
+DONE = "done"
+LINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, first_landed_at TIMESTAMP"
 FILES_SCHEMA = "file_name STRING, first_landed_at TIMESTAMP, header ARRAY<STRING>"
 MISSING_COLUMNS = list(manifest.TYPED_ORDER)
 
@@ -84,16 +89,7 @@ def _file_checks_delta(good: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _arrivals_delta(good: DataFrame, files: DataFrame) -> DataFrame:
-    per_file = good.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_good"))
-    name = F.col("file_name")
-    late = F.to_date("first_landed_at") > manifest.batch_day(name)
-    rows = files.join(per_file, "file_name", "left").select(
-        manifest.batch_day(name).alias("batch_day"), manifest.file_kind(name).alias("kind"),
-        F.col("is_new"), late.alias("late"), F.coalesce("n_good", F.lit(0)).alias("n_good"))
-    return rows.groupBy("batch_day", "kind").agg(
-        F.count_if("is_new").alias("n_files"), F.count_if(F.col("is_new") & F.col("late")).alias("n_late_files"),
-        F.sum("n_good").alias("n_good_records"),
-        F.sum(F.when(F.col("late"), F.col("n_good")).otherwise(0)).alias("n_late_records"))
+    return good.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_good"))
 
 
 RUNNING = {
@@ -124,45 +120,58 @@ class IngestBatch:
 
     def _process(self, spark: SparkSession, lines: DataFrame, batch_id: int) -> None:
         out = self.out_dir
-        earlier = (spark.read.schema(FILES_SCHEMA + ", batch_id INT").parquet(f"{out}/{FILES}")
-                   .where(F.col("batch_id") < batch_id).drop("batch_id"))
-        arrived = lines.groupBy("file_name").agg(F.min("landed_at").alias("batch_first"))
-        known = earlier.select("file_name", F.col("first_landed_at").alias("known_first"),
-                               F.col("header").alias("known_header"))
-        files = (arrived.join(known, "file_name", "left")
-                 .select("file_name", F.coalesce("known_first", "batch_first").alias("first_landed_at"),
-                         F.col("known_first").isNull().alias("is_new"), "known_header")).persist()
+        once = manifest.distinct_lines(lines).persist()
+        files = (once.groupBy("file_name").agg(F.min("first_landed_at").alias("first_landed_at"))
+                 .join(manifest.headers(once), "file_name", "left")
+                 .join(_files(spark, out, batch_id).select("file_name", F.col("header").alias("known")), "file_name", "left")).persist()
+        header_table = files.select("file_name", F.coalesce("known", "header").alias("header"))
+        taken = [_table(spark, out, t, "file_name STRING, line_no BIGINT", batch_id).select("file_name", "line_no")
+                 for t in (TYPED, QUARANTINE, WAITING)]
+        seen = taken[0].union(taken[1]).union(taken[2]).join(files.select("file_name"), "file_name", "left_semi")
+        fresh = once.where("line_no > 1").join(seen, ["file_name", "line_no"], "left_anti")
+        freed = _table(spark, out, WAITING, LINE_SCHEMA, batch_id).drop("batch_id").join(
+            files.where("known IS NULL AND header IS NOT NULL"), "file_name", "left_semi")
+        records = fresh.unionByName(freed)
+        ready = records.join(header_table.where("header IS NOT NULL"), "file_name", "left_semi")
+        parsed = manifest.parsed_records(ready, header_table).persist()
         try:
-            kept = (lines.join(files.select("file_name", "first_landed_at"), "file_name")
-                    .where(F.col("landed_at") == F.col("first_landed_at")).drop("first_landed_at"))
-            once = manifest.distinct_lines(kept)
-            here = manifest.headers(once)
-            header_table = (files.join(here, "file_name", "left")
-                            .select("file_name", F.coalesce("header", "known_header").alias("header")))
-            parsed = manifest.parsed_records(once, header_table).persist()
-            try:
-                good = manifest.good_records(parsed)
-                _write(good, out, TYPED, batch_id)
-                _write(manifest.quarantine(parsed), out, QUARANTINE, batch_id)
-                _write(files.where("is_new").join(header_table, "file_name", "left")
-                       .select("file_name", "first_landed_at", "header"), out, FILES, batch_id)
-                typed = spark.read.schema(manifest.TYPED_SCHEMA).parquet(_batch_path(out, TYPED, batch_id))
-                for name in self.running:
-                    _write(RUNNING[name](typed, files), out, name, batch_id)
-                if self.model is not None:
-                    unlabelled = typed.where(F.col("file_name").endswith("-unlabelled.csv"))
-                    _write(score(self.model, unlabelled, ["file_name", "line_no", "passenger_id"]),
-                           out, SCORES, batch_id)
-            finally:
-                parsed.unpersist()
+            _write(manifest.good_records(parsed), out, TYPED, batch_id)
+            _write(manifest.quarantine(parsed), out, QUARANTINE, batch_id)
+            _write(fresh.join(header_table.where("header IS NULL"), "file_name", "left_semi"), out, WAITING, batch_id)
+            _write(files.drop("known"), out, FILES, batch_id)
+            typed = spark.read.schema(manifest.TYPED_SCHEMA).parquet(_batch_path(out, TYPED, batch_id))
+            for name in self.running:
+                _write(RUNNING[name](typed, files), out, name, batch_id)
+            if self.model is not None:
+                unlabelled = typed.where(F.col("file_name").endswith("-unlabelled.csv"))
+                _write(score(self.model, unlabelled, ["file_name", "line_no", "passenger_id"]),
+                       out, SCORES, batch_id)
+            _write(spark.range(1), out, DONE, batch_id)
         finally:
-            files.unpersist()
+            for kept in (parsed, files, once):
+                kept.unpersist()
+
+
+def _table(spark: SparkSession, out_dir: str, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """A written table, from batches before ``before`` or else from all complete ones."""
+    rows = spark.read.schema(schema + ", batch_id INT").parquet(f"{out_dir}/{table}")
+    if before is not None:
+        return rows.where(F.col("batch_id") < before)
+    done = spark.read.schema("id BIGINT, batch_id INT").parquet(f"{out_dir}/{DONE}").select("batch_id").distinct()
+    return rows.join(done, "batch_id", "left_semi")
+
+
+def _files(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """Every file that arrived, with its earliest landing and its header if that arrived."""
+    return _table(spark, out_dir, FILES, FILES_SCHEMA, before).groupBy("file_name").agg(
+        F.min("first_landed_at").alias("first_landed_at"), F.max("header").alias("header"))
 
 
 def prepare_output(spark: SparkSession, out_dir: str) -> None:
-    """Create the empty file registry so the first batch can read it."""
-    path = f"{out_dir}/{FILES}/batch_id=-1"
-    spark.createDataFrame([], FILES_SCHEMA).write.mode("ignore").parquet(path)
+    """Create the tables that the first batch looks at, without rows."""
+    for table, schema in ((FILES, FILES_SCHEMA), (TYPED, manifest.TYPED_SCHEMA), (WAITING, LINE_SCHEMA),
+                          (QUARANTINE, manifest.QUARANTINE_SCHEMA), (DONE, "id BIGINT")):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(_batch_path(out_dir, table, -1))
 
 
 def run_ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -185,44 +194,60 @@ def run_ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str,
 def typed_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The typed table appended by the stream, in the batch-ingest columns."""
     cols = ["file_name", "line_no", *manifest.TYPED_ORDER]
-    return spark.read.parquet(f"{out_dir}/{TYPED}").select(*cols)
+    return _table(spark, out_dir, TYPED, manifest.TYPED_SCHEMA).select(*cols)
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/{QUARANTINE}").select(
+    """Malformed records, among them those whose file never brought a header."""
+    files = _files(spark, out_dir)
+    waiting = _table(spark, out_dir, WAITING, LINE_SCHEMA).drop("batch_id").join(
+        files.where("header IS NOT NULL"), "file_name", "left_anti")
+    headless = manifest.quarantine(manifest.parsed_records(waiting, files.select("file_name", "header")))
+    rows = _table(spark, out_dir, QUARANTINE, manifest.QUARANTINE_SCHEMA).drop("batch_id").unionByName(headless)
+    return rows.drop("first_landed_at").join(files, "file_name").select(
         "file_name", "line_no", "line", "reason", "first_landed_at")
 
 
 def class_survival(spark: SparkSession, out_dir: str) -> DataFrame:
-    d = spark.read.parquet(f"{out_dir}/class_survival")
+    d = _table(spark, out_dir, "class_survival", "pclass INT, n_records BIGINT, n_labelled BIGINT, n_survived BIGINT")
     s = d.groupBy("pclass").agg(F.sum("n_records").alias("n_records"), F.sum("n_labelled").alias("n_labelled"),
                                 F.sum("n_survived").alias("n_survived"))
-    return s.select(F.col("pclass").cast("int"), F.col("n_records").cast("bigint"),
-                    F.col("n_labelled").cast("bigint"),
+    return s.select("pclass", "n_records", "n_labelled",
                     F.try_divide(F.col("n_survived").cast("double"), F.col("n_labelled")).alias("survival_rate"))
 
 
 def missing_profile(spark: SparkSession, out_dir: str) -> DataFrame:
-    d = spark.read.parquet(f"{out_dir}/missing_profile")
-    return d.groupBy("column_name").agg(F.sum("n_records").cast("bigint").alias("n_records"),
-                                        F.sum("n_missing").cast("bigint").alias("n_missing"))
+    d = _table(spark, out_dir, "missing_profile", "column_name STRING, n_missing BIGINT, n_records BIGINT")
+    return d.groupBy("column_name").agg(F.sum("n_records").alias("n_records"), F.sum("n_missing").alias("n_missing"))
 
 
 def file_checks(spark: SparkSession, out_dir: str) -> DataFrame:
-    d = spark.read.parquet(f"{out_dir}/file_checks")
-    s = d.groupBy("file_name").agg(*[F.sum(c).cast("bigint").alias(c) for c in
-                                     ("n_records", "n_bad_names", "n_missing_survived", "n_missing_age")])
+    counts = ("n_records", "n_bad_names", "n_missing_survived", "n_missing_age")
+    d = _table(spark, out_dir, "file_checks", "file_name STRING, " + ", ".join(f"{c} BIGINT" for c in counts))
+    s = d.groupBy("file_name").agg(*[F.sum(c).alias(c) for c in counts])
     labelled = manifest.file_kind(F.col("file_name")) != "unlabelled"
     return s.select("file_name", "n_records", "n_bad_names",
                     F.when(labelled, F.col("n_missing_survived")).alias("n_missing_survived"), "n_missing_age")
 
 
 def arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
-    d = spark.read.parquet(f"{out_dir}/arrivals")
-    return d.groupBy("batch_day", "kind").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("n_files", "n_late_files", "n_good_records", "n_late_records")])
+    """Files and good records per batch day and kind; a file's lateness follows from its earliest landing."""
+    good = _table(spark, out_dir, "arrivals", "file_name STRING, n_good BIGINT").groupBy("file_name").agg(F.sum("n_good").alias("n_good"))
+    name = F.col("file_name")
+    rows = _files(spark, out_dir).join(good, "file_name", "left").select(
+        manifest.batch_day(name).alias("batch_day"), manifest.file_kind(name).alias("kind"),
+        (F.to_date("first_landed_at") > manifest.batch_day(name)).alias("late"), F.coalesce("n_good", F.lit(0)).alias("n_good"))
+    return rows.groupBy("batch_day", "kind").agg(
+        F.count(F.lit(1)).alias("n_files"), F.count_if("late").alias("n_late_files"), F.sum("n_good").alias("n_good_records"),
+        F.sum(F.when(F.col("late"), F.col("n_good")).otherwise(0)).alias("n_late_records"))
+
+
+def late_file_lag(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Files per landing day and days between their batch day and that day."""
+    day = F.to_date("first_landed_at")
+    rows = _files(spark, out_dir).select(day.alias("landing_day"), F.datediff(day, manifest.batch_day(F.col("file_name"))).alias("days_late"))
+    return rows.groupBy("landing_day", "days_late").agg(F.count(F.lit(1)).alias("n_files"))
 
 
 def scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/{SCORES}").select("file_name", "line_no", "passenger_id",
-                                                            "probability", "prediction")
+    return _table(spark, out_dir, SCORES, "file_name STRING, line_no BIGINT, passenger_id BIGINT, probability DOUBLE, prediction INT").drop("batch_id")
