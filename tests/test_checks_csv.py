@@ -49,3 +49,10 @@ def test_preview_once_with_a_hot_smallest_key(spark):
         [(1, "a"), (2, "r2"), (3, "r3"), (4, "r4"), (5, "r5")]
     assert preview_once(df.where("k > 600"), "k", 5).count() == 1
     assert preview_once(df.where("k < 0"), "k", 5).count() == 0
+
+
+def test_smallest_keys_are_exact_beyond_double_precision(spark):
+    from tidewater.operators.table import smallest_keys
+
+    df = spark.createDataFrame([(2**53 + 1,), (None,), (2**53 + 2,), (2**53 + 1,)], "k long")
+    assert smallest_keys(df, "k", 5) == [2**53 + 1, 2**53 + 2]

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,24 +63,17 @@ def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
 def smallest_keys(df: DataFrame, key: str, n: int) -> list:
     """The ``n`` smallest distinct non-NULL keys, exactly, without a shuffle of the table.
 
-    Each task keeps the ``n`` smallest distinct keys of its partition (copies
-    of a key collapse inside the task), so at most ``n`` rows per task reach
-    the final deduplicating, take-ordered merge.
+    Each key is the least one above the last found, so every task sends one
+    value, and the filter lets the scan skip files by their key statistics.
     """
-    dtype = df.schema[key].dataType.simpleString()
-
-    def keep_smallest(batches):
-        best = None
-        for pdf in batches:
-            vals = pdf[key].dropna().unique()
-            best = vals if best is None else np.union1d(best, vals)
-            best = np.sort(best)[:n]
-        if best is not None and len(best):
-            yield pd.DataFrame({key: best})
-
-    rows = (df.select(key).mapInPandas(keep_smallest, schema=f"`{key}` {dtype}")
-            .distinct().orderBy(key).limit(n).collect())
-    return [r[0] for r in rows]
+    found: list = []
+    while len(found) < n:
+        rest = df.where(F.col(key) > F.lit(found[-1])) if found else df
+        least = rest.agg(F.min(key)).first()[0]
+        if least is None:
+            break
+        found.append(least)
+    return found
 
 
 def preview_once(df: DataFrame, key: str, n: int = 5) -> DataFrame:
