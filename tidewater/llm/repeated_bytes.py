@@ -16,9 +16,15 @@ GRAM_BYTES = 24
 def suffix_ranks(text: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
     """Rank of the suffixes at ``starts`` in suffix order, compared over ``depth`` bytes.
 
-    Ranks over 1, 2, 4, ... bytes are doubled until two of them span the depth.
+    Each of them has ``depth`` bytes. Ranks over 8 bytes, read as one number,
+    are doubled until two of them span the depth.
     """
     ranks, length = text.astype(np.int64), 1
+    if depth >= 8:
+        padded, packed = np.append(text, np.zeros(7, np.uint8)), np.zeros(len(text), np.uint64)
+        for i in range(8):
+            packed = packed << np.uint64(8) | padded[i : i + len(text)]
+        ranks, length = np.unique(packed, return_inverse=True)[1], 8
     while 2 * length <= depth:
         after = np.zeros_like(ranks)
         after[:-length or None] = ranks[length:] + 1
