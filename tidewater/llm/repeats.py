@@ -105,7 +105,8 @@ def repeated_stretches(documents: DataFrame, units: Units, width: int, gram: int
     marks = marks.groupBy("key", "content").agg(F.collect_set(F.struct("from", "to")).alias("marks"))
 
     named = classes.select("key", "content", "copies", F.col("first.id").alias("first_id"), F.col("first.part").alias("first_part"), F.col("first.start").alias("first_start"))
-    judged = repeated.join(named, ["key", "content"]).join(marks, ["key", "content"], "left")
+    # Runs of a class copied very often meet in this one join, which adaptive execution can split.
+    judged = repeated.join(named.join(marks, ["key", "content"], "left"), ["key", "content"])
     whole = F.array(F.struct(F.lit(0).alias("from"), F.col("windows").alias("to")))
     stretch = F.explode(F.when(late, whole).otherwise(F.col("marks")))
     removed = judged.select("id", "part", "start", stretch.alias("at"))
