@@ -158,6 +158,7 @@ def near_duplicate_groups(
     groups = connected(links).withColumnRenamed("node", "id")
     joined = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_keys = joined.groupBy("key").agg((F.min("component") != F.max("component")).alias("open")).where("open").select("key")
+    open_keys = stored(open_keys, "open-buckets")  # read from a table, so that the join can split a large bucket
     rest = _candidates(dealt(joined.join(open_keys, "key"), payload), percent, all_pairs=True)
     groups = connected(links.union(_confirmed(rest, sets, percent))).withColumnRenamed("node", "id")
 

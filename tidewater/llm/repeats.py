@@ -69,8 +69,9 @@ def repeated_stretches(documents: DataFrame, units: Units, width: int, gram: int
     windows that ``mark`` finds when it compares classes that share an anchor.
     """
     found = stored(_document_runs(documents, units, width, gram), "runs")
-    again = found.groupBy("key").count().where("count > 1").select("key")
-    # Neither side has a bounded size, so none is broadcast.
+    # Neither side has a bounded size, so none is broadcast. Both are read from
+    # tables, so that adaptive execution can split an anchor that very many runs share.
+    again = stored(found.groupBy("key").count().where("count > 1").select("key"), "repeated-keys")
     repeated = stored(found.join(again.hint("merge"), "key"), "repeated-runs")
     classes = repeated.groupBy("key", "content").agg(F.count("*").alias("copies"), F.min(F.struct("id", "part", "start")).alias("first"), F.min("windows").alias("windows"))
     classes = stored(classes, "run-classes")
@@ -105,8 +106,8 @@ def repeated_stretches(documents: DataFrame, units: Units, width: int, gram: int
     marks = marks.groupBy("key", "content").agg(F.collect_set(F.struct("from", "to")).alias("marks"))
 
     named = classes.select("key", "content", "copies", F.col("first.id").alias("first_id"), F.col("first.part").alias("first_part"), F.col("first.start").alias("first_start"))
-    # Runs of a class copied very often meet in this one join, which adaptive execution can split.
-    judged = repeated.join(named.join(marks, ["key", "content"], "left"), ["key", "content"])
+    verdicts = stored(named.join(marks, ["key", "content"], "left"), "run-verdicts")
+    judged = repeated.join(verdicts, ["key", "content"])
     whole = F.array(F.struct(F.lit(0).alias("from"), F.col("windows").alias("to")))
     stretch = F.explode(F.when(late, whole).otherwise(F.col("marks")))
     removed = judged.select("id", "part", "start", stretch.alias("at"))

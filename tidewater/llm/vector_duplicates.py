@@ -114,6 +114,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id"
     counts = verified.groupBy(F.col("a").alias("vector_key")).agg(F.sum("links").alias("links"))
     results = placed.join(names, "component").join(counts, "vector_key", "left")
     results = results.select("vector_key", "component_id", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"))
+    results = stored(results, "class-links")  # read from a table, so that the join can split a vector with many copies
     out = found.select("id", "vector_key").join(results, "vector_key", "left")
     component = F.coalesce("component_id", "id")
     return out.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id")).withColumn(
