@@ -75,9 +75,9 @@ def repeated_stretches(documents: DataFrame, units: Units, width: int, gram: int
     repeated = stored(found.join(again.hint("merge"), "key"), "repeated-runs")
     classes = repeated.groupBy("key", "content").agg(F.count("*").alias("copies"), F.min(F.struct("id", "part", "start")).alias("first"), F.min("windows").alias("windows"))
     classes = stored(classes, "run-classes")
-    contested = classes.groupBy("key").agg(F.count("*").alias("count"), F.min("copies").alias("least")).where("count > 1")
+    contested = stored(classes.groupBy("key").count().where("count > 1"), "contested-keys")
 
-    needed = classes.join(contested.select("key", "count"), "key")
+    needed = classes.join(contested, "key")
     wanted = needed.groupBy("first.id", "first.part").agg(F.collect_list(F.struct("key", "content", "count", "first.start", "windows", "copies")).alias("runs"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
