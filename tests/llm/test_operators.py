@@ -180,6 +180,27 @@ def test_vector_links_equal_brute_force(spark):
     assert got[450].component_id == 0 and link_vectors(table.limit(0)).count() == 0
 
 
+def _links(spark, vectors):
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    return [r.n_links for r in link_vectors(table).orderBy("vec_id").collect()]
+
+
+@pytest.mark.parametrize("spread", [0.5, 0.2])
+def test_vectors_in_a_narrow_cone_keep_their_links(spark, spread):
+    draw = np.random.default_rng(4)
+    vectors = 1 + draw.normal(size=(300, 32)) * spread
+    vectors = np.concatenate([vectors, vectors[:100] + draw.normal(size=(100, 32)) * 0.05])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    assert links.sum() >= 200 and _links(spark, [[1.0, 2.0, 3.0], *vectors.tolist()]) == [0, *links.tolist()]
+
+
+@pytest.mark.parametrize("distinct", [1, 2, 3, 7])
+def test_few_distinct_vectors_keep_their_links(spark, distinct):
+    vectors = [[1.0, 0.01 * i, 0.0] for i in range(distinct)]
+    assert _links(spark, [*vectors, vectors[0]]) == [distinct] * (distinct + 1)
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeated_bytes_equal_brute_force(documents, empty, keep_first):
     rows = sorted((r.doc_id, (r.text or "").encode()) for r in documents.where("doc_id IS NOT NULL").distinct().collect())

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from tidewater.llm.groups import connected, dealt, local_roots, pairs_within, shared_buckets, whole_groups
 from tidewater.llm.storage import stored
 
-#: Vectors that pivots are drawn from, and how many are drawn at most.
+#: Distinct vectors that pivots are drawn from, and how many are drawn at most.
 SAMPLE_ROWS, PIVOTS = 4096, 1024
 #: Nearest pivots that describe a vector.
 NEAREST = 8
-#: Pivots closer than this say the same about a vector; one of them is enough.
-PIVOT_COSINE = 0.7
+#: Share of the pairs at the least cosine that must share two pivots, or fewer pivots are used.
+MEETING = 0.999
 
 
 def unit(vector) -> np.ndarray | None:
@@ -39,13 +39,49 @@ def unit(vector) -> np.ndarray | None:
     return values / np.linalg.norm(values)
 
 
-def choose_pivots(sample: list[np.ndarray]) -> np.ndarray:
-    """Reference points from a sample, none close to another, so that copies don't crowd out the rest."""
-    chosen: list[np.ndarray] = []
-    for vector in sample:
-        if len(vector) == len(sample[0]) and len(chosen) < PIVOTS and (not chosen or (np.array(chosen) @ vector).max() < PIVOT_COSINE):
-            chosen.append(vector)
-    return np.array(chosen)
+def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Numbers of the pivots nearest to each vector, in ascending order."""
+    near = min(NEAREST, len(pivots))
+    return np.sort(np.argpartition(-(vectors @ pivots.T), near - 1, axis=1)[:, :near], axis=1)
+
+
+def choose_pivots(sample: np.ndarray, least: float) -> np.ndarray:
+    """Reference points among distinct vectors, each the farthest from those before it.
+
+    The closer the pivots, the shorter the lists, but the sooner two linked
+    vectors miss each other. So their number is halved until pairs at the cosine
+    ``least`` meet, tried on sampled vectors moved towards others. Vectors that
+    all lie close together end with ``NEAREST`` pivots, where every pair meets.
+    """
+    chosen, nearest, at = [], np.full(len(sample), -np.inf), 0
+    for _ in range(min(PIVOTS, len(sample))):
+        chosen.append(at)
+        nearest = np.maximum(nearest, sample @ sample[at])
+        nearest[at] = np.inf
+        at = int(nearest.argmin())
+    pivots, others = sample[chosen], np.roll(sample, 1, axis=0)
+    cosine = (sample * others).sum(1, keepdims=True)
+    aside = others - cosine * sample
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    moved = np.where(cosine >= least, others, least * sample + np.sqrt(1 - least**2) * aside)
+    while len(pivots) > NEAREST:
+        a, b = nearest_pivots(sample, pivots), nearest_pivots(moved, pivots)
+        if ((a[:, :, None] == b[:, None, :]).sum((1, 2)) > 1).mean() >= MEETING:
+            break
+        pivots = pivots[: max(NEAREST, len(pivots) // 2)]
+    return pivots
+
+
+def _sample(usable: DataFrame, classes: DataFrame) -> np.ndarray:
+    """Up to ``SAMPLE_ROWS`` distinct vectors of the commonest length, always the same ones."""
+    lengths = classes.groupBy("bytes").count().orderBy(F.desc("count"), "bytes").limit(1).collect()
+    if not lengths:
+        return np.zeros((0, 0))
+    common = F.col("bytes") == lengths[0]["bytes"]
+    last = classes.where(common).select("vector_key").orderBy("vector_key").limit(SAMPLE_ROWS).collect()[-1]["vector_key"]
+    drawn = usable.where((F.length("unit") == lengths[0]["bytes"]) & (F.col("vector_key") <= F.lit(last)))
+    rows = sorted((bytes(r["vector_key"]), bytes(r["unit"])) for r in drawn.select("vector_key", "unit").distinct().collect())
+    return np.array([np.frombuffer(u) for _, u in rows])
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -54,37 +90,36 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id"
     Returns (id, n_links, component_id, kept): the other vectors linked to it,
     the smallest id reachable over links, and whether it has that id. A vector
     that is null, zero or holds a null or non-finite number links with nothing,
-    and one of another length than the pivots only with its equals. Equal
-    vectors are compared once for all their rows. Pivots come from a sample of fixed size; every vector is listed.
+    and one of another length than most only with its equals. Equal vectors are
+    compared once for all their rows. Pivots come from a sample of fixed size;
+    every vector is listed.
     """
     raw = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     kind = raw.schema["id"].dataType.simpleString()
-    head = raw.where("vector IS NOT NULL").orderBy(F.xxhash64("vector"), "id").limit(SAMPLE_ROWS).collect()
-    pivots = choose_pivots([v for v in (unit(r["vector"]) for r in head) if v is not None])
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        near = min(NEAREST, len(pivots))
+    def scale(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for vector in map(unit, batch["vector"]):
-                if vector is None:
-                    rows.append((None, None, None))
-                    continue
-                nearest = np.zeros(0, np.int64)
-                if near and len(vector) == pivots.shape[1]:
-                    nearest = np.sort(np.argpartition(-(pivots @ vector), near - 1)[:near])
-                rows.append((xxhash.xxh3_128_digest(vector.tobytes()), vector.tobytes(), nearest.astype(np.int32)))
-            frame = pd.DataFrame(rows, columns=["vector_key", "unit", "pivots"])
-            frame.insert(0, "id", batch["id"].to_numpy())
-            yield frame
-
-    found = stored(raw.mapInPandas(describe, f"id {kind}, vector_key binary, unit binary, pivots array<int>"), "pivots")
+            units = [None if v is None else v.tobytes() for v in map(unit, batch["vector"])]
+            keys = [None if u is None else xxhash.xxh3_128_digest(u) for u in units]
+            yield pd.DataFrame({"id": batch["id"], "vector_key": keys, "unit": units})
+
+    found = stored(raw.mapInPandas(scale, f"id {kind}, vector_key binary, unit binary"), "units")
     usable = found.where("vector_key IS NOT NULL AND id IS NOT NULL")
-    classes = stored(usable.groupBy("vector_key").agg(F.min("id").alias("id"), F.count("*").alias("weight")), "classes")
-    chosen = stored(usable.join(classes, ["vector_key", "id"]).dropDuplicates(["vector_key"]).drop("id"), "representatives")
-    chosen = chosen.withColumnRenamed("vector_key", "id")
-    listed = F.explode(F.array(*(F.col("pivots")[i].cast("long") * 2**20 + F.col("pivots")[j] for i, j in combinations(range(NEAREST), 2))))
-    lists = shared_buckets(chosen.where(F.size("pivots") > 1).select("id", listed.alias("key")).where("key IS NOT NULL"))
+    classes = usable.groupBy("vector_key", F.length("unit").alias("bytes")).agg(F.min("id").alias("id"), F.count("*").alias("weight"))
+    classes = stored(classes, "classes")
+    pivots = choose_pivots(_sample(usable, classes), least)
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            units = map(np.frombuffer, batch["unit"])
+            yield batch.assign(pivots=[nearest_pivots(v[None], pivots)[0] if len(v) == pivots.shape[1] else [] for v in units])
+
+    chosen = usable.join(classes.drop("bytes"), ["vector_key", "id"]).dropDuplicates(["vector_key"])
+    chosen = chosen.select(F.col("vector_key").alias("id"), "unit", "weight")
+    chosen = stored(chosen.mapInPandas(describe, "id binary, unit binary, weight long, pivots array<int>"), "representatives")
+    pairs = combinations(range(min(NEAREST, len(pivots))), 2)
+    listed = F.array(*(F.col("pivots")[i].cast("long") * 2**20 + F.col("pivots")[j] for i, j in pairs)).cast("array<long>")
+    lists = shared_buckets(chosen.where(F.size("pivots") > 1).select("id", F.explode(listed).alias("key")))
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, group in whole_groups(batches):
