@@ -29,9 +29,9 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares at least 80% of its five-word shingles."""
-    dropped = near_duplicate_groups(documents).where(~F.col("kept")).select("doc_id").distinct()
-    kept = documents.join(dropped.hint("merge"), "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_text"]).drop("_text").select(documents.columns)
+    dropped = near_duplicate_groups(documents).where(~F.col("kept")).select("doc_id", F.col("text_hash").alias("_text")).distinct()
+    kept = documents.withColumn("_text", F.xxhash64("text")).join(dropped.hint("merge"), ["doc_id", "_text"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "_text"]).select(documents.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

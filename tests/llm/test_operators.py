@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidewater.llm import mixing, packing, queries
 from tidewater.llm.near_duplicates import near_duplicate_groups
 from tidewater.llm.quality_model import score_quality
@@ -165,6 +166,16 @@ def test_near_duplicates_equal_brute_force(documents, empty):
     assert len(got) == len(rows) and near_duplicate_groups(empty).count() == 0
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    a, b, c = (" ".join(_words(i, 150)) for i in (21, 22, 23))
+    rows = [(3, a), (5, a), (5, b), (6, b + " more"), (7, c), (7, c + " more"), (8, c.upper())]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = near_duplicate_groups(table).join(table.withColumn("text_hash", F.xxhash64("text")), ["doc_id", "text_hash"])
+    assert {(r.doc_id, r.text): r.component_id for r in groups.collect()} == dict(zip(rows, (3, 3, 5, 5, 7, 7, 7)))
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, table, "").collect()]
+    assert len(kept) == 3 and {(3, a), (5, b)} < set(kept) and sum(i == 7 for i, _ in kept) == 1
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(4)
     centres = draw.normal(size=(300, 32))
@@ -286,8 +297,6 @@ def test_rule_counts():
 
 
 def test_pipeline_stages_keep_clean_documents(spark, documents, scratch):
-    import corpus_pipeline
-
     table = documents.select("doc_id", "text", F.lit("en").alias("lang"), "source", F.length("text").cast("long").alias("n_chars"))
     os.makedirs(f"{scratch}/t")
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/t/labels.parquet")

@@ -45,8 +45,12 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b).mean(1) - COLLISIONS) / (1 - COLLISIONS)
 
 
+def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).cast("binary").alias("text"))
+
+
 def sketches(documents: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
-    """Per document: size and key of its shingle set, band keys, registers, shingle counts per cell."""
+    """Per document: hash of its text, size and key of its shingle set, band keys, registers, shingle counts per cell."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -64,11 +68,12 @@ def sketches(documents: DataFrame, shingle_words: int, id_col: str, text_col: st
                 rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), bands.astype(np.int64), own.tobytes(), cells.astype(np.uint8).tobytes()))
             frame = pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands", "registers", "cells"])
             frame.insert(0, "id", batch["id"].to_numpy())
+            frame.insert(1, "text_hash", batch["text_hash"].to_numpy())
             yield frame
 
-    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    rows = _texts(documents, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(sketch, f"id {kind}, n_shingles long, set_key binary, bands array<long>, registers binary, cells binary")
+    return rows.mapInPandas(sketch, f"id {kind}, text_hash long, n_shingles long, set_key binary, bands array<long>, registers binary, cells binary")
 
 
 def _candidates(members: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
@@ -125,33 +130,34 @@ def near_duplicate_groups(
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` of 100.
 
     Sets are the distinct ``shingle_words``-word shingles of the whole text, A-Z
-    in lower case; a shorter text is one shingle. Returns (id, n_shingles,
-    component_id, kept): the smallest id reachable over links, and whether the
-    document has it. Texts without words link with nothing. Equal sets are
-    compared once for all their documents. Rows stay as they are; rows with the
-    same id count as one document, and a null id is never grouped.
+    in lower case; a shorter text is one shingle. Returns (id, text_hash,
+    n_shingles, component_id, kept): the ``xxhash64`` of the text, the smallest id
+    reachable over links, and whether the document is the one to keep of its
+    group. Texts without words link with nothing. Equal sets are compared once
+    for all their documents. Rows stay as they are; rows with the same id and
+    text count as one document, different texts under one id as several, and a
+    null id is never grouped.
     """
     found = stored(sketches(documents, shingle_words, id_col, text_col), "sketches")
     linkable = found.where("set_key IS NOT NULL AND id IS NOT NULL")
-    classes = stored(linkable.groupBy("set_key").agg(F.min("id").alias("id")), "classes")
+    document = F.struct("id", "text_hash")
+    classes = stored(linkable.groupBy("set_key").agg(F.min(document).alias("first")).select("set_key", "first.*"), "classes")
     # Unequal sets are at most (n - 1) / n alike, so small ones have no other partner.
     smallest = percent // (100 - percent)
-    chosen = stored(
-        linkable.where(F.col("n_shingles") >= smallest).join(classes, ["set_key", "id"]).dropDuplicates(["id"])
-        .select("id", "n_shingles", "registers", "cells", "bands"), "representatives",
-    )
+    chosen = linkable.where(F.col("n_shingles") >= smallest).join(classes, ["set_key", "id", "text_hash"]).dropDuplicates(["set_key"])
+    # From here on a set goes by its key: an id may stand for several texts.
+    chosen = stored(chosen.select(F.col("set_key").alias("id"), "n_shingles", "registers", "cells", "bands"), "representatives")
     members = stored(shared_buckets(chosen.select("id", F.explode("bands").alias("key"))), "buckets")
     payload = chosen.drop("bands")
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(word_hashes(utf8(x).lower())[0], shingle_words).astype(np.int64) for x in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "shingles": sets})
+            yield pd.DataFrame({"id": batch["set_key"], "shingles": sets})
 
-    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    wanted = texts.join(members.select("id").distinct().hint("merge"), "id", "left_semi")
-    sets = stored(wanted.mapInPandas(shingle, f"id {kind}, shingles array<long>").dropDuplicates(["id"]), "sets")
+    wanted = classes.join(members.select(F.col("id").alias("set_key")).distinct(), "set_key", "left_semi")
+    wanted = _texts(documents, id_col, text_col).join(wanted.hint("merge"), ["id", "text_hash"]).select("set_key", "text")
+    sets = stored(wanted.mapInPandas(shingle, "id binary, shingles array<long>").dropDuplicates(["id"]), "sets")
 
     likeliest = _candidates(dealt(members.withColumn("component", F.col("id")), payload), percent, all_pairs=False)
     links = stored(_confirmed(likeliest, sets, percent), "confirmed")
@@ -160,9 +166,13 @@ def near_duplicate_groups(
     open_keys = joined.groupBy("key").agg((F.min("component") != F.max("component")).alias("open")).where("open").select("key")
     open_keys = stored(open_keys, "open-buckets")  # read from a table, so that the join can split a large bucket
     rest = _candidates(dealt(joined.join(open_keys, "key"), payload), percent, all_pairs=True)
-    groups = connected(links.union(_confirmed(rest, sets, percent))).withColumnRenamed("node", "id")
-
-    named = classes.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
-    out = found.select("id", "n_shingles", "set_key").join(named, "set_key", "left")
-    component = F.when(F.col("id").isNull(), None).otherwise(F.coalesce("component_id", "id"))
-    return out.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id")).withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
+    groups = connected(links.union(_confirmed(rest, sets, percent))).withColumnRenamed("node", "set_key")
+
+    # Both are read from tables, so that the joins can split a large group and a text with many copies.
+    first = stored(groups.join(classes, "set_key").groupBy("component").agg(F.min(document).alias("first")), "group-firsts")
+    named = groups.join(first, "component").select("set_key", "first")
+    named = stored(classes.join(named, "set_key", "left").select("set_key", F.coalesce("first", document).alias("first")), "named-sets")
+    out = found.select("id", "text_hash", "n_shingles", "set_key").join(named, "set_key", "left")
+    component = F.when(F.col("id").isNull(), None).otherwise(F.coalesce("first.id", "id"))
+    kept = F.col("id").isNull() | F.col("first").isNull() | (document == F.col("first"))
+    return out.select(F.col("id").alias(id_col), "text_hash", "n_shingles", component.alias("component_id"), kept.alias("kept"))

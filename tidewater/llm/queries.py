@@ -64,7 +64,7 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles, one of each kept."""
-    return near_duplicate_groups(read_table(spark, folder, "documents"), percent=85, shingle_words=3)
+    return near_duplicate_groups(read_table(spark, folder, "documents"), percent=85, shingle_words=3).drop("text_hash")
 
 
 def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
