@@ -22,8 +22,13 @@ from tidewater.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are likelier toxic than not, judged by all labelled examples."""
+    """Drop documents that are likelier toxic than not, judged by all labelled examples.
+
+    Unless there are examples of both labels, nothing tells documents apart, and all stay.
+    """
     index = example_index(documents, read_table(spark, folder, "labels"))
+    if not index.both_labels:
+        return documents
     return documents.where(toxicity_of(documents, index)["score"] < 0.5)
 
 

@@ -296,6 +296,12 @@ def test_rule_counts():
     assert rule_counts("a b\r\na b\n a b") == (6, 6, 0, 0, 0)
 
 
+@pytest.mark.parametrize("labels", [[], [(0, None)], [(10_000, 1), (10_001, 0)], [(0, 1), (1, 1)]])
+def test_no_document_is_dropped_as_toxic_without_examples_of_both_labels(spark, documents, scratch, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, documents, scratch).count() == documents.count()
+
+
 def test_pipeline_stages_keep_clean_documents(spark, documents, scratch):
     table = documents.select("doc_id", "text", F.lit("en").alias("lang"), "source", F.length("text").cast("long").alias("n_chars"))
     os.makedirs(f"{scratch}/t")

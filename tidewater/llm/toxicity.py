@@ -60,6 +60,8 @@ class ExampleIndex:
     labels: np.ndarray
     rate: float
     silent_rate: float
+    #: Whether there are examples of both labels; without, a score says nothing about its text.
+    both_labels: bool
 
     @staticmethod
     def build(examples: list[tuple], idf: dict[bytes, tuple[int, float]]) -> ExampleIndex:
@@ -78,7 +80,7 @@ class ExampleIndex:
         for rows, weights in postings:
             blocks, starts = np.unique(rows // BLOCK, return_index=True)
             highest.append((blocks, np.maximum.reduceat(weights, starts) if len(rows) else weights))
-        return ExampleIndex(idf, postings, highest, [x[0] for x in kept], np.array([x[1] for x in kept], float), rate, float(silent_rate))
+        return ExampleIndex(idf, postings, highest, [x[0] for x in kept], np.array([x[1] for x in kept], float), rate, float(silent_rate), bool(0 in labels and 1 in labels))
 
     def nearest(self, terms: dict[bytes, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the ``k`` examples nearest to a document, exactly; ties go to the lower row.
