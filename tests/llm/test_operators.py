@@ -288,6 +288,16 @@ def test_scores_tell_held_out_labels_apart(spark, documents, empty):
     assert score_toxicity(empty, index).count() == score_quality(empty, nobody).count() == judge_documents(empty, nobody).count() == 0
 
 
+def test_a_repeated_labelled_document_counts_once(spark):
+    rows = [(i, " ".join(_words(i, 40 + i, 60) + ["scum"] * (i % 2))) for i in range(40)]
+    once, often = (spark.createDataFrame(r, "doc_id long, text string") for r in (rows, rows + rows[1:2] * 60))
+    labels = spark.createDataFrame([(i, i % 2, i % 3 % 2) for i in range(40)], "doc_id long, toxic int, quality int")
+    a, b = (example_index(t, labels) for t in (once, often))
+    assert a.idf == b.idf and a.ids == b.ids and len(set(b.ids)) == len(b.ids) > 0
+    a, b = ({r.doc_id: r.score for r in score_quality(t, labels).collect()} for t in (once, often))
+    assert a == pytest.approx(b)
+
+
 def test_rule_counts():
     from tidewater.llm.quality_rules import rule_counts
 

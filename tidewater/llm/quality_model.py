@@ -122,14 +122,16 @@ def fit_discriminant(x: np.ndarray, y: np.ndarray) -> DiscriminantModel:
 def score_quality(documents: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Chance that a text is of good quality, as (id, score), one row per document.
 
-    Fitted on at most ``FIT_ROWS`` of the (id, label) rows in ``labels``; null
+    Fitted on at most ``FIT_ROWS`` of the (id, label) rows in ``labels``, with one
+    text for each; null
     labels count as none, and without any label every score is 0.5. Null and
     empty texts have statistics of zero and are scored like any other. Every
     text is read once and whole; repeated ids keep their rows.
     """
     measured = stored(document_statistics(documents, id_col, text_col), "statistics")
     sample = labelled_sample(labels, id_col, label_col, FIT_ROWS)
-    rows = sorted((r["label"], list(r["features"])) for r in measured.join(F.broadcast(sample), id_col).select("label", "features").collect())
+    fitted = measured.join(F.broadcast(sample), id_col).groupBy(id_col, "label").agg(F.max("features").alias("features"))
+    rows = sorted((r["label"], list(r["features"])) for r in fitted.select("label", "features").collect())
     if not rows:
         return measured.select(id_col, F.lit(0.5).alias("score"))
     model = fit_discriminant(np.array([x for _, x in rows]), np.array([float(y > 0) for y, _ in rows]))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.storage import labelled_sample
+from tidewater.llm.storage import labelled_sample, stored
 from tidewater.llm.text import utf8
 
 #: Labelled documents that serve as examples.
@@ -151,9 +151,13 @@ def _telling_terms(texts: DataFrame) -> dict[bytes, tuple[int, float]]:
 
 
 def example_index(documents: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text") -> ExampleIndex:
-    """Index of at most ``EXAMPLES`` labelled documents; ``labels`` holds (id, label), nulls count as unlabelled."""
+    """Index of at most ``EXAMPLES`` labelled documents; ``labels`` holds (id, label), nulls count as unlabelled.
+
+    Of an id with several texts, the last in order is the example.
+    """
     sample = labelled_sample(labels, id_col, label_col, EXAMPLES)
     texts = documents.select(F.col(id_col), F.col(text_col).cast("binary").alias("text")).join(F.broadcast(sample), id_col)
+    texts = stored(texts.groupBy(id_col, "label").agg(F.max("text").alias("text")), "examples")
     idf = _telling_terms(texts)
 
     def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
