@@ -1,4 +1,8 @@
-"""Removal of passages that an earlier document holds, located by Aho-Corasick automata."""
+"""Removal of passages that an earlier document holds.
+
+Copies of whole runs are known by their hashes; Aho-Corasick automata locate
+passages in runs that are partly alike.
+"""
 
 from __future__ import annotations
 
