@@ -1,4 +1,8 @@
-"""Removal of long byte strings that occur more than once, by longest-previous-factor arrays."""
+"""Removal of long byte strings that occur more than once.
+
+Copies of whole runs are known by their hashes; runs that are partly alike are
+compared in suffix order.
+"""
 
 from __future__ import annotations
 
