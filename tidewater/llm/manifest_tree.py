@@ -149,7 +149,7 @@ def prove_rows(
         F.col(tree_col).cast("string").alias("tree"), F.col(id_col).alias("id"),
         row_digest([F.col(c) for c in columns]).alias("leaf"), row_digest([got[c] for c in columns]).alias("received"),
     )
-    leaves = in_order(leaves, "tree", ["id", "leaf"]).withColumn("block", F.expr(f"place div {FANOUT**block_levels}"))
+    leaves = in_order(stored(leaves, "leaves"), "tree", ["id", "leaf"]).withColumn("block", F.expr(f"place div {FANOUT**block_levels}"))
     blocks = leaves.groupBy("tree", "block").applyInPandas(block_root, "tree string, block long, size long, node string")
     blocks = stored(exchange(stored(blocks.withColumnRenamed("block", "place"), "block-roots")), "block-proofs")
 

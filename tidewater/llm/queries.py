@@ -1,7 +1,8 @@
 """The operators applied to whole tables of a folder; each takes (spark, folder).
 
 The folder holds ``documents`` (doc_id, text, source, ...), ``labels`` (doc_id,
-quality, toxic) and ``embeddings`` (vec_id, embedding) as Parquet tables.
+quality, toxic), ``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id,
+text) as Parquet tables.
 """
 
 from __future__ import annotations
@@ -11,11 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.language_model import score_texts
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.near_duplicates import near_duplicate_groups
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.quality_model import score_quality
 from tidewater.llm.quality_rules import judge_documents
+from tidewater.llm.ranked_search import rank_documents
 from tidewater.llm.repeated_bytes import remove_repeated_bytes
 from tidewater.llm.repeated_phrases import remove_repeated_phrases
 from tidewater.llm.tokens import count_tokens
@@ -94,3 +97,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken from every document when sources are mixed to target weights."""
     mixed = mix_sources(read_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=10)
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document under a model of six sevenths of all documents."""
+    part = F.crc32(F.col("doc_id").cast("string")) % 7
+    scored = score_texts(read_table(spark, folder, "documents"), part != 2)
+    columns = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select(columns).withColumn("held_out", F.coalesce(part == 2, F.lit(False)))

@@ -22,6 +22,7 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _BASE = 0xD1342543DE82EF97
 _SPACES = np.zeros(256, bool)
 _SPACES[[32, *range(9, 14)]] = True
+_TERM_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 _BYTE_VALUES = np.random.default_rng(20).integers(0, 2**64, 256, np.uint64)
 
 
@@ -69,6 +70,11 @@ def utf8(text: str | bytes | None) -> bytes:
     return text if isinstance(text, bytes) else bytes(text) if isinstance(text, (bytearray, memoryview)) else text.encode()
 
 
+def terms_of(text: str | bytes | None) -> list[bytes]:
+    """Runs of letters, digits and characters beyond ASCII, A-Z in lower case."""
+    return utf8(text).translate(_TERM_BYTES).split()
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every output bit depends on every input bit."""
     values = (values ^ (values >> np.uint64(31))) * _MIX

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.llm.storage import labelled_sample, stored
-from tidewater.llm.text import utf8
+from tidewater.llm.text import terms_of
 
 #: Labelled documents that serve as examples.
 EXAMPLES = 20_000
@@ -31,14 +31,6 @@ BLOCK = 64
 #: Votes at the label's overall rate that are added to every vote.
 PRIOR_VOTES = 1.0
 
-_FOLD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
-
-
-def terms_of(text: str | bytes | None) -> list[bytes]:
-    """Lower-case runs of letters, digits and characters beyond ASCII."""
-    return utf8(text).translate(_FOLD).split()
-
-
 def count_known(text: str | bytes | None, known: dict) -> dict[bytes, int]:
     """How often each known term occurs in a text."""
     terms = terms_of(text)
