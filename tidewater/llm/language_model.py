@@ -24,7 +24,7 @@ from tidewater.llm.storage import stored
 from tidewater.llm.text import gram_hashes, utf8, word_hashes
 
 #: Words that are scored together; a longer text is a block of its own.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 500_000
 #: Weight of the shorter n-gram's probability, in occurrences of the context: for pairs, triples, ...
 PRIOR = (500.0,)
 #: Stands for the hash of the token that ends every text.
