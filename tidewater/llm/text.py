@@ -13,9 +13,9 @@ from functools import lru_cache
 import numpy as np
 
 #: Entries a task remembers before it starts over; bounds the memory of one Python worker.
-MEMO_ENTRIES = 1_000_000
+MEMO_ENTRIES = 200_000
 #: Bytes of one text that are hashed at a time; cuts lie between words.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
