@@ -1,9 +1,10 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators.checks import category_coverage, missing_check, part_count_check, run_row_checks
-from tidewater.operators.table import preview, values_only_in
+from tidewater.operators.table import drop_column, preview, values_only_in
 from tidewater.sources.csv import read_csv_folder, write_csv_folder
 
 
@@ -56,3 +57,23 @@ def test_smallest_keys_are_exact_beyond_double_precision(spark):
 
     df = spark.createDataFrame([(2**53 + 1,), (None,), (2**53 + 2,), (2**53 + 1,)], "k long")
     assert smallest_keys(df, "k", 5) == [2**53 + 1, 2**53 + 2]
+
+
+def test_files_may_order_their_columns_differently(spark, tmp_path):
+    (tmp_path / "a 1.csv").write_text("a,b\n1,x\n2,y\n")
+    (tmp_path / "b.csv").write_text("b,a\nz,3\n")
+    (tmp_path / "c.csv").write_text("b,a,c\nw,4,new\n")
+    got = sorted(tuple(r) for r in read_csv_folder(spark, str(tmp_path)).select("a", "b", "c").collect())
+    assert got == [(1, "x", None), (2, "y", None), (3, "z", None), (4, "w", "new")]
+
+
+def test_a_text_of_one_nul_character_stays_text(spark, scratch):
+    df = spark.createDataFrame([(1, "\u0000"), (2, None)], "id BIGINT, s STRING")
+    write_csv_folder(df, f"{scratch}/nul")
+    assert {r.id: r.s for r in read_csv_folder(spark, f"{scratch}/nul", df.schema).collect()} == {1: "\u0000", 2: None}
+
+
+def test_dropping_an_unknown_column_raises(edge):
+    assert "cabin" not in drop_column(edge, "cabin").columns
+    with pytest.raises(ValueError, match="no_such"):
+        drop_column(edge, "no_such")

@@ -43,3 +43,17 @@ def test_csv_fields_with_empty_first_and_very_long_quoted_fields(spark):
              f'1,"{long},2': ["1", f'"{long},2'], '"a ""b""",c': ['a "b"', "c"]}
     df = spark.createDataFrame([(k,) for k in lines], "line STRING")
     assert {r.line: r.f for r in df.select("line", fields(df.line).alias("f")).collect()} == lines
+
+
+def test_a_name_with_very_many_commas_gives_its_title(spark):
+    df = spark.createDataFrame([("x, " * 50_000 + "Dr. Y",), ("x," * 50_000,)], "n STRING")
+    assert [r[0] for r in df.select(extract_title("n")).collect()] == ["Dr", None]
+
+
+def test_only_one_carriage_return_is_dropped_and_line_breaks_stay(spark):
+    from tidewater.functions.csvfields import fields, strip_cr
+
+    df = spark.createDataFrame([("a\r\r",), ("a\r",), ("a\r\u2028",)], "s STRING")
+    assert [r[0] for r in df.select(strip_cr(df.s)).collect()] == ["a\r", "a", "a\r\u2028"]
+    df = spark.createDataFrame([('"a"\u0085',)], "s STRING")
+    assert [r[0] for r in df.select(fields(df.s)).collect()] == [['"a"\u0085']]

@@ -6,9 +6,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tidewater.operators.forest import score, tree_summary
+from tidewater.operators.forest import cross_validate, permutation_importance, score, tree_summary
 from tidewater.plans import common
-from tidewater.plans.model import evaluate, fit_survival_model, sided_model_rows
+from tidewater.plans.model import evaluate, fit_survival_model, sided_model_rows, with_delivered
+from tidewater.plans.preparation import PASSENGER_FEATURES
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +62,36 @@ def test_unseen_category_in_scored_rows_names_the_column(spark, fitted):
     odd = common.test_of(sided).limit(3).withColumn("embarked", F.lit("X"))
     with pytest.raises(Exception, match="column embarked"):
         score(model, odd, ["passenger_id"]).collect()
+
+
+def test_cross_validation_holds_out_every_label_once(spark, fitted):
+    rows = fitted[0].limit(600).withColumn("fold", F.col("passenger_id") % 3).cache()
+    empty = rows.withColumn("survived", F.when(F.col("fold") != 2, F.col("survived")))
+    got = cross_validate(empty, "passenger_id", "survived", PASSENGER_FEATURES, n_trees=3)
+    labelled = {r.fold: r.n for r in empty.groupBy("fold").agg(F.count("survived").alias("n")).collect()}
+    assert [(f, n_train, n_test) for f, n_train, n_test, _ in got] == [(f, sum(labelled.values()) - labelled[f], labelled[f]) for f in range(3)]
+    assert got[2][3] is None and all(a > 0.5 for *_, a in got[:2])
+
+
+def test_importance_ignores_the_layout_and_constant_columns(fitted):
+    sided, model = fitted
+    test = common.test_of(sided).where("survived IS NOT NULL").drop("side").withColumn("embarked", F.lit("S"))
+    columns = ["sex", "age", "embarked"]
+    got = {r.column_name: r for r in permutation_importance(model, test, "passenger_id", "survived", columns, shuffles=3).collect()}
+    again = permutation_importance(model, test.repartition(5), "passenger_id", "survived", columns, shuffles=3)
+    assert got == {r.column_name: r for r in again.collect()}
+    assert got["embarked"].importance == 0 and got["sex"].importance > max(0.1, got["age"].importance)
+    hits = score(model, test, ["survived"]).agg(F.avg((F.col("survived") == F.col("prediction")).cast("double"))).first()[0]
+    assert {r.accuracy for r in got.values()} == {hits}
+
+
+def test_delivered_rows_of_held_out_passengers_never_enter_training(spark, fitted):
+    sided = fitted[0]
+    known = sided.select("passenger_id")
+    # invented deliveries: every known passenger again, one new one with a label and one without
+    new = sided.limit(1).withColumns({"passenger_id": F.lit(-1).cast("long"), "survived": F.lit(1)})
+    delivered = sided.unionByName(new).unionByName(new.withColumns({"passenger_id": F.lit(-2).cast("long"), "survived": F.lit(None).cast("int")}))
+    train = common.train_of(sided)
+    merged = with_delivered(train, known, delivered)
+    assert merged.join(common.test_of(sided), "passenger_id", "left_semi").count() == 0
+    assert merged.count() == train.count() + 1 and merged.where("passenger_id = -1").count() == 1

@@ -38,3 +38,14 @@ def test_split_with_copies_and_hot_key_ignores_partitioning(spark, monkeypatch):
 def test_empty_input_has_no_test_side(spark):
     df = spark.createDataFrame([], "k BIGINT")
     assert with_side(df, "k").count() == 0
+
+
+@pytest.mark.parametrize(("n", "limit"), [(0, 50_000), (1, 50_000), (7, 50_000), (11, 2), (999, 20), (5000, 50_000)])
+def test_folds_follow_hash_order(spark, monkeypatch, n, limit):
+    monkeypatch.setattr(split, "FINAL_BUCKET_LIMIT", limit)
+    ids = list(range(10_000, 10_000 + n))
+    df = spark.createDataFrame([(i,) for i in [*ids, *ids[:3]]], "k BIGINT")
+    ordered = sorted(ids, key=lambda i: hashlib.md5(f"42:{i}".encode()).hexdigest())
+    got = {r.k: r.fold for r in split.with_fold(df, "k", 10).collect()}
+    assert got == {k: 10 * r // n for r, k in enumerate(ordered)}
+    assert {k for k, fold in got.items() if fold == 0} == brute_force_test_ids(ids)

@@ -20,8 +20,9 @@ MISSING_TOKENS = ["NA", "N/A", "NaN", "nan", "NULL", "null", "None", "n/a", "<NA
 # running to the end of the line, or an unquoted run without commas.
 # Possessive repeats keep a long quoted field from filling the matcher's stack.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
-_FIELD = f',({_QUOTED}"(?=,|$)|{_QUOTED}$|[^,]*+)'
-_CLOSED = f'^{_QUOTED}"$'
+# The end is written \\z, since $ also matches before a last line break of any kind.
+_FIELD = rf',({_QUOTED}"(?=,|\z)|{_QUOTED}\z|[^,]*+)'
+_CLOSED = rf'^{_QUOTED}"\z'
 
 # Numbers as text, surrounding white space already removed.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -30,7 +31,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def raw_fields(line: Column) -> Column:

@@ -27,16 +27,15 @@ def part_count(col: Column | str, sep: str) -> Column:
     return F.array_size(split_literal(col, sep)).cast("int")
 
 
-# A title follows the first comma that has, after optional white space, one
-# or more characters that are neither comma nor period and then a period.
-TITLE_PATTERN = r"^[^,]*?,(?:[^,]*,)*?\s*([^,.]+)\."
+# A title follows a comma and optional white space: one or more characters that
+# are neither comma nor period, and then a period.
+TITLE_PATTERN = r",\s*([^,.]+)\."
 
 
 def extract_title(col: Column | str) -> Column:
     """Title of a "Surname, Title. Given names" string, trimmed; NULL if none.
 
-    The lazy prefix picks the first comma that qualifies: 'Lee, Ann, Dr. X'
-    skips the comma before 'Ann' (no period follows) and gives 'Dr'.
+    The first comma that qualifies counts: 'Lee, Ann, Dr. X' skips the comma before 'Ann' (no period follows) and gives 'Dr'.
     """
     col = F.col(col) if isinstance(col, str) else col
     raw = F.regexp_extract(col, TITLE_PATTERN, 1)

@@ -16,7 +16,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -26,6 +28,8 @@ from pyspark.storagelevel import StorageLevel
 
 from tidewater.operators.features import (FeatureAssembler, IndicatorEncoder, MostFrequentImputer,
                                           NumericImputer, RangeScaler)
+from tidewater.operators.metrics import accuracy
+from tidewater.operators.numbering import numbered
 
 ROWS_PER_TRAINING_PARTITION = 25_000
 MAX_DEPTH = 30          # the deepest tree MLlib allows: growth is limited by purity only
@@ -80,36 +84,88 @@ def features_per_split(n_features: int) -> str:
     return str(max(1, math.isqrt(n_features)))
 
 
-def fit_forest_model(train: DataFrame, key: str, label: str, spec: FeatureSpec, *,
-                     n_trees: int = 20, max_depth: int = MAX_DEPTH, max_features: str | None = None,
-                     max_bins: int = MAX_BINS, seed: int = 42, cache_node_ids: bool = False) -> PipelineModel:
-    """Fit preparation on all of ``train`` and the forest on its labelled rows.
+def fit_laid_out(laid: DataFrame, label: str, spec: FeatureSpec, *, n_trees: int = 20,
+                 max_depth: int = MAX_DEPTH, max_features: str | None = None, max_bins: int = MAX_BINS,
+                 seed: int = 42, cache_node_ids: bool = False) -> PipelineModel:
+    """Fit preparation on all rows of a training layout and the forest on its labelled ones.
 
     ``cache_node_ids`` keeps each row's tree node between iterations (with
     checkpoints to the shared checkpoint folder) instead of sending the trees
     to the executors; it pays off only for very deep trees.
     """
-    cols = [key, label, *spec.numeric, *spec.categorical]
-    rows = train.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-    n_rows = rows.count()
-    laid = training_layout(rows, key, n_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    prep = preparation_pipeline(spec).fit(laid)
+    prepared = (prep.transform(laid).where(F.col(label).isNotNull())
+                .withColumn("label", F.col(label).cast("double")))
+    n_features = len(spec.slot_names(prep))
+    forest = RandomForestClassifier(
+        featuresCol="features", labelCol="label", numTrees=n_trees, maxDepth=max_depth,
+        maxBins=max_bins, impurity="gini", bootstrap=True, subsamplingRate=1.0,
+        featureSubsetStrategy=max_features or features_per_split(n_features),
+        minInstancesPerNode=1, minInfoGain=0.0, seed=seed, cacheNodeIds=cache_node_ids,
+        checkpointInterval=10,
+    ).fit(prepared)
+    return PipelineModel(stages=[*prep.stages, forest])
+
+
+def fit_forest_model(train: DataFrame, key: str, label: str, spec: FeatureSpec, **settings) -> PipelineModel:
+    """Lay out the rows of ``train`` and fit preparation and forest on them; see ``fit_laid_out``."""
+    rows = train.select(key, label, *spec.numeric, *spec.categorical).persist(StorageLevel.MEMORY_AND_DISK)
+    laid = training_layout(rows, key, rows.count()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        prep = preparation_pipeline(spec).fit(laid)
-        rows.unpersist()
-        prepared = (prep.transform(laid).where(F.col(label).isNotNull())
-                    .withColumn("label", F.col(label).cast("double")))
-        n_features = len(spec.slot_names(prep))
-        forest = RandomForestClassifier(
-            featuresCol="features", labelCol="label", numTrees=n_trees, maxDepth=max_depth,
-            maxBins=max_bins, impurity="gini", bootstrap=True, subsamplingRate=1.0,
-            featureSubsetStrategy=max_features or features_per_split(n_features),
-            minInstancesPerNode=1, minInfoGain=0.0, seed=seed, cacheNodeIds=cache_node_ids,
-            checkpointInterval=10,
-        ).fit(prepared)
+        return fit_laid_out(laid, label, spec, **settings)
     finally:
         laid.unpersist()
         rows.unpersist()
-    return PipelineModel(stages=[*prep.stages, forest])
+
+
+def cross_validate(rows: DataFrame, key: str, label: str, spec: FeatureSpec, fold_col: str = "fold",
+                   at_once: int = 4, **settings) -> list[tuple[int, int, int, float | None]]:
+    """Hold out each fold once: (fold, labelled rows in the others, labelled rows in it, accuracy on it).
+
+    All models learn from one stored layout, which each reads without its own
+    fold; ``at_once`` of them are fitted at the same time. The accuracy is None
+    for a fold without a label.
+    """
+    laid = training_layout(rows.select(key, label, fold_col, *spec.numeric, *spec.categorical), key, rows.count()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        labelled = {r[fold_col]: r["n"] for r in laid.groupBy(fold_col).agg(F.count(label).alias("n")).collect()}
+
+        def hold_out(fold: int) -> tuple[int, int, int, float | None]:
+            rest = sum(labelled.values()) - labelled[fold]
+            if not labelled[fold]:
+                return fold, rest, 0, None
+            model = fit_laid_out(laid.where(F.col(fold_col) != fold), label, spec, **settings)
+            found = accuracy(score(model, laid.where(F.col(fold_col) == fold), [label]), label, "prediction").first()
+            return fold, rest, found["n_labelled"], found["accuracy"]
+
+        with ThreadPool(at_once) as pool:
+            return pool.map(inheritable_thread_target(rows.sparkSession)(hold_out), sorted(labelled))
+    finally:
+        laid.unpersist()
+
+
+def permutation_importance(model: PipelineModel, rows: DataFrame, key: str, label: str, columns: Sequence[str],
+                           shuffles: int = 10, seed: int = 42) -> DataFrame:
+    """How much accuracy a model loses when one column's values are dealt anew, as (column_name, accuracy, importance).
+
+    ``rows`` are labelled and hold each key once. In each shuffle, the row at
+    place i in key order gets the values of the row at place i in an order
+    drawn from the seed and the keys, so the result does not depend on how the
+    rows are laid out. All shuffles are drawn, joined and scored as one table.
+    """
+    turns = rows.withColumn("shuffle", F.explode(F.sequence(F.lit(0), F.lit(shuffles))))
+    draw = F.when(F.col("shuffle") > 0, F.xxhash64(F.lit(seed), "shuffle", key)).otherwise(0)
+    placed = numbered(turns.withColumn("draw", draw), "shuffle", ["draw", key])
+    own = placed.where("shuffle = 0").drop("shuffle", "draw", "size")
+    dealt = placed.where("shuffle > 0").select("place", *[F.col(c).alias(f"dealt_{c}") for c in columns])
+    met = own.join(dealt, "place")
+    hit = (F.col("prediction") == F.col(label)).cast("double")
+    whole = F.lit(score(model, own, [label]).agg(F.avg(hit)).first()[0]).cast("double")
+    shares = None
+    for c in columns:
+        share = score(model, met.withColumn(c, F.col(f"dealt_{c}")), [label]).agg(F.avg(hit).alias("share")).withColumn("column_name", F.lit(c))
+        shares = share if shares is None else shares.unionByName(share)
+    return shares.select("column_name", whole.alias("accuracy"), (whole - F.col("share")).alias("importance"))
 
 
 def forest_of(model: PipelineModel) -> RandomForestClassificationModel:

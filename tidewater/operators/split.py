@@ -14,7 +14,10 @@ it holds few keys, and only that small bucket is brought to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,32 +37,62 @@ def test_size(n: int, test_fraction: float) -> int:
     return -((-n * frac.numerator) // frac.denominator)
 
 
-def cutoff_hash(df: DataFrame, key: str, test_fraction: float = 0.1, seed: int = 42) -> str | None:
-    """The largest hash on the test side, or None when the test side is empty."""
+def hashes_at(df: DataFrame, key: str, ranks: Callable[[int], Sequence[int]], seed: int = 42) -> list[str]:
+    """Hashes of the distinct keys at some ranks, all found together.
+
+    ``ranks`` gets the number of distinct keys and returns ranks from 0, in
+    ascending order. Each pass counts the next digits below every prefix that
+    still holds a wanted rank among many others.
+    """
     # Ids are made distinct before hashing: they are shorter than their hashes.
     base = df.select(F.col(key).alias("k")).where(F.col("k").isNotNull()).distinct().withColumn("h", key_hash("k", seed))
-    prefix = ""
-    target = None
-    while True:
-        width = len(prefix) + PREFIX_STEP
-        scope = base.where(F.col("h").startswith(prefix)) if prefix else base
-        counts = (scope.groupBy(F.substring("h", 1, width).alias("p")).count().collect())
-        counts = sorted((r["p"], r["count"]) for r in counts)
-        if target is None:
-            total = sum(n for _, n in counts)
-            target = test_size(total, test_fraction)
-            if target == 0:
-                return None
-        seen = 0
-        for p, n in counts:
-            if seen + n >= target:
-                break
-            seen += n
-        target -= seen
-        prefix = p
-        if n <= FINAL_BUCKET_LIMIT or width >= 32:
-            rows = base.where(F.col("h").startswith(prefix)).select("h").collect()
-            return sorted(r["h"] for r in rows)[target - 1]
+    wanted: list[tuple[str, int]] | None = None     # per rank, a prefix and the rank among its hashes
+    open_, small, width = {""}, set(), 0
+    while open_:
+        scope = base.where(F.substring("h", 1, width).isin(sorted(open_))) if width else base
+        width += PREFIX_STEP
+        counts = sorted((r["p"], r["count"]) for r in scope.groupBy(F.substring("h", 1, width).alias("p")).count().collect())
+        if wanted is None:
+            wanted = [("", rank) for rank in ranks(sum(n for _, n in counts))]
+        for i, (prefix, rank) in enumerate(wanted):
+            if prefix not in open_:
+                continue
+            for p, n in counts:
+                if p.startswith(prefix):
+                    if rank < n:
+                        break
+                    rank -= n
+            wanted[i] = p, rank
+            if n <= FINAL_BUCKET_LIMIT // len(wanted) or width >= 32:
+                small.add(p)
+        open_ = {p for p, _ in wanted} - small
+    inside = [F.col("h").startswith(p) for p in sorted(small)]
+    found = sorted(r["h"] for r in base.where(reduce(or_, inside)).select("h").collect()) if inside else []
+    return [[h for h in found if h.startswith(p)][rank] for p, rank in wanted]
+
+
+def cutoff_hash(df: DataFrame, key: str, test_fraction: float = 0.1, seed: int = 42) -> str | None:
+    """The largest hash on the test side, or None when the test side is empty."""
+    def last(n: int) -> list[int]:
+        size = test_size(n, test_fraction)
+        return [size - 1] if size else []
+
+    return next(iter(hashes_at(df, key, last, seed)), None)
+
+
+def with_fold(df: DataFrame, key: str, folds: int = 10, seed: int = 42, fold_col: str = "fold",
+              keys_from: DataFrame | None = None) -> DataFrame:
+    """``df`` plus the number of its fold, from 0, computed per row.
+
+    The r-th of n distinct keys in hash order is in fold ``floor(folds * r /
+    n)``, so the folds differ by one key at most, and fold 0 is the test side
+    of a split that holds out one part in ``folds``.
+    """
+    lasts = hashes_at(keys_from if keys_from is not None else df, key,
+                      lambda n: [-(-fold * n // folds) - 1 for fold in range(1, folds)] if n else [], seed)
+    own = key_hash(key, seed)
+    fold = sum(((own > F.lit(last)).cast("int") for last in lasts), F.lit(0))
+    return df.withColumn(fold_col, fold)
 
 
 def with_side(df: DataFrame, key: str, test_fraction: float = 0.1, seed: int = 42,

@@ -25,14 +25,10 @@ def one_per_key(df: DataFrame, key: str | Sequence[str], identical_copies: bool
     return df.dropDuplicates(keys)
 
 
-def select_columns(df: DataFrame, *names: str) -> DataFrame:
-    _require(df, names)
-    return df.select(*names)
-
-
 def drop_column(df: DataFrame, name: str) -> DataFrame:
     """All columns but ``name``; an unknown name raises instead of passing silently."""
-    _require(df, [name])
+    if name not in df.columns:
+        raise ValueError(f"unknown column: {name}")
     return df.drop(name)
 
 
@@ -41,10 +37,6 @@ def filter_missing(df: DataFrame, name: str) -> DataFrame:
     return df.where(missing(df, name))
 
 
-def drop_missing(df: DataFrame, name: str) -> DataFrame:
-    return df.where(~missing(df, name))
-
-
 def missing_mask(df: DataFrame, key: str, suffix: str = "_missing") -> DataFrame:
     """Per row, the key and one never-NULL boolean flag per other column."""
     others = [c for c in df.columns if c != key]
@@ -116,9 +108,3 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for c in columns
     ])
     return df.select(F.inline(pairs))
-
-
-def _require(df: DataFrame, names) -> None:
-    unknown = [n for n in names if n not in df.columns]
-    if unknown:
-        raise ValueError(f"unknown column(s): {', '.join(unknown)}")

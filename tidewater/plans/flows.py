@@ -13,7 +13,9 @@ step runs on the cluster and its result is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import profile, table
@@ -49,12 +51,18 @@ def script_validate_train_evaluate(spark: SparkSession, folder: str) -> DataFram
     return metrics_frame(spark, rows)
 
 
-def export_sides(sided: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the train and test sides, all table columns, as two CSV folders."""
+def export_sides(sided: DataFrame, out_dir: str, written: Mapping[str, Observation] | None = None) -> dict[str, str]:
+    """Write the train and test sides, all table columns, as two CSV folders.
+
+    ``written`` takes, per side, the number of rows as they pass to the writer.
+    """
     paths = {}
     for side in ("train", "test"):
         paths[side] = f"{out_dir}/{side}"
-        write_csv_folder(sided.where(F.col("side") == side).select(*PASSENGER_COLUMNS), paths[side])
+        rows = sided.where(F.col("side") == side).select(*PASSENGER_COLUMNS)
+        if written:
+            rows = rows.observe(written[side], F.count(F.lit(1)).alias("n_rows"))
+        write_csv_folder(rows, paths[side])
     return paths
 
 
@@ -62,14 +70,9 @@ def train_test_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the exact 90/10 split as two CSV folders of whole rows (header,
     NULL and NaN as empty fields) and report the rows written per side."""
     out_dir = fresh_dir(spark, "train-test-csv")
-    sided = persisted(labelled_sides(spark, folder))
-    try:
-        export_sides(sided, out_dir)
-        counts = {r["side"]: r["n"] for r in sided.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
-    finally:
-        sided.unpersist()
-    return spark.createDataFrame([(s, int(counts.get(s, 0))) for s in ("train", "test")],
-                                 "side STRING, n_rows BIGINT")
+    written = {side: Observation(side) for side in ("train", "test")}
+    export_sides(labelled_sides(spark, folder), out_dir, written)
+    return spark.createDataFrame([(side, seen.get["n_rows"]) for side, seen in written.items()], "side STRING, n_rows BIGINT")
 
 
 def csv_split_reload(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +93,7 @@ def notebook_explore_train_evaluate(spark: SparkSession, folder: str) -> DataFra
     raw = passengers(spark, folder)
     sided = persisted(labelled_sides(spark, folder))
     try:
-        _save_report(table.preview(sided.drop("side"), KEY, 5), run_dir, "preview")
+        _save_report(table.preview(table.drop_column(sided, "side"), KEY, 5), run_dir, "preview")
         _save_report(sided.select(KEY, part_count("name", ",").alias("name_part_count"),
                                   part_count("ticket", "/").alias("ticket_part_count")), run_dir, "part_counts")
         _save_report(profile.missing_profile(raw), run_dir, "missing_profile")

@@ -15,10 +15,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.forest import FeatureSpec, fit_forest_model, score, tree_summary
+from tidewater.operators.forest import (FeatureSpec, cross_validate, fit_forest_model, permutation_importance, score,
+                                        tree_summary)
 from tidewater.operators.metrics import accuracy, confusion_matrix, metric_rows
-from tidewater.plans.common import (CATEGORICAL, KEY, LABEL, NUMERIC, labelled_sides, persisted,
-                                    test_of, train_of, unlabelled_once)
+from tidewater.operators.split import with_fold
+from tidewater.plans.common import (CATEGORICAL, KEY, LABEL, NUMERIC, labelled_once, labelled_sides, passengers,
+                                    persisted, test_of, train_of, unlabelled_once)
+from tidewater.plans.manifest import manifest_current_passengers
 from tidewater.plans.preparation import PASSENGER_FEATURES
 from tidewater.session import fresh_dir
 from tidewater.sources.csv import write_single_csv
@@ -204,3 +207,47 @@ def family_size_feature_forest(spark: SparkSession, folder: str) -> DataFrame:
 
     spec = FeatureSpec([*NUMERIC, "family_size", "ticket_group"], CATEGORICAL)
     return _accuracy_by_features(spark, folder, [*MODEL_COLUMNS, "ticket", "sibsp", "parch"], "family", spec, with_groups)
+
+
+def cross_validate_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the survival model on each tenth of the passengers, learnt from the other nine."""
+    raw = passengers(spark, folder)
+    rows = persisted(with_fold(labelled_once(spark, folder, MODEL_COLUMNS), KEY, 10, SEED, keys_from=raw))
+    try:
+        found = cross_validate(rows, KEY, LABEL, PASSENGER_FEATURES, n_trees=N_TREES, seed=SEED)
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(found, "fold INT, n_train BIGINT, n_test BIGINT, accuracy DOUBLE")
+
+
+def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy that the survival model loses on unseen passengers when one input column is shuffled."""
+    sided = sided_model_rows(spark, folder)
+    test = test_of(sided).where(F.col(LABEL).isNotNull()).drop("side")
+    return permutation_importance(fit_survival_model(sided), test, KEY, LABEL, [*NUMERIC, *CATEGORICAL], seed=SEED)
+
+
+def with_delivered(train: DataFrame, known: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Training rows plus the labelled rows of ``delivered`` whose key is not among ``known`` passengers."""
+    new = delivered.where(F.col(LABEL).isNotNull()).join(known.select(KEY).distinct(), KEY, "left_anti")
+    return train.select(*MODEL_COLUMNS).unionByName(new.select(*MODEL_COLUMNS))
+
+
+def retrain_with_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the current model with one that also learns from delivered passengers, on the same hold-out.
+
+    Each model's training rows are written as a table and each fitted model is
+    saved, so that either can be put to use or traced back to its data.
+    """
+    sided = sided_model_rows(spark, folder)
+    train, test = train_of(sided).select(*MODEL_COLUMNS), test_of(sided)
+    merged = with_delivered(train, passengers(spark, folder), manifest_current_passengers(spark, folder))
+    run_dir, out = fresh_dir(spark, "retraining"), []
+    for name, rows in (("current", train), ("retrained", merged)):
+        rows.write.parquet(f"{run_dir}/{name}-rows")
+        learnt = spark.read.schema(rows.schema).parquet(f"{run_dir}/{name}-rows")
+        model = fit_forest_model(learnt, KEY, LABEL, PASSENGER_FEATURES, n_trees=N_TREES, seed=SEED)
+        save_model(model, f"{run_dir}/{name}-model")
+        found = accuracy(score(model, test, [LABEL]), LABEL, "prediction").first()
+        out.append((name, learnt.where(F.col(LABEL).isNotNull()).count(), found["n_labelled"], found["accuracy"]))
+    return spark.createDataFrame(out, "model STRING, n_train BIGINT, n_test BIGINT, accuracy DOUBLE")

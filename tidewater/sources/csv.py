@@ -8,7 +8,10 @@ escape). Missing values are written as empty fields.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,6 @@ from pyspark.sql import types as T
 from tidewater.functions.csvfields import INTEGER_PATTERN
 from tidewater.functions.missing import normalise_missing
 
-NULL_MARKER = "\u0000"
 # Decimal numbers as Spark writes them, with an exponent for very large or small ones.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "", "emptyValue": '""',
@@ -45,7 +47,7 @@ def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> N
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
                     na_values: Sequence[str] = (), multi_line: bool = False,
                     text_columns: Sequence[str] = (), bad_values_col: str | None = None) -> DataFrame:
-    """Read a CSV folder with a header, its columns found by their header names.
+    """Read a CSV folder with a header, its columns found by their header names, in whatever order each file has them.
 
     Fields are read as text; the tokens ``na_values`` (besides the empty field)
     become NULL, then each column is cast to its type. Without a ``schema``
@@ -55,9 +57,11 @@ def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType | str |
     column listing the columns where that happened. ``multi_line`` allows line
     breaks inside quotes, at the price of one task per file.
     """
-    raw = (spark.read.options(header="true", escape='"', quote='"', nullValue=NULL_MARKER, emptyValue="",
-                              ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-                              multiLine=str(multi_line).lower()).csv(path))
+    # No field equals the null marker, so a text always comes back as text.
+    options = {"header": "true", "escape": '"', "quote": '"', "nullValue": uuid.uuid4().hex, "emptyValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": str(multi_line).lower()}
+    parts = [spark.read.options(**options).csv(files) for files in _files_by_header(spark, path)]
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     tokens = list(na_values)
     if tokens:
         raw = raw.select(*[F.when(~F.coalesce(F.col(c).isin(tokens), F.lit(False)), F.col(c)).alias(c) for c in raw.columns])
@@ -74,6 +78,19 @@ def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType | str |
     return raw.select(*out)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[str | list[str]]:
+    """The folder itself if its files agree on their header line, else the files of each header.
+
+    Spark takes the columns of all files it reads together from one of them.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"))
+    headers = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    return [path] if len(groups) < 2 else [[unquote(f) for f in r["files"]] for r in groups]
+
+
 def _inferred(raw: DataFrame, text_columns: Sequence[str]) -> T.StructType:
     """Column types from one pass over all values."""
     free = [c for c in raw.columns if c not in set(text_columns)]
