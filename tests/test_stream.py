@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from test_manifest import _feed_rows
@@ -77,3 +78,27 @@ def test_arrival_order_does_not_matter(spark, scratch, order):
     assert sorted(map(key, ms.typed_rows(spark, out).collect())) == sorted(map(key, manifest.good_records(batch).collect()))
     assert ms.quarantined(spark, out).count() == manifest.quarantine(batch).count()
     assert ms.arrivals(spark, out).agg({"n_files": "sum"}).first()[0] == len({r[0] for r in rows})
+
+
+def test_a_batch_needs_no_earlier_output(spark, scratch):
+    rows = _feed_rows()
+    late = max(r[0] for r in rows)
+    parts = [[r for r in rows if r[0] != late or r[1] > 1],     # the header of one file is missing
+             [r for r in rows if r[0] == late and r[1] == 1] + rows]
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    for turn, part in enumerate(parts):
+        spark.createDataFrame(part, manifest.LINES_SCHEMA).coalesce(1).write.parquet(f"{landing}/chunk={turn}")
+        ms.run_ingest(ms.feed_stream(spark, landing), f"{scratch}/out{turn}", ckpt)
+    batch = manifest.parsed_records(manifest.distinct_lines(spark.createDataFrame(rows, manifest.LINES_SCHEMA)))
+    want = {(r.file_name, r.line_no) for r in manifest.good_records(batch).collect()}
+    got = [{(r.file_name, r.line_no) for r in ms.typed_rows(spark, f"{scratch}/out{turn}").collect()} for turn in (0, 1)]
+    assert got[0] == {r for r in want if r[0] != late} and got[1] == {r for r in want if r[0] == late}
+
+
+def test_line_numbers_are_kept_as_runs():
+    draw = np.random.default_rng(1)
+    for _ in range(200):
+        numbers = draw.integers(1, 60, draw.integers(0, 50))
+        starts, ends = ms.merged_runs(numbers, numbers)
+        assert [n for a, b in zip(starts, ends) for n in range(a, b + 1)] == sorted(set(numbers.tolist()))
+        assert (starts[1:] > ends[:-1] + 1).all()

@@ -25,10 +25,6 @@ def missing(df: DataFrame, name: str) -> Column:
     return col.isNull()
 
 
-def present(df: DataFrame, name: str) -> Column:
-    return ~missing(df, name)
-
-
 def nan_to_null(df: DataFrame, name: str) -> Column:
     """The column with NaN replaced by NULL (unchanged for non-float types)."""
     col = F.col(name)

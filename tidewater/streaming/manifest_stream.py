@@ -3,33 +3,42 @@ Streaming.
 
 The feed is a folder where delivered line files land (Parquet files of
 ``(file_name, line_no, line, landed_at)``). A streaming query reads them in
-arrival order and hands each micro-batch to :class:`IngestBatch`, which:
+arrival order. For every file name, keyed state remembers its header line, which
+of its lines have been taken, and lines that came before the header. From this
+the stream tells what is new in a micro-batch without looking at earlier output,
+so the work of a batch does not grow with the age of the feed:
 
-1. drops record lines that an earlier batch already took, so repeat deliveries
-   add nothing;
-2. parses the records whose file's header is known, now or from an earlier
-   batch; the others wait in a table of their own, and are parsed in the batch
-   that brings their header;
-3. writes typed rows, quarantined and waiting records, arrivals of files and any
-   requested running aggregates (as per-batch deltas) to folders keyed by the
-   batch id, and last a mark that the batch is complete.
+- lines that an earlier delivery already brought add nothing;
+- records whose file's header is known, now or from earlier, go on to be parsed;
+- the others wait in the state, and go on in the batch that brings their header.
+
+:class:`IngestBatch` then writes typed rows, quarantined and waiting records,
+arrivals of files and any requested running aggregates (as per-batch deltas) to
+folders keyed by the batch id, and last a mark that the batch is complete.
 
 Nothing depends on the order in which lines arrive: a file's first landing is
 the least over all its deliveries, taken when results are read. Every write
 replaces exactly its batch's folder, and the query's checkpoint records which
-batches are committed. A batch that is re-run after a crash or a stop therefore
-replaces its own earlier output, and results leave out batches without a mark:
-nothing is lost or counted twice, whatever the batch boundaries.
+batches are committed and the state they left. A batch that is re-run after a
+crash or a stop therefore starts from the same state and replaces its own earlier
+output, and results leave out batches without a mark: nothing is lost or counted
+twice, whatever the batch boundaries. For a long-lived feed, let the session keep
+the state in RocksDB (``spark.sql.streaming.stateStore.providerClass``) rather
+than in the executors' memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidewater.functions.csvfields import fields, strip_cr
 from tidewater.functions.text import part_count
 from tidewater.operators.forest import score
 from tidewater.sources import manifest
@@ -40,8 +49,14 @@ FILES = "files"
 SCORES = "scores"
 WAITING = "waiting"
 DONE = "done"
+NEWS = "news"
 LINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, first_landed_at TIMESTAMP"
 FILES_SCHEMA = "file_name STRING, first_landed_at TIMESTAMP, header ARRAY<STRING>"
+# What a batch brings: new record lines with their file's header line, if known, and
+# one row without a line number for every file that arrived.
+NEWS_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, first_landed_at TIMESTAMP, header_line STRING"
+# Per file: its header line, the first and last numbers of the runs of lines taken, and waiting lines.
+STATE_SCHEMA = "header_line STRING, starts ARRAY<BIGINT>, ends ARRAY<BIGINT>, waiting_no ARRAY<BIGINT>, waiting_line ARRAY<STRING>"
 MISSING_COLUMNS = list(manifest.TYPED_ORDER)
 
 
@@ -63,6 +78,46 @@ def _write(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_path(root, table, batch_id))
 
 
+# ---------------------------------------------------------------- what is new
+
+def merged_runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same numbers in as few runs (start to end, both included) as possible, in order."""
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    first = np.append(True, starts[1:] > reach[:-1] + 1)[: len(starts)]
+    return starts[first], reach[np.append(first[1:], True)[: len(starts)]]
+
+
+def new_lines(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The lines of one file that no earlier delivery brought, and waiting ones whose header came."""
+    header, starts, ends, numbers, texts = state.get if state.exists else (None, [], [], [], [])
+    starts, ends, waiting = np.array(starts, np.int64), np.array(ends, np.int64), dict(zip(numbers, texts))
+    for frame in frames:
+        frame = frame.sort_values("landed_at", kind="stable").drop_duplicates("line_no")
+        number = frame["line_no"].to_numpy()
+        run = np.searchsorted(starts, number, side="right") - 1
+        fresh = frame[(run < 0) | (number > np.append(ends, -1)[run])]
+        starts, ends = merged_runs(np.append(starts, fresh["line_no"]), np.append(ends, fresh["line_no"]))
+        first = fresh.loc[fresh["line_no"] == 1, "line"]
+        header = first.iloc[0] if len(first) else header
+        news = fresh[fresh["line_no"] > 1][["line_no", "line", "landed_at"]]
+        if header is None:
+            waiting |= zip(news["line_no"].tolist(), news["line"])
+        elif waiting:
+            news = pd.concat([news, pd.DataFrame({"line_no": list(waiting), "line": list(waiting.values()), "landed_at": frame["landed_at"].min()})])
+            waiting = {}
+        arrival = pd.DataFrame({"line_no": [None], "line": [None], "landed_at": [frame["landed_at"].min()]})
+        out = pd.concat([arrival, news]).astype({"line_no": "Int64"})
+        yield pd.DataFrame({"file_name": key[0], "line_no": out["line_no"], "line": out["line"], "first_landed_at": out["landed_at"], "header_line": header})
+    state.update((header, starts.tolist(), ends.tolist(), list(waiting), list(waiting.values())))
+
+
+def news_of(stream: DataFrame) -> DataFrame:
+    """What every micro-batch of a feed brings that earlier ones did not."""
+    lines = stream.select("file_name", "line_no", "line", "landed_at")
+    return lines.groupBy("file_name").applyInPandasWithState(new_lines, NEWS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
 # ---------------------------------------------------------------- running aggregates
 
 def _class_survival_delta(good: DataFrame, files: DataFrame) -> DataFrame:
@@ -103,7 +158,7 @@ RUNNING = {
 # ---------------------------------------------------------------- the batch handler
 
 class IngestBatch:
-    """``foreachBatch`` handler: dedupe deliveries, parse, write by batch id."""
+    """``foreachBatch`` handler: parse what is new and write it by batch id."""
 
     def __init__(self, out_dir: str, running: Sequence[str] = (), model: PipelineModel | None = None):
         self.out_dir = out_dir
@@ -111,34 +166,20 @@ class IngestBatch:
         self.model = model
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lines = batch.select("file_name", "line_no", "line", "landed_at").persist()
-        try:
-            self._process(spark, lines, batch_id)
-        finally:
-            lines.unpersist()
-
-    def _process(self, spark: SparkSession, lines: DataFrame, batch_id: int) -> None:
-        out = self.out_dir
-        once = manifest.distinct_lines(lines).persist()
-        files = (once.groupBy("file_name").agg(F.min("first_landed_at").alias("first_landed_at"))
-                 .join(manifest.headers(once), "file_name", "left")
-                 .join(_files(spark, out, batch_id).select("file_name", F.col("header").alias("known")), "file_name", "left")).persist()
-        header_table = files.select("file_name", F.coalesce("known", "header").alias("header"))
-        taken = [_table(spark, out, t, "file_name STRING, line_no BIGINT", batch_id).select("file_name", "line_no")
-                 for t in (TYPED, QUARANTINE, WAITING)]
-        seen = taken[0].union(taken[1]).union(taken[2]).join(files.select("file_name"), "file_name", "left_semi")
-        fresh = once.where("line_no > 1").join(seen, ["file_name", "line_no"], "left_anti")
-        freed = _table(spark, out, WAITING, LINE_SCHEMA, batch_id).drop("batch_id").join(
-            files.where("known IS NULL AND header IS NOT NULL"), "file_name", "left_semi")
-        records = fresh.unionByName(freed)
-        ready = records.join(header_table.where("header IS NOT NULL"), "file_name", "left_semi")
-        parsed = manifest.parsed_records(ready, header_table).persist()
+        spark, out = batch.sparkSession, self.out_dir
+        # Written first, so that the state is read and updated once per batch.
+        _write(batch, out, NEWS, batch_id)
+        news = spark.read.schema(NEWS_SCHEMA).parquet(_batch_path(out, NEWS, batch_id))
+        header = fields(strip_cr(F.col("header_line"))).alias("header")
+        files = news.where("line_no IS NULL").select("file_name", "first_landed_at", header)
+        records = news.where("line_no IS NOT NULL")
+        ready = records.where("header_line IS NOT NULL").drop("header_line")
+        parsed = manifest.parsed_records(ready, files.where("header IS NOT NULL").select("file_name", "header").distinct()).persist()
         try:
             _write(manifest.good_records(parsed), out, TYPED, batch_id)
             _write(manifest.quarantine(parsed), out, QUARANTINE, batch_id)
-            _write(fresh.join(header_table.where("header IS NULL"), "file_name", "left_semi"), out, WAITING, batch_id)
-            _write(files.drop("known"), out, FILES, batch_id)
+            _write(records.where("header_line IS NULL").drop("header_line"), out, WAITING, batch_id)
+            _write(files, out, FILES, batch_id)
             typed = spark.read.schema(manifest.TYPED_SCHEMA).parquet(_batch_path(out, TYPED, batch_id))
             for name in self.running:
                 _write(RUNNING[name](typed, files), out, name, batch_id)
@@ -148,27 +189,24 @@ class IngestBatch:
                        out, SCORES, batch_id)
             _write(spark.range(1), out, DONE, batch_id)
         finally:
-            for kept in (parsed, files, once):
-                kept.unpersist()
+            parsed.unpersist()
 
 
-def _table(spark: SparkSession, out_dir: str, table: str, schema: str, before: int | None = None) -> DataFrame:
-    """A written table, from batches before ``before`` or else from all complete ones."""
+def _table(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
+    """A written table, from all complete batches."""
     rows = spark.read.schema(schema + ", batch_id INT").parquet(f"{out_dir}/{table}")
-    if before is not None:
-        return rows.where(F.col("batch_id") < before)
     done = spark.read.schema("id BIGINT, batch_id INT").parquet(f"{out_dir}/{DONE}").select("batch_id").distinct()
     return rows.join(done, "batch_id", "left_semi")
 
 
-def _files(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+def _files(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every file that arrived, with its earliest landing and its header if that arrived."""
-    return _table(spark, out_dir, FILES, FILES_SCHEMA, before).groupBy("file_name").agg(
+    return _table(spark, out_dir, FILES, FILES_SCHEMA).groupBy("file_name").agg(
         F.min("first_landed_at").alias("first_landed_at"), F.max("header").alias("header"))
 
 
 def prepare_output(spark: SparkSession, out_dir: str) -> None:
-    """Create the tables that the first batch looks at, without rows."""
+    """Create the tables that results are read from, without rows."""
     for table, schema in ((FILES, FILES_SCHEMA), (TYPED, manifest.TYPED_SCHEMA), (WAITING, LINE_SCHEMA),
                           (QUARANTINE, manifest.QUARANTINE_SCHEMA), (DONE, "id BIGINT")):
         spark.createDataFrame([], schema).write.mode("ignore").parquet(_batch_path(out_dir, table, -1))
@@ -184,7 +222,7 @@ def run_ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str,
     """
     prepare_output(stream.sparkSession, out_dir)
     handler = handler or IngestBatch(out_dir, running, model)
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
+    query = (news_of(stream).writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
