@@ -37,3 +37,17 @@ def test_many_distinct_values_use_poisson_resamples(spark):
     sd = math.sqrt(sum((v - mean) ** 2 for v in vals) / len(vals) / len(vals))
     assert r.ci_low <= r.m <= r.ci_high
     assert abs((r.ci_high - r.ci_low) - 3.92 * sd) <= 0.2 * 3.92 * sd
+
+
+def test_groups_with_thousands_of_distinct_values(spark):
+    df = spark.range(0, 40_000, numPartitions=3).selectExpr("if(id % 50 = 0, NULL, id % 5) AS g", "CAST(id AS DOUBLE) AS y")
+    plain = {r.g: r for r in group_mean_ci(df, "g", "y", n_boot=50, keep_null_keys=True).collect()}
+    assert set(plain) == {None, 0, 1, 2, 3, 4}
+    assert all(r.ci_low < r.survival_rate < r.ci_high for r in plain.values())
+    assert sum(r.n_labelled for r in plain.values()) == 40_000
+
+
+def test_keys_that_differ_only_in_which_is_null_stay_apart(spark):
+    rows = [("a", None, 0)] * 40 + [(None, "a", 1)] * 60
+    got = group_mean_ci(spark.createDataFrame(rows, "a STRING, b STRING, y INT"), ["a", "b"], "y", n_boot=20, keep_null_keys=True).collect()
+    assert {(r.a, r.b, r.n_labelled, r.ci_high) for r in got} == {("a", None, 40, 0.0), (None, "a", 60, 1.0)}

@@ -5,10 +5,11 @@ depends on how often each distinct value occurs. The rows are therefore first
 pre-aggregated to ``(group, value, count)`` on the map side; the resampling
 then works on those counts and never on the rows.
 
-Each ``(group, value, count)`` row draws ``n_boot`` Poisson(count) weights in a
-vectorised Pandas UDF, and Spark sums the weighted resamples per ``(group,
-replicate)`` (the Poisson bootstrap). The work is spread over all tasks, and a
-group holding a third of all rows costs no more than its distinct values.
+Each ``(group, value, count)`` row draws ``n_boot`` Poisson(count) weights (the
+Poisson bootstrap). A task adds them up in one vector of ``n_boot`` totals per
+group, and only these vectors leave it, however many distinct values it saw. The
+work is spread over all tasks, and a group holding a third of all rows costs no
+more than its distinct values.
 
 Seeds derive from the seed and a hash of the group (and value), so a fixed
 seed gives the same bounds on every run and every partitioning.
@@ -16,16 +17,18 @@ seed gives the same bounds on every run and every partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.functions.missing import missing
 
+#: Groups whose totals a task keeps at a time; more are passed on in turns.
+GROUPS_HELD = 2_000
+
 
 def group_mean_ci(df: DataFrame, by: str | Sequence[str], value: str, *, n_boot: int = 1000,
                   seed: int = 42, level: float = 0.95, keep_null_keys: bool = False,
@@ -40,34 +43,39 @@ def group_mean_ci(df: DataFrame, by: str | Sequence[str], value: str, *, n_boot:
               .groupBy(*keys, F.col(value).cast("double").alias("_value"))
               .agg(F.count(F.lit(1)).alias("_count")))
     ghash = F.xxhash64(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    counts = counts.withColumn("_group_hash", ghash)
+    # Hashes skip NULLs, so a group is told apart by which of its keys are NULL, too.
+    group = F.xxhash64(*[F.col(k) for k in keys], *[F.col(k).isNull() for k in keys]) if keys else F.lit(0).cast("long")
+    counts = counts.withColumns({"_group_hash": ghash, "_group": group})
     low_q, high_q = (1 - level) / 2, 1 - (1 - level) / 2
 
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def poisson_weights(c: pd.Series, g: pd.Series, vh: pd.Series) -> pd.Series:
-        out = []
-        for ci, gi, hi in zip(c.to_numpy(), g.to_numpy(), vh.to_numpy()):
-            rng = np.random.default_rng([seed, int(gi) & 0x7FFFFFFFFFFFFFFF, int(hi) & 0x7FFFFFFFFFFFFFFF])
-            out.append(rng.poisson(float(ci), size=n_boot).astype(np.int64))
-        return pd.Series(out)
+    def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[int, np.ndarray] = {}
+
+        def vectors() -> pd.DataFrame:
+            return pd.DataFrame({"group": list(held), "weights": [t[0] for t in held.values()], "sums": [t[1] for t in held.values()]})
+
+        for batch in batches:
+            for row in batch.itertuples(index=False, name=None):
+                own, group_hash, value_hash, count, x = row
+                rng = np.random.default_rng([seed, group_hash & 0x7FFFFFFFFFFFFFFF, value_hash & 0x7FFFFFFFFFFFFFFF])
+                weights = rng.poisson(float(count), size=n_boot)
+                if own not in held:
+                    if len(held) == GROUPS_HELD:
+                        yield vectors()
+                        held.clear()
+                    held[own] = np.zeros((2, n_boot))
+                held[own] += weights, weights * x
+        yield vectors()
 
-    weighted = counts.select(*keys, "_value", "_count", F.posexplode(
-        poisson_weights(F.col("_count"), F.col("_group_hash"), F.xxhash64("_value"))).alias("_rep", "_weight"))
-    per_rep = (weighted.groupBy(*keys, "_rep")
-               .agg(F.try_divide(F.sum(F.col("_weight") * F.col("_value")), F.sum("_weight")).alias("_mean")))
-    bounds = per_rep.where(F.col("_mean").isNotNull()).groupBy(*keys).agg(
+    resampled = counts.select("_group", "_group_hash", F.xxhash64("_value"), "_count", "_value").mapInPandas(
+        totals, "group long, weights array<double>, sums array<double>")
+    per_rep = (resampled.select("group", F.posexplode(F.arrays_zip("weights", "sums")).alias("_rep", "_total"))
+               .groupBy("group", "_rep")
+               .agg(F.try_divide(F.sum("_total.sums"), F.sum("_total.weights")).alias("_mean")))
+    bounds = per_rep.where(F.col("_mean").isNotNull()).groupBy("group").agg(
         F.percentile("_mean", F.array(F.lit(low_q), F.lit(high_q))).alias("_q"))
-    points = counts.groupBy(*keys).agg(
+    points = counts.groupBy("_group", *keys).agg(
         F.sum("_count").alias(count_col), (F.sum(F.col("_count") * F.col("_value")) / F.sum("_count")).alias(mean_col))
-    bounds = bounds.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_q")
-    return points.join(bounds, _null_safe_renamed(keys)).select(
+    return points.join(bounds, F.col("_group") == F.col("group")).select(
         *keys, F.col(count_col).cast("bigint").alias(count_col), mean_col,
         F.col("_q")[0].alias("ci_low"), F.col("_q")[1].alias("ci_high"))
-
-
-def _null_safe_renamed(keys: Sequence[str]):
-    """Join condition of keys with their renamed copies ``_k<i>``; NULL keys match."""
-    cond = F.lit(True)
-    for i, k in enumerate(keys):
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_k{i}"))
-    return cond
