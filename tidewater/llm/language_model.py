@@ -16,28 +16,36 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.storage import stored
+from tidewater.llm.storage import frugal, give_back, stored
 from tidewater.llm.text import gram_hashes, utf8, word_hashes
 
 #: Words that are scored together; a longer text is a block of its own.
-BLOCK_WORDS = 500_000
+BLOCK_WORDS = 300_000
 #: Weight of the shorter n-gram's probability, in occurrences of the context: for pairs, triples, ...
 PRIOR = (500.0,)
 #: Stands for the hash of the token that ends every text.
 END = np.uint64(1)
+ASKED = pa.schema({"k": pa.int32(), "part": pa.int64(), "block": pa.int64(), "hashes": pa.binary(), "counts": pa.binary()})
 
 
 def pack(values: np.ndarray) -> bytes:
-    """64-bit numbers by planes of their bytes, so that the zeros of small ones compress away."""
-    return np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers by planes of their bytes, lowest first, without the planes that hold only zeros; their number comes first."""
+    planes = np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8).T
+    kept = max(1, -(-int(values.max()).bit_length() // 8)) if len(values) else 1
+    return bytes([kept]) + planes[:kept].tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+    kept = data[0]
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(kept, -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, :kept] = planes.T
+    return values.view(np.uint64).ravel()
 
 
 def _gaps(ascending: np.ndarray) -> np.ndarray:
@@ -47,6 +55,7 @@ def _gaps(ascending: np.ndarray) -> np.ndarray:
 def _blocks(documents: DataFrame, learn: Column, id_col: str, text_col: str) -> DataFrame:
     """Documents as word numbers, with the distinct words, one row per block."""
 
+    @frugal
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, learns, texts, n, block = [], [], [], 0, TaskContext.get().partitionId() << 32
 
@@ -98,16 +107,19 @@ def _corpus_counts(blocks: DataFrame, order: int) -> DataFrame:
     """For each block, the corpus counts of its n-grams, in order of their hashes, in slices by hash."""
     ranges = max(1, blocks.count() // 2)
 
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @frugal
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.itertuples():
+            for i in range(batch.num_rows):  # row by row, since a batch may hold many blocks
+                row = next(batch.slice(i, 1).to_pandas().itertuples())
                 grams = Grams(row, order)
                 for k, hashes in enumerate(grams.hashes, 1):
                     counts = grams.counts(k)
                     part = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
                     parts, starts = np.unique(part, return_index=True)
                     slices = zip(starts, np.append(starts[1:], len(part)))
-                    yield pd.DataFrame([(k, p, row.block, pack(_gaps(hashes[a:b])), pack(counts[a:b])) for p, (a, b) in zip(parts, slices)], columns=["k", "part", "block", "hashes", "counts"])
+                    asked = [{"k": k, "part": p, "block": row.block, "hashes": pack(_gaps(hashes[a:b])), "counts": pack(counts[a:b])} for p, (a, b) in zip(parts.tolist(), slices)]
+                    yield pa.RecordBatch.from_pylist(asked, ASKED)
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         asked = [np.cumsum(unpack(x)) for x in rows["hashes"]]
@@ -118,7 +130,7 @@ def _corpus_counts(blocks: DataFrame, order: int) -> DataFrame:
         out.loc[out.index[0], ["total", "distinct"]] = totals.sum(), np.count_nonzero(totals)
         return out
 
-    asked = blocks.mapInPandas(ask, "k int, part long, block long, hashes binary, counts binary")
+    asked = blocks.mapInArrow(ask, "k int, part long, block long, hashes binary, counts binary")
     return asked.groupBy("k", "part").applyInPandas(add_up, "k int, part long, block long, counts binary, total long, distinct long")
 
 
@@ -190,6 +202,7 @@ def score_texts(
     total, distinct = (x or 0 for x in counts.where("k = 1").agg(F.sum("total"), F.sum("distinct")).first())
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        give_back()  # what the block before took
         row = next(rows.itertuples())
         grams, own = Grams(row, order), answers.sort_values(["k", "part"])
         counts = [np.concatenate([np.empty(0, np.uint64), *map(unpack, own["counts"][own["k"] == k])]).astype(np.int64) for k in range(1, order + 1)]

@@ -15,10 +15,11 @@ from collections.abc import Iterator, Mapping, Sequence
 from hashlib import sha256
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.storage import stored
+from tidewater.operators.numbering import numbered
 
 FANOUT = 8
 #: Characters of a digest in lowercase hex.
@@ -34,24 +35,6 @@ def row_digest(columns: Sequence[Column]) -> Column:
     return F.sha2(F.concat(*fields).cast("binary"), 256)
 
 
-def in_order(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
-    """Number rows from 0 within their group as ``place``, with the group's ``size``.
-
-    Rows are dealt by range, so that a large group spreads over many tasks, and
-    each task's rows are numbered from the counts of the tasks before it.
-    """
-    keys = [F.col(group).asc_nulls_first(), *(F.col(c).asc_nulls_first() for c in order)]
-    dealt = rows.withColumn("_copy", F.monotonically_increasing_id()).repartitionByRange(*keys, "_copy")
-    at = stored(dealt.sortWithinPartitions(*keys, "_copy").drop("_copy").withColumn("_at", F.monotonically_increasing_id()), "in-order")
-    task = F.shiftright("_at", 33).alias("_task")
-    tasks = at.groupBy(F.col(group).alias("_group"), task).agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
-    whole = Window.partitionBy("_group")
-    before = F.sum("_rows").over(whole.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
-    tasks = tasks.select("_group", "_task", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"), F.sum("_rows").over(whole).alias("size"))
-    met = at.join(tasks, F.col(group).eqNullSafe(F.col("_group")) & (task == F.col("_task")))
-    return met.select(*rows.columns, (F.col("_at") + F.col("_shift")).alias("place"), "size")
-
-
 def _levels(leaves: int) -> int:
     """Levels above the leaves until one node remains."""
     return next(d for d in range(64) if FANOUT**d >= leaves)
@@ -149,11 +132,11 @@ def prove_rows(
         F.col(tree_col).cast("string").alias("tree"), F.col(id_col).alias("id"),
         row_digest([F.col(c) for c in columns]).alias("leaf"), row_digest([got[c] for c in columns]).alias("received"),
     )
-    leaves = in_order(stored(leaves, "leaves"), "tree", ["id", "leaf"]).withColumn("block", F.expr(f"place div {FANOUT**block_levels}"))
+    leaves = numbered(stored(leaves, "leaves"), "tree", ["id", "leaf"]).withColumn("block", F.expr(f"place div {FANOUT**block_levels}"))
     blocks = leaves.groupBy("tree", "block").applyInPandas(block_root, "tree string, block long, size long, node string")
     blocks = stored(exchange(stored(blocks.withColumnRenamed("block", "place"), "block-roots")), "block-proofs")
 
-    subroots = in_order(blocks.where("place = 0").select(F.lit(0).alias("dataset"), "tree", F.col("node").alias("subroot")), "dataset", ["tree"])
+    subroots = numbered(blocks.where("place = 0").select(F.lit(0).alias("dataset"), "tree", F.col("node").alias("subroot")), "dataset", ["tree"])
     tops = exchange(subroots.select(F.lit(0).alias("tree"), "place", "size", F.col("subroot").alias("node"))).select("place", F.col("node").alias("root"), F.col("steps").alias("last"))
     tops = stored(subroots.join(tops, "place").select(F.col("tree").alias("name"), "subroot", "root", "last"), "roots")
     above = blocks.join(tops, F.col("tree").eqNullSafe(F.col("name"))).select("tree", F.col("place").alias("block"), "subroot", "root", F.concat("steps", "last").alias("steps"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.groups import connected, dealt, pairs_within, shared_buckets, whole_groups
-from tidewater.llm.storage import stored
+from tidewater.llm.storage import frugal, stored
 from tidewater.llm.text import mixed, shingle_set, utf8, word_hashes
 
 BANDS, BAND_ROWS = 16, 5
@@ -52,6 +52,7 @@ def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def sketches(documents: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
     """Per document: hash of its text, size and key of its shingle set, band keys, registers, shingle counts per cell."""
 
+    @frugal
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -85,6 +86,7 @@ def _candidates(members: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
     least = percent / 100
     floor = least - MARGIN * np.sqrt(least * (1 - least) / len(_FACTORS))
 
+    @frugal
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, group in whole_groups(batches):
             ids, size, component = (frame[c].to_numpy() for c in ("id", "n_shingles", "component"))
@@ -150,6 +152,7 @@ def near_duplicate_groups(
     members = stored(shared_buckets(chosen.select("id", F.explode("bands").alias("key"))), "buckets")
     payload = chosen.drop("bands")
 
+    @frugal
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(word_hashes(utf8(x).lower())[0], shingle_words).astype(np.int64) for x in batch["text"]]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.storage import stored
+from tidewater.llm.storage import frugal, stored
 from tidewater.llm.text import utf8
 from tidewater.llm.tokens import read_tokenizer, shared_pretokens
 
@@ -123,6 +123,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, id_co
     definition = read_tokenizer(tokenizer_path)
     end = id_bytes([END_ID])
 
+    @frugal
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids_of = shared_pretokens(definition, id_bytes)
         block, seen = TaskContext.get().partitionId(), Counter()

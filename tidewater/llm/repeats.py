@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.groups import dealt, whole_groups
-from tidewater.llm.storage import stored
+from tidewater.llm.storage import frugal, stored
 from tidewater.llm.text import BLOCK_BYTES, run_hashes, runs, stretch_sums, utf8
 
 Units = Callable[[bytes], np.ndarray]
@@ -48,6 +48,7 @@ def anchored_runs(units: np.ndarray, width: int, gram: int) -> Iterator[tuple[np
 
 
 def _document_runs(documents: DataFrame, units: Units, width: int, gram: int) -> DataFrame:
+    @frugal
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [(row, *part) for row, text in enumerate(batch["text"]) for part in anchored_runs(units(utf8(text)), width, gram)]
@@ -80,6 +81,7 @@ def repeated_stretches(documents: DataFrame, units: Units, width: int, gram: int
     needed = classes.join(contested, "key")
     wanted = needed.groupBy("first.id", "first.part").agg(F.collect_list(F.struct("key", "content", "count", "first.start", "windows", "copies")).alias("runs"))
 
+    @frugal
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -94,6 +96,7 @@ def repeated_stretches(documents: DataFrame, units: Units, width: int, gram: int
     texts = texts.select(documents["id"], "text", "runs")
     pieces = stored(texts.mapInPandas(cut, "id string, key long, content long, count long, doc long, start long, copies long, units binary").dropDuplicates(["id"]), "run-texts")
 
+    @frugal
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, group in whole_groups(batches):
             kind = np.uint8 if units(b"").dtype == np.uint8 else np.uint64

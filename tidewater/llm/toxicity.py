@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.storage import labelled_sample, stored
+from tidewater.llm.storage import frugal, labelled_sample, stored
 from tidewater.llm.text import terms_of
 
 #: Labelled documents that serve as examples.
@@ -122,6 +122,7 @@ def _unit(terms: dict[bytes, int], idf: dict[bytes, tuple[int, float]]) -> tuple
 def _telling_terms(texts: DataFrame) -> dict[bytes, tuple[int, float]]:
     """Terms whose share of documents differs between the labels beyond chance, with their number and IDF."""
 
+    @frugal
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = {y: Counter() for y in (0, 1)}
@@ -152,6 +153,7 @@ def example_index(documents: DataFrame, labels: DataFrame, label_col: str = "tox
     texts = stored(texts.groupBy(id_col, "label").agg(F.max("text").alias("text")), "examples")
     idf = _telling_terms(texts)
 
+    @frugal
     def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [count_known(x, idf) for x in batch["text"]]
@@ -169,6 +171,7 @@ def toxicity_of(documents: DataFrame, index: ExampleIndex, id_col: str = "doc_id
     kind = documents.schema[id_col].dataType.simpleString()
 
     @F.pandas_udf(f"struct<score: double, evidence: array<{kind}>, similarity: array<double>>")
+    @frugal
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         examples = shared.value
         for batch in texts:
