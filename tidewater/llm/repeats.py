@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.groups import dealt, whole_groups
-from tidewater.llm.storage import frugal, stored
+from tidewater.llm.storage import frugal, give_back, stored
 from tidewater.llm.text import BLOCK_BYTES, run_hashes, runs, stretch_sums, utf8
 
 Units = Callable[[bytes], np.ndarray]
@@ -123,9 +123,15 @@ def cut_documents(documents: DataFrame, stretches: DataFrame, cut: Callable[[byt
     names = [x.split()[0] for x in schema.split(",")]
 
     @F.pandas_udf(f"struct<{schema}>")
-    def apply(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
-        ends = (np.array([(r["first"], r["end"]) for r in own] if own is not None else [], np.int64).reshape(-1, 2) for own in removed)
-        return pd.DataFrame([cut(utf8(text), own) for text, own in zip(texts, ends)], columns=names)
+    @frugal
+    def apply(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, removed in batches:
+            ends = (np.array([(r["first"], r["end"]) for r in own] if own is not None else [], np.int64).reshape(-1, 2) for own in removed)
+            rows = [cut(utf8(text), own) for text, own in zip(texts, ends)]
+            del texts, removed  # a batch holds thousands of whole texts; keep no copy longer than needed
+            yield pd.DataFrame(rows, columns=names)
+            del rows
+            give_back()
 
     same = documents["id"].eqNullSafe(stretches["id"]) & (documents["part"] == stretches["part"])
     joined = documents.hint("merge").join(stretches.withColumnRenamed("stretches", "removed"), same, "left")
