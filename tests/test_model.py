@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.forest import cross_validate, permutation_importance, score, tree_summary
 from tidewater.plans import common
-from tidewater.plans.model import evaluate, fit_survival_model, sided_model_rows, with_delivered
+from tidewater.plans.model import accuracy_by_month, evaluate, fit_survival_model, sided_model_rows, with_delivered
 from tidewater.plans.preparation import PASSENGER_FEATURES
 
 
@@ -95,3 +95,16 @@ def test_delivered_rows_of_held_out_passengers_never_enter_training(spark, fitte
     merged = with_delivered(train, known, delivered)
     assert merged.join(common.test_of(sided), "passenger_id", "left_semi").count() == 0
     assert merged.count() == train.count() + 1 and merged.where("passenger_id = -1").count() == 1
+
+
+def test_monitoring_counts_only_unknown_labelled_passengers_by_month(fitted):
+    sided, model = fitted
+    # invented deliveries: the same passengers under new keys in two months, some of them known
+    day = F.when(F.col("passenger_id") % 2 == 0, "2026-03-31").otherwise("2026-04-01")
+    rows = common.test_of(sided).drop("side").withColumn("file_name", F.concat(F.lit("inbox/"), day, F.lit("/m-1-labelled.csv")))
+    known = rows.where("passenger_id % 5 = 0")
+    got = {str(r.batch_month): r for r in accuracy_by_month(model, rows, known).collect()}
+    new = rows.where("passenger_id % 5 != 0 AND survived IS NOT NULL")
+    assert {m: r.n_labelled for m, r in got.items()} == {
+        "2026-03-01": new.where("passenger_id % 2 = 0").count(), "2026-04-01": new.where("passenger_id % 2 != 0").count()}
+    assert all(0 <= r.mean_probability <= 1 and r.accuracy > 0.6 for r in got.values())

@@ -25,6 +25,7 @@ from tidewater.plans.manifest import manifest_current_passengers
 from tidewater.plans.preparation import PASSENGER_FEATURES
 from tidewater.session import fresh_dir
 from tidewater.sources.csv import write_single_csv
+from tidewater.sources.manifest import batch_day
 
 MODEL_COLUMNS = [KEY, LABEL, *NUMERIC, *CATEGORICAL]
 N_TREES = 20
@@ -251,3 +252,20 @@ def retrain_with_feed(spark: SparkSession, folder: str) -> DataFrame:
         found = accuracy(score(model, test, [LABEL]), LABEL, "prediction").first()
         out.append((name, learnt.where(F.col(LABEL).isNotNull()).count(), found["n_labelled"], found["accuracy"]))
     return spark.createDataFrame(out, "model STRING, n_train BIGINT, n_test BIGINT, accuracy DOUBLE")
+
+
+def accuracy_by_month(model: PipelineModel, delivered: DataFrame, known: DataFrame) -> DataFrame:
+    """How a fitted model does on labelled passengers it does not know, per month of the file that brought them."""
+    new = delivered.where(F.col(LABEL).isNotNull()).join(known.select(KEY).distinct(), KEY, "left_anti")
+    month = F.trunc(batch_day(F.col("file_name")), "month").alias("batch_month")
+    scored = score(model, new, [LABEL, month])
+    return scored.groupBy("batch_month").agg(
+        F.count(F.lit(1)).alias("n_labelled"), F.avg(F.col(LABEL).cast("double")).alias("survival_rate"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg((F.col(LABEL) == F.col("prediction")).cast("double")).alias("accuracy"))
+
+
+def feed_model_monitoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by month, whether the survival model still holds for passengers delivered after it was fitted."""
+    model = fit_survival_model(sided_model_rows(spark, folder))
+    return accuracy_by_month(model, manifest_current_passengers(spark, folder), passengers(spark, folder))
