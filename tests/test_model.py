@@ -2,13 +2,16 @@
 probabilities, accuracy above the majority share, determinism across input
 partitioning, and identical scores after saving and loading."""
 
+import hashlib
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tidewater.operators.forest import cross_validate, permutation_importance, score, tree_summary
+from tidewater.operators.forest import compare_settings, cross_validate, fit_forest_model, permutation_importance, score, tree_summary
 from tidewater.plans import common
-from tidewater.plans.model import accuracy_by_month, evaluate, fit_survival_model, sided_model_rows, with_delivered
+from tidewater.plans.model import (accuracy_by_month, evaluate, fit_survival_model, side_counts, sided_model_rows,
+                                   travel_group_sides, with_delivered)
 from tidewater.plans.preparation import PASSENGER_FEATURES
 
 
@@ -108,3 +111,35 @@ def test_monitoring_counts_only_unknown_labelled_passengers_by_month(fitted):
     assert {m: r.n_labelled for m, r in got.items()} == {
         "2026-03-01": new.where("passenger_id % 2 = 0").count(), "2026-04-01": new.where("passenger_id % 2 != 0").count()}
     assert all(0 <= r.mean_probability <= 1 and r.accuracy > 0.6 for r in got.values())
+
+
+def test_compared_settings_are_judged_on_held_out_parts_only(fitted):
+    rows = fitted[0].limit(900).withColumn("fold", F.col("passenger_id") % 4).cache()
+    # An invented port in the fold that belongs to no part: preparing or scoring it would fail.
+    rows = rows.withColumn("embarked", F.when(F.col("fold") == 0, "X").otherwise(F.col("embarked")))
+    settings = [{"max_depth": 0}, {"max_depth": 5, "max_features": "all"}]
+    got = compare_settings(rows, "passenger_id", "survived", PASSENGER_FEATURES, settings, [(1,), (2, 3)], n_trees=3)
+    right, seen = 0, rows.where("fold > 0 AND survived IS NOT NULL").count()
+    for held, learnt in (("fold = 1", "fold IN (2, 3)"), ("fold IN (2, 3)", "fold = 1")):
+        model = fit_forest_model(rows.where(learnt), "passenger_id", "survived", PASSENGER_FEATURES, n_trees=3, max_depth=0)
+        right += score(model, rows.where(held), ["survived"]).where("survived = prediction").count()
+    assert got[0] == (seen, right / seen)
+    assert got[1][0] == seen and got[1][1] > got[0][1] + 0.05
+
+
+def test_travel_groups_stay_on_one_side(spark):
+    # made-up groups: one holds a third of the passengers
+    groups = [f"T{i % 40}" if i % 3 else "GROUP" for i in range(600)]
+    rows = spark.createDataFrame([(i, g, None if i % 50 == 0 else i % 2) for i, g in enumerate(groups)], "passenger_id LONG, travel_group STRING, survived INT")
+    sided = travel_group_sides(rows)
+    sides = {r.travel_group: r.side for r in sided.select("travel_group", "side").distinct().collect()}
+    want, held = {g: "train" for g in groups}, 0
+    for g in sorted(set(groups), key=lambda g: hashlib.md5(f"42:{g}".encode()).hexdigest()):
+        if held >= 60:
+            break
+        want[g], held = "test", held + groups.count(g)
+    assert sides == want and sided.count() == 600
+    counts = side_counts(sided, "travel_group").first()
+    assert counts.n_shared == 0 and counts.n_train + counts.n_test == 588
+    split = rows.withColumn("side", F.when(F.col("passenger_id") < 3, "test").otherwise("train"))
+    assert tuple(side_counts(split, "travel_group").first()) == (586, 2, 2)

@@ -94,17 +94,22 @@ def fit_laid_out(laid: DataFrame, label: str, spec: FeatureSpec, *, n_trees: int
     to the executors; it pays off only for very deep trees.
     """
     prep = preparation_pipeline(spec).fit(laid)
-    prepared = (prep.transform(laid).where(F.col(label).isNotNull())
-                .withColumn("label", F.col(label).cast("double")))
-    n_features = len(spec.slot_names(prep))
-    forest = RandomForestClassifier(
+    forest = fit_forest(prep.transform(laid), label, len(spec.slot_names(prep)), n_trees=n_trees, max_depth=max_depth,
+                        max_features=max_features, max_bins=max_bins, seed=seed, cache_node_ids=cache_node_ids)
+    return PipelineModel(stages=[*prep.stages, forest])
+
+
+def fit_forest(prepared: DataFrame, label: str, n_features: int, *, n_trees: int = 20, max_depth: int = MAX_DEPTH,
+               max_features: str | None = None, max_bins: int = MAX_BINS, seed: int = 42,
+               cache_node_ids: bool = False) -> RandomForestClassificationModel:
+    """The forest alone, on rows whose feature vectors are prepared."""
+    return RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=n_trees, maxDepth=max_depth,
         maxBins=max_bins, impurity="gini", bootstrap=True, subsamplingRate=1.0,
         featureSubsetStrategy=max_features or features_per_split(n_features),
         minInstancesPerNode=1, minInfoGain=0.0, seed=seed, cacheNodeIds=cache_node_ids,
         checkpointInterval=10,
-    ).fit(prepared)
-    return PipelineModel(stages=[*prep.stages, forest])
+    ).fit(prepared.where(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("double")))
 
 
 def fit_forest_model(train: DataFrame, key: str, label: str, spec: FeatureSpec, **settings) -> PipelineModel:
@@ -144,6 +149,43 @@ def cross_validate(rows: DataFrame, key: str, label: str, spec: FeatureSpec, fol
         laid.unpersist()
 
 
+def compare_settings(rows: DataFrame, key: str, label: str, spec: FeatureSpec, settings: Sequence[dict],
+                     parts: Sequence[Sequence[int]], fold_col: str = "fold", at_once: int = 4,
+                     **common) -> list[tuple[int, float | None]]:
+    """Per forest setting, the labelled rows held out and the share of them predicted correctly.
+
+    Each of ``parts`` names folds that are held out together while the forests
+    learn from the other parts; rows in no part are left alone. The
+    preparation of a part does not depend on the setting, so it is fitted
+    once and its vectors are kept for all forests, ``at_once`` of which are
+    fitted at the same time.
+    """
+    used = rows.where(F.col(fold_col).isin([fold for part in parts for fold in part]))
+    used = used.select(key, label, fold_col, *spec.numeric, *spec.categorical)
+    laid = training_layout(used, key, used.count()).persist(StorageLevel.MEMORY_AND_DISK)
+    seen, right = 0, [0] * len(settings)
+    try:
+        for part in parts:
+            held = F.col(fold_col).isin(list(part))
+            prep = preparation_pipeline(spec).fit(laid.where(~held))
+            prepared = prep.transform(laid).where(F.col(label).isNotNull()).select(label, fold_col, "features").persist(StorageLevel.MEMORY_AND_DISK)
+
+            def hits(setting: dict) -> int:
+                forest = fit_forest(prepared.where(~held), label, len(spec.slot_names(prep)), **common, **setting)
+                return score(forest, prepared.where(held), [label]).where(F.col(label) == F.col("prediction")).count()
+
+            try:
+                seen += prepared.where(held).count()
+                with ThreadPool(at_once) as pool:
+                    found = pool.map(inheritable_thread_target(rows.sparkSession)(hits), settings)
+            finally:
+                prepared.unpersist()
+            right = [a + b for a, b in zip(right, found)]
+    finally:
+        laid.unpersist()
+    return [(seen, n / seen if seen else None) for n in right]
+
+
 def permutation_importance(model: PipelineModel, rows: DataFrame, key: str, label: str, columns: Sequence[str],
                            shuffles: int = 10, seed: int = 42) -> DataFrame:
     """How much accuracy a model loses when one column's values are dealt anew, as (column_name, accuracy, importance).
@@ -177,7 +219,7 @@ def tree_summary(model: PipelineModel) -> list[tuple[int, int, int]]:
     return [(i, int(t.numNodes), int(t.depth)) for i, t in enumerate(forest_of(model).trees)]
 
 
-def score(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+def score(model: PipelineModel | RandomForestClassificationModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus ``probability`` of class 1 and ``prediction``.
 
     The probability is the mean of the trees' class-1 probabilities; the

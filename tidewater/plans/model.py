@@ -15,12 +15,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.forest import (FeatureSpec, cross_validate, fit_forest_model, permutation_importance, score,
-                                        tree_summary)
+from tidewater.operators.drift import feature_drift
+from tidewater.operators.forest import (MAX_DEPTH, FeatureSpec, compare_settings, cross_validate, fit_forest_model,
+                                        permutation_importance, score, tree_summary)
 from tidewater.operators.metrics import accuracy, confusion_matrix, metric_rows
-from tidewater.operators.split import with_fold
-from tidewater.plans.common import (CATEGORICAL, KEY, LABEL, NUMERIC, labelled_once, labelled_sides, passengers,
-                                    persisted, test_of, train_of, unlabelled_once)
+from tidewater.operators.split import with_fold, with_side
+from tidewater.plans.common import (CATEGORICAL, KEY, LABEL, NUMERIC, TEST_FRACTION, labelled_once, labelled_sides,
+                                    passengers, persisted, test_of, train_of, unlabelled_once)
 from tidewater.plans.manifest import manifest_current_passengers
 from tidewater.plans.preparation import PASSENGER_FEATURES
 from tidewater.session import fresh_dir
@@ -221,6 +222,66 @@ def cross_validate_forest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(found, "fold INT, n_train BIGINT, n_test BIGINT, accuracy DOUBLE")
 
 
+TUNED = [("5", "sqrt"), ("5", "all"), ("10", "sqrt"), ("10", "all"), ("none", "sqrt"), ("none", "all")]   # simplest first
+
+
+def tune_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose the forest's depth and features per split on the train side, then judge the choice once on the test side.
+
+    The train side is held out in three parts. Among equally good settings the
+    simplest is chosen; its forest is fitted again on the whole train side and
+    saved with its preparation.
+    """
+    raw = passengers(spark, folder)
+    rows = persisted(with_fold(labelled_once(spark, folder, MODEL_COLUMNS), KEY, 10, SEED, keys_from=raw))
+    settings = [{"max_depth": MAX_DEPTH if depth == "none" else int(depth), "max_features": None if features == "sqrt" else features}
+                for depth, features in TUNED]
+    try:
+        found = compare_settings(rows, KEY, LABEL, PASSENGER_FEATURES, settings, [(1, 2, 3), (4, 5, 6), (7, 8, 9)],
+                                 n_trees=N_TREES, seed=SEED)
+        best = max(range(len(found)), key=lambda i: found[i][1] or 0.0)
+        model = fit_forest_model(rows.where("fold > 0"), KEY, LABEL, PASSENGER_FEATURES, n_trees=N_TREES, seed=SEED, **settings[best])
+        save_model(model, fresh_dir(spark, "tuned-model"))
+        judged = accuracy(score(model, rows.where("fold = 0"), [LABEL]), LABEL, "prediction").first()["accuracy"]
+    finally:
+        rows.unpersist()
+    out = [(*TUNED[i], n, share, i == best, judged if i == best else None) for i, (n, share) in enumerate(found)]
+    return spark.createDataFrame(out, "max_depth STRING, max_features STRING, n_validation BIGINT, "
+                                      "validation_accuracy DOUBLE, chosen BOOLEAN, test_accuracy DOUBLE")
+
+
+def side_counts(sided: DataFrame, group: str) -> DataFrame:
+    """Labelled rows on each side, and those on the test side whose group has any row on the train side."""
+    labelled, test = F.col(LABEL).isNotNull(), F.col("side") == "test"
+    groups = sided.groupBy(group).agg(F.count_if(labelled & ~test).alias("n_train"), F.count_if(labelled & test).alias("n_test"),
+                                      F.max(~test).alias("in_train"))
+    return groups.agg(F.sum("n_train").alias("n_train"), F.sum("n_test").alias("n_test"),
+                      F.sum(F.when(F.col("in_train"), F.col("n_test")).otherwise(0)).alias("n_shared"))
+
+
+def travel_group_sides(rows: DataFrame) -> DataFrame:
+    """``rows`` with a side that keeps passengers of one ``travel_group`` together."""
+    return with_side(rows, "travel_group", TEST_FRACTION, SEED, per_row=True)
+
+
+def travel_group_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """The forest's accuracy on passengers held out one by one, and held out with everyone on their ticket.
+
+    A passenger without a ticket travels alone.
+    """
+    sided = persisted(labelled_sides(spark, folder, [*MODEL_COLUMNS, "ticket"]).withColumn(
+        "travel_group", F.coalesce("ticket", F.col(KEY).cast("string"))))
+    out = []
+    try:
+        for split, rows in (("passenger", sided), ("group", travel_group_sides(sided.drop("side")))):
+            counts = side_counts(rows, "travel_group").first()
+            found = accuracy(score(fit_survival_model(rows), test_of(rows), [LABEL]), LABEL, "prediction").first()
+            out.append((split, *counts, found["accuracy"]))
+    finally:
+        sided.unpersist()
+    return spark.createDataFrame(out, "split STRING, n_train BIGINT, n_test BIGINT, n_shared BIGINT, accuracy DOUBLE")
+
+
 def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy that the survival model loses on unseen passengers when one input column is shuffled."""
     sided = sided_model_rows(spark, folder)
@@ -269,3 +330,13 @@ def feed_model_monitoring(spark: SparkSession, folder: str) -> DataFrame:
     """Month by month, whether the survival model still holds for passengers delivered after it was fitted."""
     model = fit_survival_model(sided_model_rows(spark, folder))
     return accuracy_by_month(model, manifest_current_passengers(spark, folder), passengers(spark, folder))
+
+
+def feed_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's delivered passengers differ from the training data in the model's input columns."""
+    columns = [*NUMERIC, *CATEGORICAL]
+    train = train_of(labelled_sides(spark, folder, [KEY, *columns]))
+    month = F.trunc(batch_day(F.col("file_name")), "month").alias("batch_month")
+    delivered = manifest_current_passengers(spark, folder).select(month, *columns)
+    found = feature_drift(delivered, "batch_month", train, NUMERIC, CATEGORICAL)
+    return found.withColumnsRenamed({"n_rows": "n_passengers", "reference_missing_share": "train_missing_share"})
