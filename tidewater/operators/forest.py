@@ -150,39 +150,43 @@ def cross_validate(rows: DataFrame, key: str, label: str, spec: FeatureSpec, fol
 
 
 def compare_settings(rows: DataFrame, key: str, label: str, spec: FeatureSpec, settings: Sequence[dict],
-                     parts: Sequence[Sequence[int]], fold_col: str = "fold", at_once: int = 4,
+                     parts: Sequence[Sequence[int]], fold_col: str = "fold", at_once: int = 6,
                      **common) -> list[tuple[int, float | None]]:
     """Per forest setting, the labelled rows held out and the share of them predicted correctly.
 
     Each of ``parts`` names folds that are held out together while the forests
     learn from the other parts; rows in no part are left alone. The
     preparation of a part does not depend on the setting, so it is fitted
-    once and its vectors are kept for all forests, ``at_once`` of which are
-    fitted at the same time.
+    once and its vectors are kept for all forests. ``at_once`` forests are
+    fitted at the same time, those of the last settings first: list the
+    cheapest setting first, so that no long fit is left for the end.
     """
     used = rows.where(F.col(fold_col).isin([fold for part in parts for fold in part]))
     used = used.select(key, label, fold_col, *spec.numeric, *spec.categorical)
     laid = training_layout(used, key, used.count()).persist(StorageLevel.MEMORY_AND_DISK)
-    seen, right = 0, [0] * len(settings)
+    kept = [laid]
     try:
+        prepared = []
         for part in parts:
             held = F.col(fold_col).isin(list(part))
             prep = preparation_pipeline(spec).fit(laid.where(~held))
-            prepared = prep.transform(laid).where(F.col(label).isNotNull()).select(label, fold_col, "features").persist(StorageLevel.MEMORY_AND_DISK)
-
-            def hits(setting: dict) -> int:
-                forest = fit_forest(prepared.where(~held), label, len(spec.slot_names(prep)), **common, **setting)
-                return score(forest, prepared.where(held), [label]).where(F.col(label) == F.col("prediction")).count()
-
-            try:
-                seen += prepared.where(held).count()
-                with ThreadPool(at_once) as pool:
-                    found = pool.map(inheritable_thread_target(rows.sparkSession)(hits), settings)
-            finally:
-                prepared.unpersist()
-            right = [a + b for a, b in zip(right, found)]
+            vectors = prep.transform(laid).where(F.col(label).isNotNull()).select(label, held.alias("held"), "features")
+            kept.append(vectors.persist(StorageLevel.MEMORY_AND_DISK))
+            prepared.append((kept[-1], len(spec.slot_names(prep)), kept[-1].where("held").count()))
+
+        def hits(task: tuple[int, int]) -> int:
+            vectors, n_features, _ = prepared[task[1]]
+            forest = fit_forest(vectors.where("NOT held"), label, n_features, **common, **settings[task[0]])
+            return score(forest, vectors.where("held"), [label]).where(F.col(label) == F.col("prediction")).count()
+
+        tasks = [(i, k) for i in reversed(range(len(settings))) for k in range(len(parts))]
+        with ThreadPool(at_once) as pool:
+            found = dict(zip(tasks, pool.map(inheritable_thread_target(rows.sparkSession)(hits), tasks, chunksize=1)))
     finally:
-        laid.unpersist()
+        for frame in kept:
+            frame.unpersist()
+    seen = sum(n for _, _, n in prepared)
+    right = [sum(found[i, k] for k in range(len(parts))) for i in range(len(settings))]
     return [(seen, n / seen if seen else None) for n in right]
 
 

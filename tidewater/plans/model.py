@@ -24,7 +24,7 @@ from tidewater.plans.common import (CATEGORICAL, KEY, LABEL, NUMERIC, TEST_FRACT
                                     passengers, persisted, test_of, train_of, unlabelled_once)
 from tidewater.plans.manifest import manifest_current_passengers
 from tidewater.plans.preparation import PASSENGER_FEATURES
-from tidewater.session import fresh_dir
+from tidewater.session import checkpoint_root, fresh_dir
 from tidewater.sources.csv import write_single_csv
 from tidewater.sources.manifest import batch_day
 
@@ -234,8 +234,9 @@ def tune_forest(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = passengers(spark, folder)
     rows = persisted(with_fold(labelled_once(spark, folder, MODEL_COLUMNS), KEY, 10, SEED, keys_from=raw))
-    settings = [{"max_depth": MAX_DEPTH if depth == "none" else int(depth), "max_features": None if features == "sqrt" else features}
-                for depth, features in TUNED]
+    checkpoint_root(spark)      # where the deepest forests keep the node of each row
+    settings = [{"max_depth": MAX_DEPTH if depth == "none" else int(depth), "max_features": None if features == "sqrt" else features,
+                 "cache_node_ids": (depth, features) == ("none", "all")} for depth, features in TUNED]
     try:
         found = compare_settings(rows, KEY, LABEL, PASSENGER_FEATURES, settings, [(1, 2, 3), (4, 5, 6), (7, 8, 9)],
                                  n_trees=N_TREES, seed=SEED)
