@@ -8,6 +8,9 @@ the cluster's shared folder and reads it back for the next.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,27 @@ from tidewater.llm.storage import stored
 from tidewater.llm.toxicity import example_index, toxicity_of
 from tidewater.sources.tables import read_table
 
+#: Bytes of text that a Python worker gets at a time. It holds several copies of them.
+BATCH_BYTES = 8 << 20
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """A stage whose texts reach Python workers ``BATCH_BYTES`` at a time.
+
+    The session keeps the setting, since the stage's result is computed later.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, documents, folder)
+
+    return run_stage
+
 
+@in_small_batches
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are likelier toxic than not, judged by all labelled examples.
 
@@ -32,6 +55,7 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
     return documents.where(toxicity_of(documents, index)["score"] < 0.5)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares at least 80% of its five-word shingles."""
     dropped = near_duplicate_groups(documents).where(~F.col("kept")).select("doc_id", F.col("text_hash").alias("_text")).distinct()
@@ -39,6 +63,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
     return kept.dropDuplicates(["doc_id", "_text"]).select(documents.columns)
 
 
+@in_small_batches
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Cut 50-word passages that an earlier document holds; documents left without a word go."""
     cut = remove_repeated_phrases(documents)
@@ -48,11 +73,13 @@ def cut_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str
     return left.select(*(changed.get(c, F.col(f"row.{c}")).alias(c) for c in documents.columns))
 
 
+@in_small_batches
 def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of under-represented sources, up to twice, until the mix meets its targets; none is lost."""
     return repeat_documents(documents, mix_sources(documents, least=1.0))
 
 
+@in_small_batches
 def pack(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Pack all documents into training sequences."""
     return pack_documents(documents, word_tokenizer(), SEQUENCE_TOKENS)
