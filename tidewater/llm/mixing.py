@@ -10,6 +10,7 @@ from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,10 +125,14 @@ def mix_sources(
     sizes = {s: found[s][0] for s in names}
     targets = share_targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(names)}, share * sum(sizes.values()), least, most)
     spark = documents.sparkSession
-    sources = spark.createDataFrame(
-        [(i, s, sizes[s], float(targets[s]), found[s][1]) for i, s in enumerate(names)],
-        "part int, source string, source_size long, target double, rows long",
-    )
+    # Arrow tables reach Spark without Python workers, which rows would start on the executors.
+    sources = spark.createDataFrame(pa.table({
+        "part": pa.array(list(range(len(names))), pa.int32()),
+        "source": pa.array(names, pa.string()),
+        "source_size": pa.array([sizes[s] for s in names], pa.int64()),
+        "target": pa.array([targets[s] for s in names], pa.float64()),
+        "rows": pa.array([found[s][1] for s in names], pa.int64()),
+    }))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = (
         sized.join(F.broadcast(sources.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name")))
@@ -152,7 +157,7 @@ def mix_sources(
         per_part = rows.groupBy("part").count()
         counts = {r["part"]: r["count"] for r in per_part.collect()}
         most_rows = max(counts.values(), default=0)
-        groups = spark.createDataFrame([(p, -(-n // GROUP_ROWS)) for p, n in counts.items()], "part int, groups long")
+        groups = spark.createDataFrame(pa.table({"part": pa.array(list(counts), pa.int32()), "groups": pa.array([-(-n // GROUP_ROWS) for n in counts.values()], pa.int64())}))
         rows = rows.join(F.broadcast(groups), "part")
     copies = (F.col("whole") + F.when(F.col("chance") >= 1 - _SURE, 1).otherwise(0)).cast("int")
     return done.join(F.broadcast(sources), "part").select(F.col("id").alias(id_col), "size", F.col("source").alias(source_col), "source_size", "target", copies.alias("copies"))

@@ -133,6 +133,8 @@ def cut_documents(documents: DataFrame, stretches: DataFrame, cut: Callable[[byt
             del rows
             give_back()
 
+    # Else a filter on what is left would be moved below the cut, and every text cut twice.
+    apply = apply.asNondeterministic()
     same = documents["id"].eqNullSafe(stretches["id"]) & (documents["part"] == stretches["part"])
     joined = documents.hint("merge").join(stretches.withColumnRenamed("stretches", "removed"), same, "left")
     cuts = joined.select(*(documents[c] for c in documents.columns if c not in ("part", "text")), apply(documents["text"], "removed").alias("cut"))
