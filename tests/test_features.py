@@ -62,3 +62,27 @@ def test_columns_of_any_number_of_categories(spark):
     df = spark.range(12_000).selectExpr("'k' || id AS c").union(spark.sql("SELECT 'k7' AS c"))
     model = MostFrequentImputer(inputCols=["c"]).fit(df)
     assert model.getOrDefault(model.fillValues) == ["k7"]
+
+
+def test_sparse_indicators_equal_the_lists(spark, edge, tmp_path):
+    filled = edge.where("embarked IS NOT NULL AND sex IS NOT NULL AND fare IS NOT NULL")
+    cols = {"inputCols": ["embarked", "sex"], "outputCols": ["e", "s"]}
+    parts = FeatureAssembler(inputCols=["fare", "e", "s"], outputCol="features", arrayCol="arr")
+    found = []
+    for sparse in (False, True):
+        path = f"{tmp_path}/{sparse}"
+        Pipeline(stages=[IndicatorEncoder(sparse=sparse, **cols), parts]).fit(filled).save(path)
+        out = PipelineModel.load(path).transform(filled)
+        found.append((out.columns, {r.passenger_id: (r.arr, r.features.toArray().tolist()) for r in out.collect()}))
+    assert found[0] == found[1] and len(found[0][1]) > 3
+
+
+def test_very_many_categories_take_one_slot_per_row(spark):
+    rows = spark.range(100_000).selectExpr("format_string('k%06d', id) AS c", "id")
+    model = IndicatorEncoder(inputCols=["c"], outputCols=["o"], sparse=True).fit(rows)
+    found = model.transform(rows.where("id % 9973 = 0")).collect()
+    assert len(found) == 11
+    assert all((r.o.size, r.o.indices.tolist(), r.o.values.tolist()) == (100_000, [r.id], [1.0]) for r in found)
+    for bad in ("'z'", "CAST(NULL AS STRING)"):
+        with pytest.raises(Exception, match="column c"):
+            model.transform(spark.sql(f"SELECT {bad} AS c")).collect()

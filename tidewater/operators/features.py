@@ -13,9 +13,11 @@ saves and loads with the standard ML persistence.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCol, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -209,11 +211,16 @@ class IndicatorEncoder(Estimator, _Cols, DefaultParamsReadable, DefaultParamsWri
 
     No category is dropped. A value outside the fitted categories fails the
     job with an error naming the column, rather than encoding as all zeros.
+    ``sparse`` gives ML vectors that hold only the one slot that is set, for
+    columns of very many categories; otherwise slots are lists of integers.
     """
 
+    sparse = Param(Params._dummy(), "sparse", "sparse vectors instead of lists", typeConverter=TypeConverters.toBoolean)
+
     @keyword_only
-    def __init__(self, *, inputCols=None, outputCols=None):
+    def __init__(self, *, inputCols=None, outputCols=None, sparse=False):
         super().__init__()
+        self._setDefault(sparse=False)
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "IndicatorEncoderModel":
@@ -224,36 +231,61 @@ class IndicatorEncoder(Estimator, _Cols, DefaultParamsReadable, DefaultParamsWri
         if empty:
             raise ValueError(f"no category to encode in column(s): {', '.join(empty)}")
         return IndicatorEncoderModel(inputCols=cols, outputCols=[o for _, o in self._pairs()],
-                                     categories=cats)
+                                     categories=cats, sparse=self.getOrDefault(self.sparse))
 
 
 class IndicatorEncoderModel(Model, _Cols, DefaultParamsReadable, DefaultParamsWritable):
     categories = Param(Params._dummy(), "categories", "sorted categories per column",
                        typeConverter=TypeConverters.identity)
+    sparse = Param(Params._dummy(), "sparse", "sparse vectors instead of lists", typeConverter=TypeConverters.toBoolean)
 
     @keyword_only
-    def __init__(self, *, inputCols=None, outputCols=None, categories=None):
+    def __init__(self, *, inputCols=None, outputCols=None, categories=None, sparse=False):
         super().__init__()
+        self._setDefault(sparse=False)
         self._set(**self._input_kwargs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
+        if self.getOrDefault(self.sparse):
+            for (c, o), cats in zip(self._pairs(), self.getOrDefault(self.categories)):
+                df = _sparse_indicators(df, c, o, cats)
+            return df
         out = {}
         for (c, o), cats in zip(self._pairs(), self.getOrDefault(self.categories)):
             v = F.col(c).cast("string")
             slot = F.array_position(F.array(*[F.lit(k) for k in cats]), v)
             encoded = F.transform(F.sequence(F.lit(1), F.lit(len(cats))), lambda i: (i == slot).cast("int"))
-            out[o] = F.when(slot > 0, encoded).otherwise(F.raise_error(
-                F.concat(F.lit(f"column {c}: category never seen in training: "),
-                         F.coalesce(v, F.lit("NULL"))))).cast("array<int>")
+            out[o] = F.when(slot > 0, encoded).otherwise(_unseen(c)).cast("array<int>")
         return _replace(df, out)
 
 
+def _unseen(c: str):
+    value = F.coalesce(F.col(c).cast("string"), F.lit("NULL"))
+    return F.raise_error(F.concat(F.lit(f"column {c}: category never seen in training: "), value))
+
+
+def _sparse_indicators(df: DataFrame, c: str, out: str, cats: list[str]) -> DataFrame:
+    """Slots from a joined table of the categories, which is no larger than the fitted model that holds them."""
+    slots = pa.table({"_category": pa.array(cats, pa.string()), "_slot": pa.array(range(len(cats)), pa.float64())})
+    table = F.broadcast(df.sparkSession.createDataFrame(slots))
+    found = df.join(table, F.col(c).cast("string") == F.col("_category"), "left")
+    slot = F.coalesce(F.col("_slot"), _unseen(c).cast("double"))
+    # The number of slots travels with the column, so that fitting needs no job.
+    size = {"ml_attr": {"type": "nominal", "num_vals": len(cats)}}
+    numbered = found.select(*(F.col(f"`{x}`") for x in df.columns), slot.alias("_slot", metadata=size))
+    encoder = OneHotEncoder(inputCols=["_slot"], outputCols=["_indicators"], dropLast=False)
+    encoded = encoder.fit(numbered).transform(numbered)
+    return _replace(encoded, {out: F.col("_indicators")}).drop("_slot", "_indicators")
+
+
 # ---------------------------------------------------------------- assembly
 
 class FeatureAssembler(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Concatenate scalar and array columns, in order, into one ML vector.
+    """Concatenate scalar, array and vector columns, in order, into one ML vector.
 
-    ``arrayCol`` optionally also keeps the same values as ARRAY<DOUBLE>.
+    With a vector among them, the result is stored sparse where that is
+    smaller, and a missing value fails the job. ``arrayCol`` optionally also
+    keeps the same values as ARRAY<DOUBLE>.
     """
 
     arrayCol = Param(Params._dummy(), "arrayCol", "optional ARRAY<DOUBLE> copy of the features",
@@ -266,6 +298,8 @@ class FeatureAssembler(Transformer, HasInputCols, HasOutputCol, DefaultParamsRea
         self._set(**self._input_kwargs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
+        if any(df.schema[c].dataType.typeName() == "vectorudt" for c in self.getInputCols()):
+            return self._join_vectors(df)
         parts = []
         for c in self.getInputCols():
             dtype = df.schema[c].dataType.simpleString()
@@ -278,3 +312,12 @@ class FeatureAssembler(Transformer, HasInputCols, HasOutputCol, DefaultParamsRea
         if self.getOrDefault(self.arrayCol):
             out[self.getOrDefault(self.arrayCol)] = arr
         return _replace(df, out)
+
+    def _join_vectors(self, df: DataFrame) -> DataFrame:
+        parts = {f"_part{i}": array_to_vector(F.col(c).cast("array<double>")) if df.schema[c].dataType.typeName() == "array" else F.col(c)
+                 for i, c in enumerate(self.getInputCols())}
+        joined = VectorAssembler(inputCols=list(parts), outputCol="_joined").transform(_replace(df, parts))
+        out = {self.getOutputCol(): F.col("_joined")}
+        if self.getOrDefault(self.arrayCol):
+            out[self.getOrDefault(self.arrayCol)] = vector_to_array("_joined")
+        return _replace(joined, out).drop("_joined", *parts)
