@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -80,6 +82,17 @@ def test_arrival_order_does_not_matter(spark, scratch, order):
     assert ms.arrivals(spark, out).agg({"n_files": "sum"}).first()[0] == len({r[0] for r in rows})
 
 
+def test_many_small_files_share_a_batch(spark, scratch):
+    rows = _feed_rows()
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    for turn in range(5):
+        spark.createDataFrame(rows[turn::5], manifest.LINES_SCHEMA).coalesce(1).write.parquet(f"{landing}/chunk={turn}")
+    ms.run_ingest(ms.feed_stream(spark, landing), out, f"{scratch}/ckpt")
+    assert [d.name for d in Path(out, ms.TYPED).glob("batch_id=[0-9]*")] == ["batch_id=0"]
+    batch = manifest.parsed_records(manifest.distinct_lines(spark.createDataFrame(rows, manifest.LINES_SCHEMA)))
+    assert sorted(map(str, ms.typed_rows(spark, out).collect())) == sorted(map(str, manifest.good_records(batch).collect()))
+
+
 def test_a_batch_needs_no_earlier_output(spark, scratch):
     rows = _feed_rows()
     late = max(r[0] for r in rows)

@@ -58,16 +58,21 @@ NEWS_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, first_landed_at TI
 # Per file: its header line, the first and last numbers of the runs of lines taken, and waiting lines.
 STATE_SCHEMA = "header_line STRING, starts ARRAY<BIGINT>, ends ARRAY<BIGINT>, waiting_no ARRAY<BIGINT>, waiting_line ARRAY<STRING>"
 MISSING_COLUMNS = list(manifest.TYPED_ORDER)
+BYTES_PER_BATCH = 64 << 20
 
 
 def feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                files_per_batch: int = 1) -> DataFrame:
-    """The landed line files of ``folder`` (and its subfolders) as a stream,
-    oldest files first, ``files_per_batch`` files per micro-batch."""
+                files_per_batch: int | None = None, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """The landed line files of ``folder`` (and its subfolders) as a stream, oldest files first.
+
+    A micro-batch takes files of ``bytes_per_batch`` in all (at least one
+    file), so that a backlog of many small files costs no more batches than
+    one of few large files; ``files_per_batch`` sets a number of files instead.
+    """
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (spark.readStream.schema(manifest.LINES_SCHEMA)
             .option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(folder))
+            .option(*limit).option("latestFirst", "false").parquet(folder))
 
 
 def _batch_path(root: str, table: str, batch_id: int) -> str:
@@ -93,22 +98,26 @@ def new_lines(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
     header, starts, ends, numbers, texts = state.get if state.exists else (None, [], [], [], [])
     starts, ends, waiting = np.array(starts, np.int64), np.array(ends, np.int64), dict(zip(numbers, texts))
     for frame in frames:
-        frame = frame.sort_values("landed_at", kind="stable").drop_duplicates("line_no")
-        number = frame["line_no"].to_numpy()
-        run = np.searchsorted(starts, number, side="right") - 1
-        fresh = frame[(run < 0) | (number > np.append(ends, -1)[run])]
-        starts, ends = merged_runs(np.append(starts, fresh["line_no"]), np.append(ends, fresh["line_no"]))
-        first = fresh.loc[fresh["line_no"] == 1, "line"]
-        header = first.iloc[0] if len(first) else header
-        news = fresh[fresh["line_no"] > 1][["line_no", "line", "landed_at"]]
+        # Arrays, not frames: most files are small, and each pandas step would cost more than the file's lines.
+        number, line, landed = (frame[c].to_numpy() for c in ("line_no", "line", "landed_at"))
+        order = np.lexsort((landed, number))
+        order = order[np.append(True, np.diff(number[order]) != 0)[: len(order)]]
+        run = np.searchsorted(starts, number[order], side="right") - 1
+        fresh = order[(run < 0) | (number[order] > np.append(ends, -1)[run])]
+        starts, ends = merged_runs(np.append(starts, number[fresh]), np.append(ends, number[fresh]))
+        first = fresh[number[fresh] == 1]
+        header = line[first[0]] if len(first) else header
+        news = fresh[number[fresh] > 1]
+        arrival = landed.min()
+        out_no, out_line, out_landed = [0, *number[news].tolist()], [None, *line[news]], [arrival, *landed[news]]
         if header is None:
-            waiting |= zip(news["line_no"].tolist(), news["line"])
+            waiting |= zip(out_no[1:], out_line[1:])
         elif waiting:
-            news = pd.concat([news, pd.DataFrame({"line_no": list(waiting), "line": list(waiting.values()), "landed_at": frame["landed_at"].min()})])
+            out_no, out_line, out_landed = out_no + list(waiting), out_line + list(waiting.values()), out_landed + [arrival] * len(waiting)
             waiting = {}
-        arrival = pd.DataFrame({"line_no": [None], "line": [None], "landed_at": [frame["landed_at"].min()]})
-        out = pd.concat([arrival, news]).astype({"line_no": "Int64"})
-        yield pd.DataFrame({"file_name": key[0], "line_no": out["line_no"], "line": out["line"], "first_landed_at": out["landed_at"], "header_line": header})
+        # The first row has no line number: it tells that the file arrived.
+        out_no = pd.arrays.IntegerArray(np.array(out_no, np.int64), np.arange(len(out_no)) == 0)
+        yield pd.DataFrame({"file_name": key[0], "line_no": out_no, "line": out_line, "first_landed_at": np.array(out_landed), "header_line": header})
     state.update((header, starts.tolist(), ends.tolist(), list(waiting), list(waiting.values())))
 
 
