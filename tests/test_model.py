@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tidewater.operators.forest import compare_settings, cross_validate, fit_forest_model, permutation_importance, score, tree_summary
+from tidewater.operators.forest import compare_settings, cross_validate, fit_forest_model, permutation_importance, score, training_partitions, tree_summary
 from tidewater.plans import common
 from tidewater.plans.model import (accuracy_by_month, evaluate, fit_survival_model, side_counts, sided_model_rows,
                                    travel_group_sides, with_delivered)
@@ -26,6 +26,11 @@ def test_forest_shape(fitted):
     assert len(trees) == 20 and all(n % 2 == 1 and n >= 1 for _, n, _ in trees)
 
 
+def test_large_tables_train_on_few_large_partitions():
+    assert [training_partitions(n) for n in (0, 1, 25_001, 180_000)] == [1, 1, 2, 8]
+    assert training_partitions(2_000_000) == 16 and training_partitions(100_000_000) == 200
+
+
 def test_accuracy_beats_majority(fitted):
     sided, model = fitted
     metrics = dict(evaluate(model, sided))
