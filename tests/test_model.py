@@ -4,10 +4,13 @@ partitioning, and identical scores after saving and loading."""
 
 import hashlib
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from tidewater.operators import forest
 from tidewater.operators.forest import compare_settings, cross_validate, fit_forest_model, permutation_importance, score, training_partitions, tree_summary
 from tidewater.plans import common
 from tidewater.plans.model import (accuracy_by_month, evaluate, fit_survival_model, side_counts, sided_model_rows,
@@ -148,3 +151,29 @@ def test_travel_groups_stay_on_one_side(spark):
     assert counts.n_shared == 0 and counts.n_train + counts.n_test == 588
     split = rows.withColumn("side", F.when(F.col("passenger_id") < 3, "test").otherwise("train"))
     assert tuple(side_counts(split, "travel_group").first()) == (586, 2, 2)
+
+
+def test_counted_rows_give_as_good_a_forest(spark, fitted, scratch, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_TRAINED_ONE_BY_ONE", 100)
+    sided = fitted[0].where("passenger_id % 4 = 0").cache()
+    train = common.train_of(sided)
+    settings = {"n_trees": 5}
+    model = fit_forest_model(train, "passenger_id", "survived", PASSENGER_FEATURES, **settings)
+    again = fit_forest_model(train.repartition(5), "passenger_id", "survived", PASSENGER_FEATURES, **settings)
+    trees = tree_summary(model)
+    assert trees == tree_summary(again) and len(trees) == 5
+    model.write().save(f"{scratch}/m")
+    test = common.test_of(sided).where("survived IS NOT NULL")
+    got = sorted(map(tuple, score(model, test, ["passenger_id", "survived"]).collect()))
+    assert got == sorted(map(tuple, score(PipelineModel.load(f"{scratch}/m"), test, ["passenger_id", "survived"]).collect()))
+    assert all(0 <= p <= 1 for _, _, p, _ in got)
+    share = sum(s for _, s, _, _ in got) / len(got)
+    assert sum(s == p for _, s, _, p in got) / len(got) >= max(share, 1 - share) + 0.05
+
+
+def test_alike_rows_are_drawn_as_often_as_their_copies(spark):
+    rows = spark.range(40_000).selectExpr("id % 2 AS label", "array(double(id % 4)) AS f").select("label", array_to_vector("f").alias("features"))
+    got = forest.alike_rows(rows, ["label"], 200, 1).collect()
+    assert [r.copies for r in got] == [10_000] * 4
+    for r in got:
+        assert abs(np.mean(r.draws) - 10_000) < 50 and 70 < np.std(r.draws) < 130      # Poisson: the deviation is 100

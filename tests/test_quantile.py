@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tidewater.operators import quantile
-from tidewater.operators.quantile import exact_medians
+from tidewater.operators.quantile import equal_mass_splits, exact_medians
 
 
 @pytest.mark.parametrize("limit", [50_000, 3])
@@ -33,3 +33,13 @@ def test_infinite_and_huge_values(spark, monkeypatch):
     df = spark.createDataFrame(rows, "a DOUBLE, b DOUBLE, c DOUBLE")
     assert quantile.exact_medians(df, ["a", "b", "c"]) == {"a": 100.0, "b": 100.0, "c": sorted(r[2] for r in rows)[100]}
     assert quantile.exact_medians(spark.createDataFrame([(inf,), (inf,), (1.0,)], "a DOUBLE"), ["a"]) == {"a": inf}
+
+
+def test_bins_hold_equal_shares_whatever_the_outliers(spark):
+    values = [float(i) for i in range(10_000)] + [-1e12, 1e15]
+    rows = spark.createDataFrame([(v, float(i % 7)) for i, v in enumerate(values)], "x DOUBLE, few DOUBLE")
+    splits, few = equal_mass_splits(rows, ["x", "few"], 20)
+    assert few == [float("-inf"), 0.5, 1.5, 2.5, 3.5, 4.5, 5.5, float("inf")]
+    counts = [sum(a <= v < b for v in values) for a, b in zip(splits, splits[1:])]
+    assert len(counts) <= 20 and max(counts) <= 1_000
+    assert equal_mass_splits(rows.repartition(5), ["x", "few"], 20) == [splits, few]
