@@ -108,6 +108,18 @@ def test_a_batch_needs_no_earlier_output(spark, scratch):
     assert got[0] == {r for r in want if r[0] != late} and got[1] == {r for r in want if r[0] == late}
 
 
+def test_a_batch_remembers_one_row_per_file(spark, scratch):
+    rows = _feed_rows()
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    for turn in range(2):     # the second delivery repeats every line
+        spark.createDataFrame(rows, manifest.LINES_SCHEMA).coalesce(1).write.parquet(f"{landing}/chunk={turn}")
+        ms.run_ingest(ms.feed_stream(spark, landing), f"{scratch}/out", ckpt)
+    taken = spark.read.parquet(f"{ckpt}/lines/{ms.TAKEN}").where("batch_id >= 0").collect()
+    got = {r.file_name: {n for a, b in zip(r.starts, r.ends) for n in range(a, b + 1)} for r in taken}
+    assert len(taken) == len(got) and got == {name: {r[1] for r in rows if r[0] == name} for name in {r[0] for r in rows}}
+    assert not Path(ckpt, "state").exists()
+
+
 def test_line_numbers_are_kept_as_runs():
     draw = np.random.default_rng(1)
     for _ in range(200):

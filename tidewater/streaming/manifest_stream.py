@@ -3,14 +3,14 @@ Streaming.
 
 The feed is a folder where delivered line files land (Parquet files of
 ``(file_name, line_no, line, landed_at)``). A streaming query reads them in
-arrival order. For every file name, keyed state remembers its header line, which
-of its lines have been taken, and lines that came before the header. From this
-the stream tells what is new in a micro-batch without looking at earlier output,
-so the work of a batch does not grow with the age of the feed:
+arrival order. For every file name, the checkpoint folder remembers its header
+line, which of its lines have been taken (as runs of line numbers), and lines
+that came before the header. A micro-batch is joined to these few rows per file,
+never to earlier output, and so learns what is new:
 
 - lines that an earlier delivery already brought add nothing;
 - records whose file's header is known, now or from earlier, go on to be parsed;
-- the others wait in the state, and go on in the batch that brings their header.
+- the others wait, and go on in the batch that brings their header.
 
 :class:`IngestBatch` then writes typed rows, quarantined and waiting records,
 arrivals of files and any requested running aggregates (as per-batch deltas) to
@@ -18,25 +18,24 @@ folders keyed by the batch id, and last a mark that the batch is complete.
 
 Nothing depends on the order in which lines arrive: a file's first landing is
 the least over all its deliveries, taken when results are read. Every write
-replaces exactly its batch's folder, and the query's checkpoint records which
-batches are committed and the state they left. A batch that is re-run after a
-crash or a stop therefore starts from the same state and replaces its own earlier
-output, and results leave out batches without a mark: nothing is lost or counted
-twice, whatever the batch boundaries. For a long-lived feed, let the session keep
-the state in RocksDB (``spark.sql.streaming.stateStore.providerClass``) rather
-than in the executors' memory.
+replaces exactly its batch's folder, and a batch reads only what the batches
+before it remembered. A batch that is re-run after a crash or a stop therefore
+starts from the same knowledge and replaces its own earlier output, and results
+leave out batches without a mark: nothing is lost or counted twice, whatever the
+batch boundaries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.storagelevel import StorageLevel
 
 from tidewater.functions.csvfields import fields, strip_cr
 from tidewater.functions.text import part_count
@@ -49,14 +48,11 @@ FILES = "files"
 SCORES = "scores"
 WAITING = "waiting"
 DONE = "done"
-NEWS = "news"
+TAKEN = "taken"
 LINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, first_landed_at TIMESTAMP"
 FILES_SCHEMA = "file_name STRING, first_landed_at TIMESTAMP, header ARRAY<STRING>"
-# What a batch brings: new record lines with their file's header line, if known, and
-# one row without a line number for every file that arrived.
-NEWS_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, first_landed_at TIMESTAMP, header_line STRING"
-# Per file: its header line, the first and last numbers of the runs of lines taken, and waiting lines.
-STATE_SCHEMA = "header_line STRING, starts ARRAY<BIGINT>, ends ARRAY<BIGINT>, waiting_no ARRAY<BIGINT>, waiting_line ARRAY<STRING>"
+# Per file and batch: its header line, if known, and the first and last numbers of the runs of lines taken.
+TAKEN_SCHEMA = "file_name STRING, header_line STRING, starts ARRAY<BIGINT>, ends ARRAY<BIGINT>"
 MISSING_COLUMNS = list(manifest.TYPED_ORDER)
 BYTES_PER_BATCH = 64 << 20
 
@@ -93,38 +89,52 @@ def merged_runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[first], reach[np.append(first[1:], True)[: len(starts)]]
 
 
-def new_lines(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The lines of one file that no earlier delivery brought, and waiting ones whose header came."""
-    header, starts, ends, numbers, texts = state.get if state.exists else (None, [], [], [], [])
-    starts, ends, waiting = np.array(starts, np.int64), np.array(ends, np.int64), dict(zip(numbers, texts))
-    for frame in frames:
-        # Arrays, not frames: most files are small, and each pandas step would cost more than the file's lines.
-        number, line, landed = (frame[c].to_numpy() for c in ("line_no", "line", "landed_at"))
-        order = np.lexsort((landed, number))
-        order = order[np.append(True, np.diff(number[order]) != 0)[: len(order)]]
-        run = np.searchsorted(starts, number[order], side="right") - 1
-        fresh = order[(run < 0) | (number[order] > np.append(ends, -1)[run])]
-        starts, ends = merged_runs(np.append(starts, number[fresh]), np.append(ends, number[fresh]))
-        first = fresh[number[fresh] == 1]
-        header = line[first[0]] if len(first) else header
-        news = fresh[number[fresh] > 1]
-        arrival = landed.min()
-        out_no, out_line, out_landed = [0, *number[news].tolist()], [None, *line[news]], [arrival, *landed[news]]
-        if header is None:
-            waiting |= zip(out_no[1:], out_line[1:])
-        elif waiting:
-            out_no, out_line, out_landed = out_no + list(waiting), out_line + list(waiting.values()), out_landed + [arrival] * len(waiting)
-            waiting = {}
-        # The first row has no line number: it tells that the file arrived.
-        out_no = pd.arrays.IntegerArray(np.array(out_no, np.int64), np.arange(len(out_no)) == 0)
-        yield pd.DataFrame({"file_name": key[0], "line_no": out_no, "line": out_line, "first_landed_at": np.array(out_landed), "header_line": header})
-    state.update((header, starts.tolist(), ends.tolist(), list(waiting), list(waiting.values())))
-
-
-def news_of(stream: DataFrame) -> DataFrame:
-    """What every micro-batch of a feed brings that earlier ones did not."""
-    lines = stream.select("file_name", "line_no", "line", "landed_at")
-    return lines.groupBy("file_name").applyInPandasWithState(new_lines, NEWS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+@F.pandas_udf(StructType([StructField("starts", ArrayType(LongType())), StructField("ends", ArrayType(LongType()))]))
+def runs_of(numbers: pd.Series) -> pd.DataFrame:
+    """Each list of line numbers as runs."""
+    return pd.DataFrame([merged_runs(n, n) for n in numbers], columns=["starts", "ends"])
+
+
+def _remembered(spark: SparkSession, memory: str, table: str, schema: str, batch_id: int) -> DataFrame:
+    """What the batches before ``batch_id`` remembered."""
+    return spark.read.schema(schema + ", batch_id INT").parquet(f"{memory}/{table}").where(F.col("batch_id") < batch_id)
+
+
+def landed_lines(batch: DataFrame, batch_id: int, memory: str) -> DataFrame:
+    """The lines of a micro-batch and those that wait for a header, one row per file and line number.
+
+    ``arrived`` tells whether this batch brings the line, and ``news`` whether
+    it does so first or brings the header that the line waited for.
+    ``header_line`` is the header of the line's file, if known by now.
+    """
+    spark = batch.sparkSession
+    waiting = _remembered(spark, memory, WAITING, LINE_SCHEMA, batch_id).withColumnRenamed("first_landed_at", "landed_at")
+    known = _remembered(spark, memory, TAKEN, TAKEN_SCHEMA, batch_id).groupBy("file_name").agg(
+        F.flatten(F.collect_list(F.arrays_zip("starts", "ends"))).alias("runs"), F.max("header_line").alias("known_header"))
+    columns = ["file_name", "line_no", "line", "landed_at"]
+    lines = batch.select(*columns, F.lit(False).alias("waited")).unionByName(waiting.select(*columns, F.lit(True).alias("waited")))
+    # Dealt by file once: the grouping, the join and the window all work within a file.
+    once = lines.repartition("file_name").groupBy("file_name", "line_no").agg(
+        F.min(F.struct("landed_at", "line")).alias("first"), F.bool_or("waited").alias("waited"), (~F.bool_and("waited")).alias("arrived"))
+    number = F.col("line_no")
+    taken = F.coalesce(F.exists("runs", lambda run: number.between(run["starts"], run["ends"])), F.lit(False))
+    header = F.max(F.when(number == 1, F.col("first.line"))).over(Window.partitionBy("file_name"))
+    # A merge join, since a broadcast would take the rows of all files through the driver.
+    return (once.join(known.hint("merge"), "file_name", "left").withColumn("header_line", F.coalesce("known_header", header))
+            .select("file_name", "line_no", "first.line", F.col("first.landed_at").alias("first_landed_at"), "header_line", "arrived",
+                    F.when(F.col("waited"), F.col("known_header").isNull() & F.col("header_line").isNotNull()).otherwise(~taken).alias("news")))
+
+
+def remember(landed: DataFrame, batch_id: int, memory: str) -> None:
+    """Keep what later batches need to know of the lines of this one."""
+    news = landed.where("news")
+    files = news.groupBy("file_name").agg(F.max("header_line").alias("header_line"), runs_of(F.collect_list("line_no")).alias("runs"))
+    _write(files.select("file_name", "header_line", "runs.*"), memory, TAKEN, batch_id)
+    _write(_waiting(news), memory, WAITING, batch_id)
+
+
+def _waiting(news: DataFrame) -> DataFrame:
+    return news.where("header_line IS NULL").select("file_name", "line_no", "line", "first_landed_at")
 
 
 # ---------------------------------------------------------------- running aggregates
@@ -167,7 +177,7 @@ RUNNING = {
 # ---------------------------------------------------------------- the batch handler
 
 class IngestBatch:
-    """``foreachBatch`` handler: parse what is new and write it by batch id."""
+    """Parse what is new among the ``landed_lines`` of a batch and write it by batch id."""
 
     def __init__(self, out_dir: str, running: Sequence[str] = (), model: PipelineModel | None = None):
         self.out_dir = out_dir
@@ -176,18 +186,17 @@ class IngestBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, out = batch.sparkSession, self.out_dir
-        # Written first, so that the state is read and updated once per batch.
-        _write(batch, out, NEWS, batch_id)
-        news = spark.read.schema(NEWS_SCHEMA).parquet(_batch_path(out, NEWS, batch_id))
         header = fields(strip_cr(F.col("header_line"))).alias("header")
-        files = news.where("line_no IS NULL").select("file_name", "first_landed_at", header)
-        records = news.where("line_no IS NOT NULL")
-        ready = records.where("header_line IS NOT NULL").drop("header_line")
-        parsed = manifest.parsed_records(ready, files.where("header IS NOT NULL").select("file_name", "header").distinct()).persist()
+        files = batch.where("arrived").groupBy("file_name").agg(
+            F.min("first_landed_at").alias("first_landed_at"), F.max("header_line").alias("header_line")).select("file_name", "first_landed_at", header)
+        news = batch.where("news")
+        ready = news.where("header_line IS NOT NULL").select("file_name", "line_no", "line", "first_landed_at", header)
+        parsed = manifest.parsed_records(ready).select(
+            "file_name", "line_no", "line", "first_landed_at", "reason", *manifest.TYPED_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write(manifest.good_records(parsed), out, TYPED, batch_id)
             _write(manifest.quarantine(parsed), out, QUARANTINE, batch_id)
-            _write(records.where("header_line IS NULL").drop("header_line"), out, WAITING, batch_id)
+            _write(_waiting(news), out, WAITING, batch_id)
             _write(files, out, FILES, batch_id)
             typed = spark.read.schema(manifest.TYPED_SCHEMA).parquet(_batch_path(out, TYPED, batch_id))
             for name in self.running:
@@ -214,11 +223,15 @@ def _files(spark: SparkSession, out_dir: str) -> DataFrame:
         F.min("first_landed_at").alias("first_landed_at"), F.max("header").alias("header"))
 
 
+def _create(spark: SparkSession, root: str, tables: dict[str, str]) -> None:
+    for table, schema in tables.items():
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(_batch_path(root, table, -1))
+
+
 def prepare_output(spark: SparkSession, out_dir: str) -> None:
     """Create the tables that results are read from, without rows."""
-    for table, schema in ((FILES, FILES_SCHEMA), (TYPED, manifest.TYPED_SCHEMA), (WAITING, LINE_SCHEMA),
-                          (QUARANTINE, manifest.QUARANTINE_SCHEMA), (DONE, "id BIGINT")):
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(_batch_path(out_dir, table, -1))
+    _create(spark, out_dir, {FILES: FILES_SCHEMA, TYPED: manifest.TYPED_SCHEMA, WAITING: LINE_SCHEMA,
+                             QUARANTINE: manifest.QUARANTINE_SCHEMA, DONE: "id BIGINT"})
 
 
 def run_ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -227,11 +240,23 @@ def run_ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str,
     """Process everything available in the feed, then stop.
 
     Progress is kept in ``checkpoint_dir``; running it again with the same
-    folders resumes after the last committed batch.
+    folders resumes after the last committed batch. ``handler`` gets the
+    ``landed_lines`` of every batch and the batch id.
     """
     prepare_output(stream.sparkSession, out_dir)
     handler = handler or IngestBatch(out_dir, running, model)
-    query = (news_of(stream).writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
+    memory = f"{checkpoint_dir}/lines"
+    _create(stream.sparkSession, memory, {TAKEN: TAKEN_SCHEMA, WAITING: LINE_SCHEMA})
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        landed = landed_lines(batch, batch_id, memory).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            remember(landed, batch_id, memory)
+            handler(landed, batch_id)
+        finally:
+            landed.unpersist()
+
+    query = (stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
