@@ -4,7 +4,8 @@ import random
 from pyspark.sql import functions as F
 
 from tidewater.operators.history import state_periods
-from tidewater.plans.manifest import manifest_current_passengers, manifest_passenger_history, passenger_history
+from test_manifest import _feed_rows
+from tidewater.plans.manifest import _landed_records, manifest_current_passengers, manifest_passenger_history, passenger_history
 from tidewater.sources import manifest
 
 SCHEMA = "id BIGINT, at TIMESTAMP, port STRING, age DOUBLE, label INT"
@@ -58,3 +59,14 @@ def test_open_periods_hold_the_current_passengers(spark, data_root):
     assert last.count() == current.count() > 0
     assert last.exceptAll(current).count() == 0
     assert history.where("valid_to <= valid_from").count() == 0
+
+
+def test_later_steps_do_not_parse_the_feed_again(spark, scratch):
+    rows = _feed_rows()
+    spark.createDataFrame(rows, manifest.LINES_SCHEMA).write.parquet(f"{scratch}/manifest_lines.parquet")
+    spark.createDataFrame([], manifest.LINES_SCHEMA).write.parquet(f"{scratch}/manifest_updates.parquet")
+    records = _landed_records(spark, scratch)
+    assert "regexp_extract_all" not in records._jdf.queryExecution().optimizedPlan().toString()
+    once = manifest.distinct_lines(spark.createDataFrame(rows, manifest.LINES_SCHEMA))
+    want = manifest.good_records(manifest.parsed_records(once)).where("passenger_id IS NOT NULL")
+    assert sorted(map(repr, records.select(want.columns).collect())) == sorted(map(repr, want.collect()))
