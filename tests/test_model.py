@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tidewater.operators import forest
+from tidewater.operators import counted_forest, forest
 from tidewater.operators.forest import compare_settings, cross_validate, fit_forest_model, permutation_importance, score, training_partitions, tree_summary
 from tidewater.plans import common
 from tidewater.plans.model import (accuracy_by_month, evaluate, fit_survival_model, side_counts, sided_model_rows,
@@ -177,3 +177,12 @@ def test_alike_rows_are_drawn_as_often_as_their_copies(spark):
     assert [r.copies for r in got] == [10_000] * 4
     for r in got:
         assert abs(np.mean(r.draws) - 10_000) < 50 and 70 < np.std(r.draws) < 130      # Poisson: the deviation is 100
+
+
+def test_settings_compared_on_counted_rows(fitted, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_TRAINED_ONE_BY_ONE", 100)
+    monkeypatch.setattr(counted_forest, "ROWS_PER_TASK", 200)
+    rows = fitted[0].limit(1200).withColumn("fold", F.col("passenger_id") % 2).cache()
+    settings = [{"max_depth": 0}, {"max_depth": 5, "max_features": "all"}]
+    (seen, alone), (also_seen, tuned) = compare_settings(rows, "passenger_id", "survived", PASSENGER_FEATURES, settings, [(0,), (1,)], n_trees=3)
+    assert seen == also_seen == rows.where("survived IS NOT NULL").count() and tuned > alone + 0.05
