@@ -179,6 +179,15 @@ def test_alike_rows_are_drawn_as_often_as_their_copies(spark):
         assert abs(np.mean(r.draws) - 10_000) < 50 and 70 < np.std(r.draws) < 130      # Poisson: the deviation is 100
 
 
+def test_cross_validation_on_counted_rows(fitted, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_TRAINED_ONE_BY_ONE", 100)
+    monkeypatch.setattr(counted_forest, "ROWS_PER_TASK", 200)
+    rows = fitted[0].limit(1200).withColumn("fold", F.col("passenger_id") % 2).cache()
+    got = cross_validate(rows, "passenger_id", "survived", PASSENGER_FEATURES, n_trees=3)
+    labelled = {r.fold: r.n for r in rows.groupBy("fold").agg(F.count("survived").alias("n")).collect()}
+    assert [g[:3] for g in got] == [(f, labelled[1 - f], labelled[f]) for f in range(2)] and all(a > 0.6 for *_, a in got)
+
+
 def test_settings_compared_on_counted_rows(fitted, monkeypatch):
     monkeypatch.setattr(forest, "ROWS_TRAINED_ONE_BY_ONE", 100)
     monkeypatch.setattr(counted_forest, "ROWS_PER_TASK", 200)
